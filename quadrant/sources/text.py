@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quadrant.session import cut_lineage
 
@@ -51,16 +52,25 @@ def _basename(col: F.Column) -> F.Column:
     return F.regexp_extract(col, r"([^/]*)$", 1)
 
 
-def read_indexed_lines(spark: SparkSession, path: str, strip_cr: bool = True) -> DataFrame:
+def read_indexed_lines(spark: SparkSession, path: str, strip_cr: bool = True,
+                       partition_schema: str | None = None) -> DataFrame:
     """Lines of every file under ``path`` as ``(file, line_index, line)``.
 
     ``file`` is the file name without its folder, ``line_index`` the position
-    of the line in its file from 0. Lines are split on ``\\n`` only; a trailing
-    ``\\r`` is removed when ``strip_cr`` is true.
+    of the line in its file from 0. Lines are split on ``\n`` only; a trailing
+    ``\r`` is removed when ``strip_cr`` is true. For a partitioned folder
+    (``key=value`` sub-folders), ``partition_schema`` (DDL, e.g.
+    ``"pair string, chunk int"``) adds those columns first, typed as given.
     """
+    reader = spark.read.option("lineSep", "\n")
+    part_cols = []
+    if partition_schema:
+        reader = reader.schema(f"value string, {partition_schema}")
+        part_cols = [f.name for f in T.DataType.fromDDL(partition_schema).fields]
     raw = (
-        spark.read.option("lineSep", "\n").text(path)
+        reader.text(path)
         .select(
+            *part_cols,
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_id"),
@@ -78,6 +88,7 @@ def read_indexed_lines(spark: SparkSession, path: str, strip_cr: bool = True) ->
     return (
         tagged.join(splits, ["_path", "_block"])
         .select(
+            *part_cols,
             _basename(F.col("_path")).alias("file"),
             (F.col("_offset") + F.col("_id") - F.col("_first")).cast("long").alias("line_index"),
             line.alias("line"),
