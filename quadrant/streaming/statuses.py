@@ -1,8 +1,9 @@
 """Streaming jobs over a status stream.
 
-* ``start_status_ingest``: fixed schema, redeliveries dropped within the
-  lateness bound, retweet fields flattened, appended to a table partitioned by
-  minute of created_at; broken retweets also go to a quarantine.
+* ``start_status_ingest``: fixed schema, redeliveries dropped (the earliest
+  delivery wins, looked up within the lateness bound), retweet fields
+  flattened, appended to a table partitioned by minute of created_at; broken
+  retweets also go to a quarantine.
 * ``start_trending``: the 60 s / 1 s sliding-window leaderboard; each window
   is ranked and published once, in the micro-batch where the watermark closes
   it. Ranking happens inside ``foreachBatch`` because all keys of a window
@@ -35,29 +36,61 @@ def deduplicated(stream: DataFrame, lateness: str = "20 minutes") -> DataFrame:
     return stream.withWatermark("created_at", lateness).dropDuplicatesWithinWatermark(["status_id"])
 
 
+def _interval_seconds(text: str) -> float:
+    """Seconds in an interval such as ``"20 minutes"`` or ``"1 hour"``."""
+    amount, unit = text.split()
+    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+    return float(amount) * scale
+
+
+def _exists(spark, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def start_status_ingest(stream: DataFrame, out: str, checkpoint: str,
                         lateness: str = "20 minutes", trigger: str | None = None) -> StreamingQuery:
     """Append deduplicated, flattened statuses to ``out/table`` and broken
     retweets to ``out/quarantine``.
 
-    Each micro-batch writes partitions ``created_minute=M/batch=N`` with
-    dynamic partition overwrite, so a replayed batch replaces exactly its own
-    files. ``trigger`` is a processing-time interval such as ``"1 second"``;
-    None processes what is available and stops.
+    Per micro-batch: keep each status_id's delivery with the smallest
+    received_at, drop ids already written by earlier batches, and write
+    partitions ``created_minute=M/batch=N`` with dynamic partition overwrite,
+    so a replayed batch replaces exactly its own files. Earlier deliveries
+    are looked up only in the minute partitions from ``lateness`` before the
+    batch's oldest event onwards, so each batch reads a bounded slice of the
+    table; a redelivery older than that may appear twice. ``trigger`` is a
+    processing-time interval such as ``"1 second"``; None processes what is
+    available and stops.
     """
-    flat = st.flatten(deduplicated(stream, lateness)).withColumn(
-        "created_minute", minute_start(F.col("created_at")))
+    window_s = _interval_seconds(lateness)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("batch", F.lit(batch_id).cast("long")).persist()
+        spark = batch.sparkSession
+        firsts = (st.flatten(st.first_deliveries(batch))
+                  .withColumn("created_minute", minute_start(F.col("created_at")))
+                  .withColumn("batch", F.lit(batch_id).cast("long"))
+                  .persist())
         try:
-            for name, rows in (("table", tagged), ("quarantine", tagged.where(F.col("is_broken_retweet")))):
+            lo = firsts.agg(F.min("created_at")).first()[0]
+            if lo is None:
+                return
+            fresh = firsts
+            if _exists(spark, f"{out}/table"):
+                since = minute_start(F.lit(lo).cast("timestamp") - F.make_interval(secs=F.lit(window_s)))
+                earlier = (read_ingested(spark, out)
+                           .where((F.col("created_minute") >= since) & (F.col("batch") < batch_id))
+                           .select("status_id"))
+                fresh = firsts.join(earlier, "status_id", "left_anti")
+            fresh = fresh.persist()
+            for name, rows in (("table", fresh), ("quarantine", fresh.where(F.col("is_broken_retweet")))):
                 (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("created_minute", "batch").parquet(f"{out}/{name}"))
+            fresh.unpersist()
         finally:
-            tagged.unpersist()
+            firsts.unpersist()
 
-    writer = flat.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
