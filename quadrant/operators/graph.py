@@ -183,26 +183,24 @@ def search(memberships: DataFrame, seeds: DataFrame, max_depth: int | None = Non
     ``targets`` ``(origin, entity)`` is given, the search of an origin stops
     once all its targets are reached. The whole search also stops as soon as
     a hop finds nothing new.
+
+    A hop goes frontier -> its distinct titles -> their members, minus what
+    is already visited. A title is expanded in the hop after it is first
+    reached and at most once more (when its members form the next frontier),
+    so the total work stays within twice the membership table. Each hop's new
+    rows are checkpointed; the visited set is the union of those pieces.
     """
     m = cut_lineage(distinct_memberships(memberships))
     visited = cut_lineage(seeds.select("origin", "entity").distinct()
                           .withColumn("distance", F.lit(0)))
     frontier = visited
-    seen_groups = None
     depth = 0
     while max_depth is None or depth < max_depth:
         if targets is not None:
             missing = targets.join(visited, ["origin", "entity"], "left_anti")
-            open_origins = cut_lineage(missing.select("origin").distinct())
-            if open_origins.isEmpty():
-                break
+            open_origins = missing.select("origin").distinct()
             frontier = frontier.join(open_origins, "origin", "left_semi")
         groups = frontier.join(m, "entity").select("origin", "grp").distinct()
-        if seen_groups is not None:
-            groups = groups.join(seen_groups, ["origin", "grp"], "left_anti")
-        groups = cut_lineage(groups)
-        if groups.isEmpty():
-            break
         reached = groups.join(m, "grp").select("origin", "entity").distinct()
         new = cut_lineage(
             reached.join(visited, ["origin", "entity"], "left_anti")
@@ -210,8 +208,7 @@ def search(memberships: DataFrame, seeds: DataFrame, max_depth: int | None = Non
         if new.isEmpty():
             break
         depth += 1
-        seen_groups = groups if seen_groups is None else cut_lineage(seen_groups.unionByName(groups))
-        visited = cut_lineage(visited.unionByName(new))
+        visited = visited.unionByName(new)
         frontier = new
     return visited
 
@@ -358,34 +355,44 @@ def pairwise_separation(memberships: DataFrame, pairs: Sequence[tuple[str, str]]
         "a", "b", F.col("distance").cast("int"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 2e-5,
-             max_iter: int = 200) -> DataFrame:
-    """PageRank over the (symmetric) collaboration edges.
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 3e-3,
+             max_iter: int = 300, block: int = 3) -> DataFrame:
+    """PageRank over the collaboration edges, which must be symmetric (then
+    every vertex with an out-edge also receives rank, so an iteration is one
+    join and one aggregate).
 
-    Power iteration from the uniform vector; stops when the largest change of
-    any rank falls below ``tol`` times the uniform rank. Ranks sum to 1.
+    Power iteration started from degree-proportional ranks (the exact answer
+    when ``damping`` is 1 on an undirected graph, so a close start). Ranks
+    are written out every ``block`` iterations; the loop stops once no rank
+    changed by more than ``tol`` of itself over a block. With ``d = 0.85``
+    that leaves a relative error of roughly ``tol * d / (1 - d) / block``,
+    about 0.5%. Ranks sum to 1.
     """
     e = cut_lineage(edges.select("src", "dst"))
     out_deg = cut_lineage(e.groupBy("src").agg(F.count(F.lit(1)).alias("deg")))
-    n = out_deg.count()
-    if n == 0:
+    totals = out_deg.agg(F.count(F.lit(1)).alias("n"), F.sum("deg").alias("m")).first()
+    n, m = totals["n"], totals["m"]
+    if not n:
         return out_deg.select(F.col("src").alias("entity"), F.lit(0.0).alias("rank")).limit(0)
     weighted = cut_lineage(e.join(out_deg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")))
-    ranks = out_deg.select(F.col("src").alias("entity"), F.lit(1.0 / n).alias("rank"))
-    for _ in range(max_iter):
-        contrib = (
-            weighted.join(ranks.withColumnRenamed("entity", "src"), "src")
-            .groupBy(F.col("dst").alias("entity")).agg(F.sum(F.col("rank") * F.col("w")).alias("s"))
-        )
-        new_ranks = cut_lineage(
-            out_deg.select(F.col("src").alias("entity"))
-            .join(contrib, "entity", "left")
-            .select("entity", (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce("s", F.lit(0.0)))
-                    .alias("rank")))
-        delta = new_ranks.join(ranks.withColumnRenamed("rank", "old"), "entity") \
-            .agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks = new_ranks
-        if delta is None or delta < tol / n:
+    ranks = cut_lineage(out_deg.select(F.col("src").alias("entity"), (F.col("deg") / F.lit(float(m))).alias("rank")))
+
+    def step(current: DataFrame) -> DataFrame:
+        return (
+            weighted.join(current.withColumnRenamed("entity", "src"), "src")
+            .groupBy(F.col("dst").alias("entity"))
+            .agg((F.lit((1.0 - damping) / n) + F.lit(damping) * F.sum(F.col("rank") * F.col("w")))
+                 .alias("rank")))
+
+    for _ in range(0, max_iter, block):
+        nxt = ranks
+        for _ in range(block):
+            nxt = step(nxt)
+        nxt = cut_lineage(nxt)
+        change = nxt.join(ranks.withColumnRenamed("rank", "old"), "entity") \
+            .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
+        ranks = nxt
+        if change is None or change < tol:
             break
     return ranks
 

@@ -82,13 +82,20 @@ def output_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder
+    and return it read back, cutting its lineage.
 
     Used by iterative jobs so their plans do not grow with each iteration and
-    so recomputation after a lost executor starts from the checkpoint.
+    so recomputation after a lost executor starts from the written table. A
+    written table costs one job (a reliable ``checkpoint()`` runs the final
+    stage twice) and gives the optimizer exact sizes, so small intermediate
+    results are broadcast only when their measured size is under the
+    broadcast threshold.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "step")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def is_local_path(path: str) -> bool:

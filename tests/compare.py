@@ -86,3 +86,16 @@ def assert_same(spark_df, folder: str, sql: str, float_tol: float = 1e-9) -> Non
                 if hasattr(ve, "to_pydatetime"):
                     ve = ve.to_pydatetime()
                 assert va == ve, (ra, re_)
+
+
+def add_piece(df, table_folder: str, name: str) -> None:
+    """Write ``df`` as one Parquet file ``table_folder/<name>.parquet``, the
+    way a new file lands in a folder that a file stream watches."""
+    import glob
+    import tempfile
+
+    staging = tempfile.mkdtemp(prefix="piece-")
+    df.coalesce(1).write.mode("overwrite").parquet(os.path.join(staging, "p"))
+    (part,) = glob.glob(os.path.join(staging, "p", "part-*.parquet"))
+    os.makedirs(table_folder, exist_ok=True)
+    os.rename(part, os.path.join(table_folder, f"{name}.parquet"))
