@@ -15,7 +15,7 @@ original (a tenth of all rows) costs one partial row per task and key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrant.functions import floor_to_seconds, minute_start
@@ -194,16 +194,32 @@ def language_mix(statuses: DataFrame, window_s: int = 300) -> DataFrame:
     )
 
 
-def retweet_bursts(rts: DataFrame, gap: str = "5 minutes") -> DataFrame:
+def retweet_bursts(rts: DataFrame, gap_s: int = 300) -> DataFrame:
     """Each original's retweets grouped into bursts separated by more than
-    ``gap``; sessions are merged per task before the shuffle."""
-    s = F.session_window("created_at", gap).alias("s")
-    return (
-        rts.groupBy("original_id", s).agg(
-            F.count(F.lit(1)).alias("n_retweets"), F.max("retweet_count").alias("max_retweet_count"))
-        .select("original_id", F.col("s.start").alias("burst_start"), F.col("s.end").alias("burst_end"),
-                "n_retweets", "max_retweet_count")
-    )
+    ``gap_s`` seconds of quiet.
+
+    Two retweets in the same ``gap_s``-long bucket are less than the gap
+    apart, so they always share a burst. Retweets are therefore first
+    combined per (original, bucket) with decomposable aggregates (combined
+    per task before the shuffle, so a viral original costs one row per task
+    and bucket), and only those bucket summaries, at most one per ``gap_s``
+    of stream time per original, are ordered and split into bursts.
+    """
+    gap_us = gap_s * 1_000_000
+    buckets = rts.groupBy("original_id", floor_to_seconds(F.col("created_at"), gap_s).alias("_b")).agg(
+        F.min("created_at").alias("_lo"), F.max("created_at").alias("_hi"),
+        F.count(F.lit(1)).alias("_n"), F.max("retweet_count").alias("_mx"))
+    order = Window.partitionBy("original_id").orderBy("_lo")
+    prev_hi = F.lag("_hi").over(order)
+    starts = F.when(prev_hi.isNull() | (F.unix_micros("_lo") - F.unix_micros(prev_hi) > gap_us), 1).otherwise(0)
+    numbered = buckets.withColumn("_start", starts).withColumn(
+        "_burst", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("original_id", "_burst").agg(
+        F.min("_lo").alias("burst_start"),
+        F.timestamp_micros(F.unix_micros(F.max("_hi")) + gap_us).alias("burst_end"),
+        F.sum("_n").alias("n_retweets"),
+        F.max("_mx").alias("max_retweet_count"),
+    ).drop("_burst")
 
 
 def late_arrivals(statuses: DataFrame, limit_s: int = 60) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quadrant.operators import graph as g
 from quadrant.operators.ordering import global_top_k
-from quadrant.session import output_path
+from quadrant.session import scratch_path
 from quadrant.sources import read_indexed_lines, read_table
 
 SOURCE = "Quillon, Ardent (I)"
@@ -61,7 +61,7 @@ DISTANCES_SQL = MEMBERSHIPS_SQL + """
 
 def credit_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Membership rows from the credit list; unusable records quarantined."""
-    out = output_path(spark, "credit_ingest")
+    out = scratch_path(spark, "credit_ingest")
     return run_credit_ingest(read_table(spark, folder, "credit_records"), out)["memberships"]
 
 
@@ -290,7 +290,7 @@ def average_separation_estimate(spark: SparkSession, folder: str, n_sources: int
 def six_degrees_report(spark: SparkSession, folder: str, source: str = SOURCE,
                        max_depth: int = 6) -> DataFrame:
     """Write the separation report as one text file and return its lines."""
-    out = output_path(spark, "six_degrees_report")
+    out = scratch_path(spark, "six_degrees_report")
     m = _memberships(spark, folder)
     report = g.six_degrees_report(m, g.shortest_distances(m, source, max_depth), max_depth)
     g.write_report(report, out)

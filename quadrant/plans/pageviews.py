@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrant.operators import pageviews as pv
-from quadrant.session import output_path
+from quadrant.session import scratch_path
 from quadrant.sources import read_table
 
 
@@ -42,7 +42,7 @@ def pagecount_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns all parsed rows, read back from the two written outputs.
     """
-    out = output_path(spark, "pagecount_ingest")
+    out = scratch_path(spark, "pagecount_ingest")
     result = run_pagecount_ingest(_lines(spark, folder), out)
     return result["records"]
 
@@ -90,7 +90,7 @@ def english_hot_titles(spark: SparkSession, folder: str, code: str = "en",
                        threshold: int = 1000) -> DataFrame:
     """English titles whose hits summed over all dumps exceed ``threshold``."""
     return run_english_hot_titles(_lines(spark, folder),
-                                  output_path(spark, "english_hot_titles"), code, threshold)
+                                  scratch_path(spark, "english_hot_titles"), code, threshold)
 
 
 def run_english_hot_titles(lines: DataFrame, out: str, code: str = "en",

@@ -148,7 +148,7 @@ SELECT window_start, rank, tag, n_statuses FROM ranked WHERE rank <= 10
 
 
 def retweet_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    return st.retweet_bursts(_retweets(spark, folder))
+    return st.retweet_bursts(_retweets(spark, folder), 300)
 
 
 RETWEET_BURSTS_SQL = STATUSES_BASE_SQL + """

@@ -72,15 +72,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/quadrant-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def output_path(spark: SparkSession, name: str) -> str:
-    """A stable output folder for a named job under the checkpoint root.
-
-    Reruns of the same job write to the same place and replace what is there.
-    """
-    root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/quadrant-output/{name}"
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared checkpoint folder
     and return it read back, cutting its lineage.

@@ -70,7 +70,7 @@ def test_bursts_split_on_gaps(spark):
     rows = [(0, True, "A", 1), (300, True, "A", 2), (601, True, "A", None), (2000, True, "A", 5)]
     df = _status(spark, rows).withColumn(
         "retweeted_status", F.col("retweeted_status").withField("id", F.lit(1).cast("long")))
-    got = st.retweet_bursts(st.retweets(df)).orderBy("burst_start").collect()
+    got = st.retweet_bursts(st.retweets(df), 300).orderBy("burst_start").collect()
     assert [(r["n_retweets"], r["max_retweet_count"]) for r in got] == [(2, 2), (1, None), (1, 5)]
     assert got[0]["burst_end"] == (EPOCH + dt.timedelta(seconds=600)).replace(tzinfo=None)
 
