@@ -10,4 +10,10 @@ from quadrant.sources.tables import (
     read_table_stream,
     table_path,
 )
+from quadrant.sources.raw import (
+    read_credit_list,
+    read_fastq_files,
+    read_pagecount_dumps,
+    read_status_stream,
+)
 from quadrant.sources.text import read_indexed_lines, read_lines, read_records

@@ -53,7 +53,7 @@ def _basename(col: F.Column) -> F.Column:
 
 
 def read_indexed_lines(spark: SparkSession, path: str, strip_cr: bool = True,
-                       partition_schema: str | None = None) -> DataFrame:
+                       partition_schema: str | None = None, line_sep: str = "\n") -> DataFrame:
     """Lines of every file under ``path`` as ``(file, line_index, line)``.
 
     ``file`` is the file name without its folder, ``line_index`` the position
@@ -61,8 +61,10 @@ def read_indexed_lines(spark: SparkSession, path: str, strip_cr: bool = True,
     ``\r`` is removed when ``strip_cr`` is true. For a partitioned folder
     (``key=value`` sub-folders), ``partition_schema`` (DDL, e.g.
     ``"pair string, chunk int"``) adds those columns first, typed as given.
+    ``line_sep`` may be longer than one character (``"\n\n"`` numbers
+    blank-line-separated records instead of lines).
     """
-    reader = spark.read.option("lineSep", "\n")
+    reader = spark.read.option("lineSep", line_sep)
     part_cols = []
     if partition_schema:
         reader = reader.schema(f"value string, {partition_schema}")
