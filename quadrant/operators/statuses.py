@@ -171,12 +171,23 @@ def minute_volume(statuses: DataFrame) -> DataFrame:
     )
 
 
+def simple_lower(text: Column) -> Column:
+    """Unicode simple lower-casing: one character to one character.
+
+    Spark's ``lower`` applies the full mapping, which differs from the simple
+    one only for capital I with dot above (full: ``i`` plus a combining dot)
+    and for capital sigma at the end of a word (full: final sigma); those two
+    are mapped to their simple lower case first.
+    """
+    return F.lower(F.translate(text, "\u0130\u03a3", "i\u03c3"))
+
+
 def trending_hashtags(statuses: DataFrame, window_s: int = 300, k: int = 10) -> DataFrame:
-    """The ``k`` most used tags per tumbling window (tags lower-cased, each
-    counted once per status)."""
+    """The ``k`` most used tags per tumbling window (tags lower-cased with the
+    simple case mapping, each counted once per status)."""
     tags = (
         statuses.select("status_id", floor_to_seconds(F.col("created_at"), window_s).alias("window_start"),
-                        F.explode(F.array_distinct(F.transform("hashtags", lambda t: F.lower(t)))).alias("tag"))
+                        F.explode(F.array_distinct(F.transform("hashtags", simple_lower))).alias("tag"))
         .where(F.length("tag") > 0)
     )
     counts = tags.groupBy("window_start", "tag").agg(F.count(F.lit(1)).alias("n_statuses"))

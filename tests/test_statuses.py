@@ -146,3 +146,55 @@ def test_approximate_retweeters_within_five_percent(spark, sf_small):
         F.count_distinct("user_id").alias("n")).collect()}
     for r in st.retweeters_per_original_approx(rts).collect():
         assert abs(r["approx_users"] - exact[r["original_id"]]) <= 0.05 * exact[r["original_id"]]
+
+
+def test_hashtags_simple_lower_case(spark):
+    rows = _status(spark, [(0, False, None, None), (1, False, None, None)]).collect()
+    data = []
+    for r, tags in zip(rows, [["İstanbul", "ΟΔΟΣ", "Tag", ""], ["tag", "TAG"]]):
+        d = r.asDict()
+        d["hashtags"] = tags
+        data.append(d)
+    df = spark.createDataFrame(data, STATUSES_SCHEMA)
+    got = {r["tag"]: r["n_statuses"] for r in st.trending_hashtags(df).collect()}
+    assert got == {"istanbul": 1, "οδοσ": 1, "tag": 2}
+
+
+def test_text_preview_per_micro_batch(spark, sf_small, scratch):
+    statuses = read_table(spark, sf_small, "statuses")
+    incoming = os.path.join(scratch, "in")
+    _write_pieces(statuses, incoming, 3)
+    out = os.path.join(scratch, "preview")
+    sts.start_text_preview(read_table_stream(spark, incoming, "statuses", 1), out,
+                           os.path.join(scratch, "ckpt"), 10, trigger=None).awaitTermination()
+    got = spark.read.parquet(out)
+    assert got.select("batch").distinct().count() == 3
+    pieces = sorted(p for p in os.listdir(os.path.join(incoming, "statuses.parquet")) if p.endswith(".parquet"))
+    for batch, piece in enumerate(pieces):
+        rows = spark.read.parquet(os.path.join(incoming, "statuses.parquet", piece)) \
+            .orderBy("received_at", "status_id").limit(10).collect()
+        shown = got.where(F.col("batch") == batch).orderBy("position").collect()
+        assert [r["status_id"] for r in shown] == [r["status_id"] for r in rows]
+        assert [r["position"] for r in shown] == list(range(1, len(rows) + 1))
+
+
+def test_counter_forecast_beats_last_value_on_held_out_time(spark, data_root):
+    """Fit on the first 40 minutes, forecast the counters at the stream's
+    end, and compare with the largest counter actually seen by then: the
+    model must be closer on average than repeating the last value seen."""
+    statuses = read_table(spark, os.path.join(data_root, "sf0.1"), "statuses")
+    rts = st.retweets(st.first_deliveries(statuses)).cache()
+    bounds = rts.agg(F.min("created_at"), F.max("created_at")).first()
+    cut = bounds[0] + dt.timedelta(minutes=40)
+    train = rts.where(F.col("created_at") < F.lit(cut))
+    train_end = train.agg(F.max("created_at")).first()[0]
+    horizon = int((bounds[1] - train_end).total_seconds())
+    forecast = st.retweet_count_forecast(train, horizon)
+    actual = rts.where(F.col("created_at") >= F.lit(cut)).groupBy("original_id").agg(
+        F.max("retweet_count").alias("actual"))
+    joined = forecast.join(actual, "original_id").where(F.col("n_observations") >= 2)
+    err = joined.agg(
+        F.avg(F.abs(F.col("forecast_count") - F.col("actual"))).alias("model"),
+        F.avg(F.abs(F.col("last_count") - F.col("actual"))).alias("naive")).first()
+    assert joined.count() > 10
+    assert err["model"] < err["naive"]
