@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from quadrant.functions import strip_c0
 from quadrant.operators.ordering import global_top_k, number_in_order
-from quadrant.session import cut_lineage
+from quadrant.session import cut_lineage, cut_lineage_counted
 
 DISTANCE_SCHEMA = T.StructType([
     T.StructField("entity", T.StringType(), False),
@@ -202,10 +202,10 @@ def search(memberships: DataFrame, seeds: DataFrame, max_depth: int | None = Non
             frontier = frontier.join(open_origins, "origin", "left_semi")
         groups = frontier.join(m, "entity").select("origin", "grp").distinct()
         reached = groups.join(m, "grp").select("origin", "entity").distinct()
-        new = cut_lineage(
+        new, n_new = cut_lineage_counted(
             reached.join(visited, ["origin", "entity"], "left_anti")
             .withColumn("distance", F.lit(depth + 1)))
-        if new.isEmpty():
+        if n_new == 0:
             break
         depth += 1
         visited = visited.unionByName(new)

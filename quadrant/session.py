@@ -12,7 +12,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -79,14 +80,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Used by iterative jobs so their plans do not grow with each iteration and
     so recomputation after a lost executor starts from the written table. A
     written table costs one job (a reliable ``checkpoint()`` runs the final
-    stage twice) and gives the optimizer exact sizes, so small intermediate
-    results are broadcast only when their measured size is under the
-    broadcast threshold.
+    stage twice), is compressed and columnar, and gives the optimizer exact
+    sizes, so small intermediate results are broadcast only when their
+    measured size is under the broadcast threshold.
     """
+    return cut_lineage_counted(df)[0]
+
+
+def cut_lineage_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``cut_lineage`` that also returns the number of rows written, counted
+    while writing (no extra job)."""
     spark = df.sparkSession
     path = scratch_path(spark, "step")
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    seen = Observation("rows")
+    df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path), int(seen.get["n"])
 
 
 def is_local_path(path: str) -> bool:

@@ -44,6 +44,8 @@ def test_load_and_count(memberships):
 
 
 def test_ingest_edge_cases(spark):
+    # Invented records: leading newlines, CRLF endings, a blank credit line,
+    # a repeated credit, a record with nothing before its tab, two tabs.
     records = spark.createDataFrame([
         (0, "\n\nLead\tT1  [x]\r\n\t\t\t   \r\n\t\t\tT2 (uncredited)\n\t\t\tT1"),
         (1, "\tNo name"),
