@@ -118,24 +118,93 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
 
 
 def degrees(edges: DataFrame) -> DataFrame:
-    """``(entity, n_collaborators)`` for people with at least one collaborator."""
+    """``(entity, n_collaborators)`` from an edge list, for people with at
+    least one collaborator."""
     return edges.groupBy(F.col("src").alias("entity")).agg(
         F.count(F.lit(1)).alias("n_collaborators"))
 
 
-def collaborator_count_distribution(memberships: DataFrame, edges: DataFrame) -> DataFrame:
+# ---------------------------------------------------------------- heavy titles
+#
+# A title with n members implies n * (n - 1) links. Measures that only need
+# per-person sums over distinct collaborators (degrees, PageRank) treat the
+# largest titles separately: each person gets a bitmask of the heavy titles
+# they belong to, pairs are enumerated only inside light titles, and
+# everything reached through heavy titles is summed per distinct mask. No pair
+# inside a heavy title is ever formed, so one title holding a third of all
+# credits costs a pass over its members, not the square of them.
+
+MAX_HEAVY = 62
+DEFAULT_HEAVY_MEMBERS = 1000
+
+
+class CoGraph:
+    """The collaboration graph split into heavy titles and light pairs.
+
+    ``people``: ``(entity, mask)`` for every person, mask 0 when in no heavy
+    title. Heavy titles are the (at most 62) largest with at least
+    ``heavy_members`` members. ``light_pairs``: distinct ordered ``(v, u)``
+    sharing a light title and no heavy title, so each collaborator is counted
+    by exactly one of the two routes. ``overlaps``: ``(S, T, n_T)`` for
+    distinct non-zero masks sharing a heavy title, with the number of people
+    whose mask is ``T``; it has at most one row per pair of masks present.
+    """
+
+    def __init__(self, memberships: DataFrame, heavy_members: int = DEFAULT_HEAVY_MEMBERS):
+        m = cut_lineage(distinct_memberships(memberships))
+        sizes = m.groupBy("grp").agg(F.count(F.lit(1)).alias("n"))
+        heavy = global_top_k(sizes.where(F.col("n") >= heavy_members),
+                             [F.col("n").desc(), F.col("grp").asc()], MAX_HEAVY)
+        heavy = cut_lineage(heavy.select("grp", (F.col("rank") - 1).cast("int").alias("bit")))
+        masks = m.join(heavy, "grp").groupBy("entity").agg(
+            F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), bit)")).alias("mask"))
+        self.people = cut_lineage(
+            m.select("entity").distinct().join(masks, "entity", "left")
+            .select("entity", F.coalesce("mask", F.lit(0).cast("long")).alias("mask")))
+        light = m.join(heavy, "grp", "left_anti")
+        pairs = (light.select(F.col("entity").alias("v"), "grp")
+                 .join(light.select(F.col("entity").alias("u"), "grp"), "grp")
+                 .where(F.col("v") != F.col("u")).select("v", "u").distinct())
+        mv = self.people.select(F.col("entity").alias("v"), F.col("mask").alias("mv"))
+        mu = self.people.select(F.col("entity").alias("u"), F.col("mask").alias("mu"))
+        self.light_pairs = cut_lineage(
+            pairs.join(mv, "v").join(mu, "u")
+            .where(F.col("mv").bitwiseAND(F.col("mu")) == 0).select("v", "u"))
+        classes = self.people.where(F.col("mask") != 0).groupBy("mask").agg(
+            F.count(F.lit(1)).alias("n_T"))
+        bits = classes.select("mask", "n_T", F.explode(F.expr(
+            f"filter(sequence(0, {MAX_HEAVY - 1}), b -> (shiftright(mask, b) & 1) = 1)")).alias("b"))
+        self.overlaps = cut_lineage(
+            bits.select(F.col("mask").alias("S"), "b")
+            .join(bits.select(F.col("mask").alias("T"), "n_T", "b"), "b")
+            .select("S", "T", "n_T").distinct())
+
+    def degrees(self) -> DataFrame:
+        """``(entity, mask, n_collaborators)`` for every person, 0 included."""
+        heavy_union = self.overlaps.groupBy(F.col("S").alias("mask")).agg(F.sum("n_T").alias("_u"))
+        light = self.light_pairs.groupBy(F.col("v").alias("entity")).agg(F.count(F.lit(1)).alias("_l"))
+        return (
+            self.people.join(heavy_union, "mask", "left").join(light, "entity", "left")
+            .select("entity", "mask",
+                    (F.coalesce(F.col("_u") - 1, F.lit(0)) + F.coalesce("_l", F.lit(0)))
+                    .cast("long").alias("n_collaborators"))
+        )
+
+
+def collaborator_count_distribution(memberships: DataFrame,
+                                    heavy_members: int = DEFAULT_HEAVY_MEMBERS) -> DataFrame:
     """How many people have each number of distinct collaborators (0 included)."""
-    people = memberships.select("entity").distinct()
-    deg = people.join(degrees(edges), "entity", "left").select(
-        F.coalesce("n_collaborators", F.lit(0).cast("long")).alias("n_collaborators"))
+    deg = CoGraph(memberships, heavy_members).degrees()
     return deg.groupBy("n_collaborators").agg(F.count(F.lit(1)).alias("n_entities"))
 
 
-def most_connected(memberships: DataFrame, edges: DataFrame, k: int = 20) -> DataFrame:
+def most_connected(memberships: DataFrame, k: int = 20,
+                   heavy_members: int = DEFAULT_HEAVY_MEMBERS) -> DataFrame:
     """The ``k`` people with most distinct collaborators, ties by name."""
     groups = distinct_memberships(memberships).groupBy("entity").agg(
         F.count(F.lit(1)).alias("n_groups"))
-    scored = degrees(edges).join(groups, "entity")
+    scored = (CoGraph(memberships, heavy_members).degrees()
+              .where(F.col("n_collaborators") > 0).join(groups, "entity"))
     ranked = global_top_k(scored, [F.col("n_collaborators").desc(), F.col("entity").asc()], k)
     return ranked.select(F.col("rank").cast("int"), "entity", "n_collaborators", "n_groups")
 
@@ -355,34 +424,40 @@ def pairwise_separation(memberships: DataFrame, pairs: Sequence[tuple[str, str]]
         "a", "b", F.col("distance").cast("int"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 3e-3,
-             max_iter: int = 300, block: int = 3) -> DataFrame:
-    """PageRank over the collaboration edges, which must be symmetric (then
-    every vertex with an out-edge also receives rank, so an iteration is one
-    join and one aggregate).
-
-    Power iteration started from degree-proportional ranks (the exact answer
-    when ``damping`` is 1 on an undirected graph, so a close start). Ranks
-    are written out every ``block`` iterations; the loop stops once no rank
-    changed by more than ``tol`` of itself over a block. With ``d = 0.85``
-    that leaves a relative error of roughly ``tol * d / (1 - d) / block``,
-    about 0.5%. Ranks sum to 1.
+def pagerank(memberships: DataFrame, damping: float = 0.85, tol: float = 3e-3,
+             max_iter: int = 300, block: int = 3,
+             heavy_members: int = DEFAULT_HEAVY_MEMBERS) -> DataFrame:
+    """PageRank on the collaboration graph (people with a collaborator).
+
+    ``r(v) = (1 - d) / N + d * sum over collaborators u of r(u) / deg(u)``.
+    The sum over collaborators is split as in ``CoGraph``: through heavy
+    titles it is a per-mask total (one small aggregate per iteration, minus
+    the person's own share), through light titles a join over light pairs.
+    Power iteration starts from degree-proportional ranks (the exact answer
+    when ``d`` is 1, so a close start); ranks are written out every ``block``
+    iterations and the loop stops once no rank moved by more than ``tol`` of
+    itself over a block, which leaves a relative error of about
+    ``tol * d / (1 - d) / block`` (about 0.5% by default). Ranks sum to 1.
     """
-    e = cut_lineage(edges.select("src", "dst"))
-    out_deg = cut_lineage(e.groupBy("src").agg(F.count(F.lit(1)).alias("deg")))
-    totals = out_deg.agg(F.count(F.lit(1)).alias("n"), F.sum("deg").alias("m")).first()
+    cg = CoGraph(memberships, heavy_members)
+    deg = cut_lineage(cg.degrees().where(F.col("n_collaborators") > 0))
+    totals = deg.agg(F.count(F.lit(1)).alias("n"), F.sum("n_collaborators").alias("m")).first()
     n, m = totals["n"], totals["m"]
     if not n:
-        return out_deg.select(F.col("src").alias("entity"), F.lit(0.0).alias("rank")).limit(0)
-    weighted = cut_lineage(e.join(out_deg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")))
-    ranks = cut_lineage(out_deg.select(F.col("src").alias("entity"), (F.col("deg") / F.lit(float(m))).alias("rank")))
+        return deg.select("entity", F.lit(0.0).alias("rank")).limit(0)
+    ranks = cut_lineage(deg.select("entity", (F.col("n_collaborators") / F.lit(float(m))).alias("rank")))
 
     def step(current: DataFrame) -> DataFrame:
-        return (
-            weighted.join(current.withColumnRenamed("entity", "src"), "src")
-            .groupBy(F.col("dst").alias("entity"))
-            .agg((F.lit((1.0 - damping) / n) + F.lit(damping) * F.sum(F.col("rank") * F.col("w")))
-                 .alias("rank")))
+        y = current.join(deg, "entity").select(
+            "entity", "mask", (F.col("rank") / F.col("n_collaborators")).alias("y"))
+        per_mask = y.where(F.col("mask") != 0).groupBy(F.col("mask").alias("T")).agg(F.sum("y").alias("_ys"))
+        heavy = (cg.overlaps.join(per_mask, "T").groupBy(F.col("S").alias("mask"))
+                 .agg(F.sum("_ys").alias("_yh")))
+        light = (cg.light_pairs.join(y.select(F.col("entity").alias("u"), F.col("y").alias("_yu")), "u")
+                 .groupBy(F.col("v").alias("entity")).agg(F.sum("_yu").alias("_yl")))
+        total = F.coalesce(F.col("_yh") - F.col("y"), F.lit(0.0)) + F.coalesce("_yl", F.lit(0.0))
+        return (y.join(heavy, "mask", "left").join(light, "entity", "left")
+                .select("entity", (F.lit((1.0 - damping) / n) + F.lit(damping) * total).alias("rank")))
 
     for _ in range(0, max_iter, block):
         nxt = ranks

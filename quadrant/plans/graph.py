@@ -228,7 +228,7 @@ FROM sizes ORDER BY n_members DESC, grp COLLATE "binary" LIMIT 20
 
 def most_connected_entities(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     m = _memberships(spark, folder)
-    return g.most_connected(m, g.cooccurrence_edges(m), k)
+    return g.most_connected(m, k)
 
 
 MOST_CONNECTED_ENTITIES_SQL = MEMBERSHIPS_SQL + """
@@ -242,8 +242,7 @@ ORDER BY n_collaborators DESC, entity COLLATE "binary" LIMIT 20
 
 
 def collaborator_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    m = _memberships(spark, folder)
-    return g.collaborator_count_distribution(m, g.cooccurrence_edges(m))
+    return g.collaborator_count_distribution(_memberships(spark, folder))
 
 
 COLLABORATOR_COUNT_DISTRIBUTION_SQL = MEMBERSHIPS_SQL + """
@@ -280,7 +279,7 @@ def pairwise_separation(spark: SparkSession, folder: str, source: str = SOURCE)
 
 
 def collaboration_pagerank(spark: SparkSession, folder: str, damping: float = 0.85) -> DataFrame:
-    return g.pagerank(g.cooccurrence_edges(_memberships(spark, folder)), damping)
+    return g.pagerank(_memberships(spark, folder), damping)
 
 
 def average_separation_estimate(spark: SparkSession, folder: str, n_sources: int = 32) -> DataFrame:

@@ -204,11 +204,13 @@ def test_pairwise_separation_unbounded(table_graph):
     assert got == {(plans.SOURCE, n): full.get(n) for n in names}
 
 
-def test_pagerank_matches_dense_solution(spark, sf_small):
+@pytest.mark.parametrize("heavy_members", [g.DEFAULT_HEAVY_MEMBERS, 4, 2])
+def test_pagerank_matches_dense_solution(spark, sf_small, heavy_members):
+    """Ranks agree within 1% with a dense linear solve, whether titles are
+    handled as light pairs or as heavy-title masks."""
     m = g.load_memberships(read_table(spark, sf_small, "credit_records"))
-    edges = g.cooccurrence_edges(m)
-    got = {r["entity"]: r["rank"] for r in g.pagerank(edges).collect()}
-    pairs = [(r["src"], r["dst"]) for r in edges.collect()]
+    got = {r["entity"]: r["rank"] for r in g.pagerank(m, heavy_members=heavy_members).collect()}
+    pairs = [(r["src"], r["dst"]) for r in g.cooccurrence_edges(m).collect()]
     names = sorted({a for a, _ in pairs})
     index = {n: i for i, n in enumerate(names)}
     n = len(names)
@@ -219,11 +221,25 @@ def test_pagerank_matches_dense_solution(spark, sf_small):
     for a, b in pairs:
         matrix[index[b], index[a]] = 1.0 / out_deg[a]
     exact = np.linalg.solve(np.eye(n) - 0.85 * matrix, np.full(n, 0.15 / n))
+    assert set(got) == set(names)
     assert abs(sum(got.values()) - 1.0) < 1e-6
     for name, i in index.items():
         assert abs(got[name] - exact[i]) <= 0.01 * exact[i]
 
 
+@pytest.mark.parametrize("heavy_members", [g.DEFAULT_HEAVY_MEMBERS, 6, 2])
+def test_degrees_with_heavy_titles(table_graph, heavy_members):
+    m, people, adj = table_graph
+    cg = g.CoGraph(m, heavy_members)
+    got = {r["entity"]: r["n_collaborators"] for r in cg.degrees().collect()}
+    assert got == {p: len(adj[p]) for p in people}
+    if heavy_members <= 6:
+        assert cg.people.where("mask != 0").count() > 0
+    top = g.most_connected(m, 5, heavy_members).orderBy("rank").collect()
+    want = sorted(people, key=lambda p: (-len(adj[p]), p.encode("utf-8")))[:5]
+    assert [r["entity"] for r in top] == want
+
+
 def test_average_separation_is_mean_of_sampled_searches(table_graph):
     m, _, adj = table_graph
     row = g.average_separation(m, 4).first()
@@ -241,10 +257,11 @@ def test_distinct_counts_approx_within_five_percent(spark, sf_medium):
     assert abs(approx["approx_groups"] - exact["n_groups"]) <= 0.05 * exact["n_groups"]
 
 
-def test_collaborator_distribution_sums_to_people(table_graph):
+@pytest.mark.parametrize("heavy_members", [g.DEFAULT_HEAVY_MEMBERS, 3])
+def test_collaborator_distribution_sums_to_people(table_graph, heavy_members):
     m, people, adj = table_graph
     dist = {r["n_collaborators"]: r["n_entities"] for r in
-            g.collaborator_count_distribution(m, g.cooccurrence_edges(m)).collect()}
+            g.collaborator_count_distribution(m, heavy_members).collect()}
     want: dict[int, int] = defaultdict(int)
     for p in people:
         want[len(adj[p])] += 1
