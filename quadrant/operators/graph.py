@@ -430,46 +430,57 @@ def pagerank(memberships: DataFrame, damping: float = 0.85, tol: float = 3e-3,
     """PageRank on the collaboration graph (people with a collaborator).
 
     ``r(v) = (1 - d) / N + d * sum over collaborators u of r(u) / deg(u)``.
-    The sum over collaborators is split as in ``CoGraph``: through heavy
-    titles it is a per-mask total (one small aggregate per iteration, minus
-    the person's own share), through light titles a join over light pairs.
-    Power iteration starts from degree-proportional ranks (the exact answer
-    when ``d`` is 1, so a close start); ranks are written out every ``block``
-    iterations and the loop stops once no rank moved by more than ``tol`` of
-    itself over a block, which leaves a relative error of about
-    ``tol * d / (1 - d) / block`` (about 0.5% by default). Ranks sum to 1.
+    The sum over collaborators is split as in ``CoGraph``: through light
+    titles it is a join over light pairs; through heavy titles it is a
+    per-mask total (a small aggregate) minus the person's own share. Both
+    kinds of contribution are unioned and summed per person in one
+    aggregate, which also carries each person's mask and inverse degree to
+    the next iteration. Power iteration starts from degree-proportional ranks
+    (the exact answer when ``d`` is 1, so a close start); ranks are written
+    out every ``block`` iterations and the loop stops once no rank moved by
+    more than ``tol`` of itself over a block, which leaves a relative error
+    of about ``tol * d / (1 - d) / block`` (about 0.5% by default). Ranks sum
+    to 1.
     """
     cg = CoGraph(memberships, heavy_members)
-    deg = cut_lineage(cg.degrees().where(F.col("n_collaborators") > 0))
+    deg = cut_lineage(cg.degrees().where(F.col("n_collaborators") > 0)
+                      .select("entity", "mask", "n_collaborators",
+                              (1.0 / F.col("n_collaborators")).alias("inv")))
     totals = deg.agg(F.count(F.lit(1)).alias("n"), F.sum("n_collaborators").alias("m")).first()
     n, m = totals["n"], totals["m"]
     if not n:
         return deg.select("entity", F.lit(0.0).alias("rank")).limit(0)
-    ranks = cut_lineage(deg.select("entity", (F.col("n_collaborators") / F.lit(float(m))).alias("rank")))
+    has_heavy = not cg.overlaps.isEmpty()
+    pairs = cut_lineage(cg.light_pairs.join(
+        deg.select(F.col("entity").alias("v"), F.col("mask").alias("mv"), F.col("inv").alias("inv_v")), "v"))
+    ranks = cut_lineage(deg.select("entity", "mask", "inv", (F.col("n_collaborators") / F.lit(float(m))).alias("rank")))
 
     def step(current: DataFrame) -> DataFrame:
-        y = current.join(deg, "entity").select(
-            "entity", "mask", (F.col("rank") / F.col("n_collaborators")).alias("y"))
-        per_mask = y.where(F.col("mask") != 0).groupBy(F.col("mask").alias("T")).agg(F.sum("y").alias("_ys"))
-        heavy = (cg.overlaps.join(per_mask, "T").groupBy(F.col("S").alias("mask"))
-                 .agg(F.sum("_ys").alias("_yh")))
-        light = (cg.light_pairs.join(y.select(F.col("entity").alias("u"), F.col("y").alias("_yu")), "u")
-                 .groupBy(F.col("v").alias("entity")).agg(F.sum("_yu").alias("_yl")))
-        total = F.coalesce(F.col("_yh") - F.col("y"), F.lit(0.0)) + F.coalesce("_yl", F.lit(0.0))
-        return (y.join(heavy, "mask", "left").join(light, "entity", "left")
-                .select("entity", (F.lit((1.0 - damping) / n) + F.lit(damping) * total).alias("rank")))
+        y = current.select("entity", "mask", "inv", (F.col("rank") * F.col("inv")).alias("y"))
+        parts = pairs.join(y.select(F.col("entity").alias("u"), F.col("y").alias("c")), "u").select(
+            F.col("v").alias("entity"), F.col("mv").alias("mask"), F.col("inv_v").alias("inv"), "c")
+        if has_heavy:
+            in_heavy = y.where(F.col("mask") != 0)
+            per_mask = in_heavy.groupBy(F.col("mask").alias("T")).agg(F.sum("y").alias("_ys"))
+            per_set = (cg.overlaps.join(per_mask, "T").groupBy(F.col("S").alias("mask"))
+                       .agg(F.sum("_ys").alias("_yh")))
+            parts = parts.unionByName(in_heavy.join(per_set, "mask").select(
+                "entity", "mask", "inv", (F.col("_yh") - F.col("y")).alias("c")))
+        return parts.groupBy("entity").agg(
+            F.max("mask").alias("mask"), F.max("inv").alias("inv"),
+            (F.lit((1.0 - damping) / n) + F.lit(damping) * F.sum("c")).alias("rank"))
 
     for _ in range(0, max_iter, block):
         nxt = ranks
         for _ in range(block):
             nxt = step(nxt)
         nxt = cut_lineage(nxt)
-        change = nxt.join(ranks.withColumnRenamed("rank", "old"), "entity") \
+        change = nxt.join(ranks.select("entity", F.col("rank").alias("old")), "entity") \
             .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
         ranks = nxt
         if change is None or change < tol:
             break
-    return ranks
+    return ranks.select("entity", "rank")
 
 
 def sample_entities(memberships: DataFrame, n: int, seed: int = 7) -> DataFrame:
