@@ -156,6 +156,7 @@ class CoGraph:
         heavy = global_top_k(sizes.where(F.col("n") >= heavy_members),
                              [F.col("n").desc(), F.col("grp").asc()], MAX_HEAVY)
         heavy = cut_lineage(heavy.select("grp", (F.col("rank") - 1).cast("int").alias("bit")))
+        self.memberships, self.heavy = m, heavy
         masks = m.join(heavy, "grp").groupBy("entity").agg(
             F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), bit)")).alias("mask"))
         self.people = cut_lineage(
@@ -219,16 +220,48 @@ def largest_casts(memberships: DataFrame, k: int = 20) -> DataFrame:
         (F.col("n_members") * (F.col("n_members") - 1)).alias("n_edges"))
 
 
-def repeat_collaborations(memberships: DataFrame, min_shared: int = 2) -> DataFrame:
-    """Unordered pairs (a < b) sharing at least ``min_shared`` distinct titles."""
-    m = distinct_memberships(memberships)
-    a = m.select(F.col("entity").alias("a"), "grp")
-    b = m.select(F.col("entity").alias("b"), "grp")
-    return (
-        a.join(b, "grp").where(F.col("a") < F.col("b"))
-        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_shared"))
+def repeat_collaborations(memberships: DataFrame, min_shared: int = 2,
+                          heavy_members: int = DEFAULT_HEAVY_MEMBERS) -> DataFrame:
+    """Unordered pairs (a < b) sharing at least ``min_shared`` distinct titles.
+
+    Shared light titles are counted by enumerating pairs inside light titles;
+    shared heavy titles are the common bits of the two people's masks. Pairs
+    with no light title in common but at least ``min_shared`` heavy ones come
+    from joining the people of two mask classes that share that many heavy
+    titles; those pairs are all part of the answer. A pair whose only common
+    title is heavy is never formed.
+    """
+    cg = CoGraph(memberships, heavy_members)
+    light = cg.memberships.join(cg.heavy, "grp", "left_anti")
+    counted = (
+        light.select(F.col("entity").alias("a"), "grp")
+        .join(light.select(F.col("entity").alias("b"), "grp"), "grp")
+        .where(F.col("a") < F.col("b"))
+        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("_light"))
+    )
+    ma = cg.people.select(F.col("entity").alias("a"), F.col("mask").alias("_ma"))
+    mb = cg.people.select(F.col("entity").alias("b"), F.col("mask").alias("_mb"))
+    shared_heavy = F.bit_count(F.col("_ma").bitwiseAND(F.col("_mb"))).cast("long")
+    via_light = (
+        counted.join(ma, "a").join(mb, "b")
+        .select("a", "b", (F.col("_light") + shared_heavy).alias("n_shared"))
         .where(F.col("n_shared") >= min_shared)
     )
+    class_bits = cg.people.where(F.col("mask") != 0).select("mask").distinct().select(
+        "mask", F.explode(F.expr(f"filter(sequence(0, {MAX_HEAVY - 1}), b -> (shiftright(mask, b) & 1) = 1)"))
+        .alias("b"))
+    class_pairs = (
+        class_bits.select(F.col("mask").alias("_ma"), "b")
+        .join(class_bits.select(F.col("mask").alias("_mb"), "b"), "b")
+        .groupBy("_ma", "_mb").agg(F.count(F.lit(1)).alias("_k"))
+        .where(F.col("_k") >= min_shared).select("_ma", "_mb")
+    )
+    only_heavy = (
+        class_pairs.join(ma, "_ma").join(mb, "_mb").where(F.col("a") < F.col("b"))
+        .join(counted.select("a", "b"), ["a", "b"], "left_anti")
+        .select("a", "b", shared_heavy.alias("n_shared"))
+    )
+    return via_light.unionByName(only_heavy)
 
 
 # ---------------------------------------------------------------- searches

@@ -257,6 +257,23 @@ def test_distinct_counts_approx_within_five_percent(spark, sf_medium):
     assert abs(approx["approx_groups"] - exact["n_groups"]) <= 0.05 * exact["n_groups"]
 
 
+@pytest.mark.parametrize("heavy_members", [g.DEFAULT_HEAVY_MEMBERS, 4, 2])
+def test_repeat_collaborations_match_python(table_graph, heavy_members):
+    m, _, _ = table_graph
+    groups: dict[str, set] = defaultdict(set)
+    for r in m.select("entity", "grp").distinct().collect():
+        groups[r["grp"]].add(r["entity"])
+    shared: dict[tuple, int] = defaultdict(int)
+    for members in groups.values():
+        ordered = sorted(members, key=lambda x: x.encode("utf-8"))
+        for i, a in enumerate(ordered):
+            for b in ordered[i + 1:]:
+                shared[(a, b)] += 1
+    want = {k: v for k, v in shared.items() if v >= 2}
+    got = {(r["a"], r["b"]): r["n_shared"] for r in g.repeat_collaborations(m, 2, heavy_members).collect()}
+    assert got == want
+
+
 @pytest.mark.parametrize("heavy_members", [g.DEFAULT_HEAVY_MEMBERS, 3])
 def test_collaborator_distribution_sums_to_people(table_graph, heavy_members):
     m, people, adj = table_graph
