@@ -55,6 +55,14 @@ def global_top_k(df: DataFrame, order_by: Sequence[ColumnLike], k: int,
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
+def preview(df: DataFrame, n: int = 10, order_by: Sequence[ColumnLike] | None = None) -> DataFrame:
+    """The first ``n`` rows: in no promised order (as ``limit`` gives them),
+    or, with ``order_by``, the first ``n`` in that order."""
+    if order_by:
+        return df.orderBy(*[_col(c) for c in order_by]).limit(n)
+    return df.limit(n)
+
+
 def first_by(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnLike]) -> DataFrame:
     """One row per ``keys``: the first in ``order_by`` order (any, if tied)."""
     return top_k(df, keys, order_by, 1, rank_col="_first_rank").drop("_first_rank")

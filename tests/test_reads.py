@@ -118,3 +118,14 @@ def test_distinct_kmers_within_five_percent(spark, sf_medium):
         F.count_distinct("kmer").alias("n")).collect()}
     for r in rd.distinct_kmers_approx(recs).collect():
         assert abs(r["approx_kmers"] - exact[r["file_name"]]) <= 0.05 * exact[r["file_name"]]
+
+
+def test_order_reads_and_preview(spark):
+    from quadrant.operators.ordering import preview
+    lines = _lines(spark, {"S_L1_R1.fastq": R1, "S_L1_R2.fastq": R2})
+    inter = rd.interleave_mates(rd.paired_records(lines))
+    ordered = [(r["read_index"], r["mate"]) for r in rd.order_reads(inter).collect()]
+    assert ordered == [(0, 1), (0, 2), (1, 1), (1, 2), (2, 1)]
+    assert preview(inter, 2).count() == 2
+    head = preview(inter, 3, [F.col("read_index").desc(), "mate"]).collect()
+    assert [(r["read_index"], r["mate"]) for r in head] == [(2, 1), (1, 1), (1, 2)]
