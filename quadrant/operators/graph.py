@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from quadrant.functions import strip_c0
 from quadrant.operators.ordering import global_top_k, number_in_order
-from quadrant.session import cut_lineage, cut_lineage_counted
+from quadrant.session import IntermediateTables, cut_lineage, cut_lineage_counted
 
 DISTANCE_SCHEMA = T.StructType([
     T.StructField("entity", T.StringType(), False),
@@ -195,8 +195,9 @@ class CoGraph:
 def collaborator_count_distribution(memberships: DataFrame,
                                     heavy_members: int = DEFAULT_HEAVY_MEMBERS) -> DataFrame:
     """How many people have each number of distinct collaborators (0 included)."""
-    deg = CoGraph(memberships, heavy_members).degrees()
-    return deg.groupBy("n_collaborators").agg(F.count(F.lit(1)).alias("n_entities"))
+    with IntermediateTables(memberships.sparkSession) as scope:
+        deg = CoGraph(memberships, heavy_members).degrees()
+        return scope.keep(deg.groupBy("n_collaborators").agg(F.count(F.lit(1)).alias("n_entities")))
 
 
 def most_connected(memberships: DataFrame, k: int = 20,
@@ -204,10 +205,11 @@ def most_connected(memberships: DataFrame, k: int = 20,
     """The ``k`` people with most distinct collaborators, ties by name."""
     groups = distinct_memberships(memberships).groupBy("entity").agg(
         F.count(F.lit(1)).alias("n_groups"))
-    scored = (CoGraph(memberships, heavy_members).degrees()
-              .where(F.col("n_collaborators") > 0).join(groups, "entity"))
-    ranked = global_top_k(scored, [F.col("n_collaborators").desc(), F.col("entity").asc()], k)
-    return ranked.select(F.col("rank").cast("int"), "entity", "n_collaborators", "n_groups")
+    with IntermediateTables(memberships.sparkSession) as scope:
+        scored = (CoGraph(memberships, heavy_members).degrees()
+                  .where(F.col("n_collaborators") > 0).join(groups, "entity"))
+        ranked = global_top_k(scored, [F.col("n_collaborators").desc(), F.col("entity").asc()], k)
+        return scope.keep(ranked.select(F.col("rank").cast("int"), "entity", "n_collaborators", "n_groups"))
 
 
 def largest_casts(memberships: DataFrame, k: int = 20) -> DataFrame:
@@ -231,37 +233,38 @@ def repeat_collaborations(memberships: DataFrame, min_shared: int = 2,
     titles; those pairs are all part of the answer. A pair whose only common
     title is heavy is never formed.
     """
-    cg = CoGraph(memberships, heavy_members)
-    light = cg.memberships.join(cg.heavy, "grp", "left_anti")
-    counted = (
-        light.select(F.col("entity").alias("a"), "grp")
-        .join(light.select(F.col("entity").alias("b"), "grp"), "grp")
-        .where(F.col("a") < F.col("b"))
-        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("_light"))
-    )
-    ma = cg.people.select(F.col("entity").alias("a"), F.col("mask").alias("_ma"))
-    mb = cg.people.select(F.col("entity").alias("b"), F.col("mask").alias("_mb"))
-    shared_heavy = F.bit_count(F.col("_ma").bitwiseAND(F.col("_mb"))).cast("long")
-    via_light = (
-        counted.join(ma, "a").join(mb, "b")
-        .select("a", "b", (F.col("_light") + shared_heavy).alias("n_shared"))
-        .where(F.col("n_shared") >= min_shared)
-    )
-    class_bits = cg.people.where(F.col("mask") != 0).select("mask").distinct().select(
-        "mask", F.explode(F.expr(f"filter(sequence(0, {MAX_HEAVY - 1}), b -> (shiftright(mask, b) & 1) = 1)"))
-        .alias("b"))
-    class_pairs = (
-        class_bits.select(F.col("mask").alias("_ma"), "b")
-        .join(class_bits.select(F.col("mask").alias("_mb"), "b"), "b")
-        .groupBy("_ma", "_mb").agg(F.count(F.lit(1)).alias("_k"))
-        .where(F.col("_k") >= min_shared).select("_ma", "_mb")
-    )
-    only_heavy = (
-        class_pairs.join(ma, "_ma").join(mb, "_mb").where(F.col("a") < F.col("b"))
-        .join(counted.select("a", "b"), ["a", "b"], "left_anti")
-        .select("a", "b", shared_heavy.alias("n_shared"))
-    )
-    return via_light.unionByName(only_heavy)
+    with IntermediateTables(memberships.sparkSession) as scope:
+        cg = CoGraph(memberships, heavy_members)
+        light = cg.memberships.join(cg.heavy, "grp", "left_anti")
+        counted = (
+            light.select(F.col("entity").alias("a"), "grp")
+            .join(light.select(F.col("entity").alias("b"), "grp"), "grp")
+            .where(F.col("a") < F.col("b"))
+            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("_light"))
+        )
+        ma = cg.people.select(F.col("entity").alias("a"), F.col("mask").alias("_ma"))
+        mb = cg.people.select(F.col("entity").alias("b"), F.col("mask").alias("_mb"))
+        shared_heavy = F.bit_count(F.col("_ma").bitwiseAND(F.col("_mb"))).cast("long")
+        via_light = (
+            counted.join(ma, "a").join(mb, "b")
+            .select("a", "b", (F.col("_light") + shared_heavy).alias("n_shared"))
+            .where(F.col("n_shared") >= min_shared)
+        )
+        class_bits = cg.people.where(F.col("mask") != 0).select("mask").distinct().select(
+            "mask", F.explode(F.expr(f"filter(sequence(0, {MAX_HEAVY - 1}), b -> (shiftright(mask, b) & 1) = 1)"))
+            .alias("b"))
+        class_pairs = (
+            class_bits.select(F.col("mask").alias("_ma"), "b")
+            .join(class_bits.select(F.col("mask").alias("_mb"), "b"), "b")
+            .groupBy("_ma", "_mb").agg(F.count(F.lit(1)).alias("_k"))
+            .where(F.col("_k") >= min_shared).select("_ma", "_mb")
+        )
+        only_heavy = (
+            class_pairs.join(ma, "_ma").join(mb, "_mb").where(F.col("a") < F.col("b"))
+            .join(counted.select("a", "b"), ["a", "b"], "left_anti")
+            .select("a", "b", shared_heavy.alias("n_shared"))
+        )
+        return scope.keep(via_light.unionByName(only_heavy))
 
 
 # ---------------------------------------------------------------- searches
@@ -290,29 +293,32 @@ def search(memberships: DataFrame, seeds: DataFrame, max_depth: int | None = Non
     is already visited. A title is expanded in the hop after it is first
     reached and at most once more (when its members form the next frontier),
     so the total work stays within twice the membership table. Each hop's new
-    rows are checkpointed; the visited set is the union of those pieces.
+    rows are written to the checkpoint folder; the visited set is the union of
+    those pieces. At the end the result is written as one table and the
+    intermediate tables of the search are removed.
     """
-    m = cut_lineage(distinct_memberships(memberships))
-    visited = cut_lineage(seeds.select("origin", "entity").distinct()
-                          .withColumn("distance", F.lit(0)))
-    frontier = visited
-    depth = 0
-    while max_depth is None or depth < max_depth:
-        if targets is not None:
-            missing = targets.join(visited, ["origin", "entity"], "left_anti")
-            open_origins = missing.select("origin").distinct()
-            frontier = frontier.join(open_origins, "origin", "left_semi")
-        groups = frontier.join(m, "entity").select("origin", "grp").distinct()
-        reached = groups.join(m, "grp").select("origin", "entity").distinct()
-        new, n_new = cut_lineage_counted(
-            reached.join(visited, ["origin", "entity"], "left_anti")
-            .withColumn("distance", F.lit(depth + 1)))
-        if n_new == 0:
-            break
-        depth += 1
-        visited = visited.unionByName(new)
-        frontier = new
-    return visited
+    with IntermediateTables(memberships.sparkSession) as scope:
+        m = cut_lineage(distinct_memberships(memberships))
+        visited = cut_lineage(seeds.select("origin", "entity").distinct()
+                              .withColumn("distance", F.lit(0)))
+        frontier = visited
+        depth = 0
+        while max_depth is None or depth < max_depth:
+            if targets is not None:
+                missing = targets.join(visited, ["origin", "entity"], "left_anti")
+                open_origins = missing.select("origin").distinct()
+                frontier = frontier.join(open_origins, "origin", "left_semi")
+            groups = frontier.join(m, "entity").select("origin", "grp").distinct()
+            reached = groups.join(m, "grp").select("origin", "entity").distinct()
+            new, n_new = cut_lineage_counted(
+                reached.join(visited, ["origin", "entity"], "left_anti")
+                .withColumn("distance", F.lit(depth + 1)))
+            if n_new == 0:
+                break
+            depth += 1
+            visited = visited.unionByName(new)
+            frontier = new
+        return scope.keep(visited)
 
 
 def shortest_distances(memberships: DataFrame, source: str, max_depth: int = 6) -> DataFrame:
@@ -413,25 +419,26 @@ def connected_components(memberships: DataFrame, max_rounds: int = 1000) -> Data
     with pointer jumping (a person also takes the label of its label), which
     shortens long chains geometrically. Stops when no label changes.
     """
-    m = cut_lineage(distinct_memberships(memberships))
-    labels = cut_lineage(m.groupBy("grp").agg(F.min("entity").alias("g_label"))
-                         .join(m, "grp").groupBy("entity").agg(F.min("g_label").alias("label")))
-    for _ in range(max_rounds):
-        g = labels.join(m, "entity").groupBy("grp").agg(F.min("label").alias("g_label"))
-        propagated = m.join(g, "grp").groupBy("entity").agg(F.min("g_label").alias("label"))
-        jumped = propagated.alias("p").join(
-            propagated.select(F.col("entity").alias("label"), F.col("label").alias("label2")),
-            "label", "left",
-        ).select("entity", F.least("label", F.coalesce("label2", "label")).alias("label"))
-        new_labels = cut_lineage(jumped)
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "entity") \
-            .where(F.col("label") != F.col("old"))
-        labels = new_labels
-        if changed.isEmpty():
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "entity", F.col("label").alias("component"), "component_size")
+    with IntermediateTables(memberships.sparkSession) as scope:
+        m = cut_lineage(distinct_memberships(memberships))
+        labels = cut_lineage(m.groupBy("grp").agg(F.min("entity").alias("g_label"))
+                             .join(m, "grp").groupBy("entity").agg(F.min("g_label").alias("label")))
+        for _ in range(max_rounds):
+            g = labels.join(m, "entity").groupBy("grp").agg(F.min("label").alias("g_label"))
+            propagated = m.join(g, "grp").groupBy("entity").agg(F.min("g_label").alias("label"))
+            jumped = propagated.join(
+                propagated.select(F.col("entity").alias("label"), F.col("label").alias("label2")),
+                "label", "left",
+            ).select("entity", F.least("label", F.coalesce("label2", "label")).alias("label"))
+            new_labels = cut_lineage(jumped)
+            changed = new_labels.join(labels.withColumnRenamed("label", "old"), "entity") \
+                .where(F.col("label") != F.col("old"))
+            labels = new_labels
+            if changed.isEmpty():
+                break
+        sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+        return scope.keep(labels.join(sizes, "label").select(
+            "entity", F.col("label").alias("component"), "component_size"))
 
 
 def pairwise_separation(memberships: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -475,45 +482,46 @@ def pagerank(memberships: DataFrame, damping: float = 0.85, tol: float = 3e-3,
     of about ``tol * d / (1 - d) / block`` (about 0.5% by default). Ranks sum
     to 1.
     """
-    cg = CoGraph(memberships, heavy_members)
-    deg = cut_lineage(cg.degrees().where(F.col("n_collaborators") > 0)
-                      .select("entity", "mask", "n_collaborators",
-                              (1.0 / F.col("n_collaborators")).alias("inv")))
-    totals = deg.agg(F.count(F.lit(1)).alias("n"), F.sum("n_collaborators").alias("m")).first()
-    n, m = totals["n"], totals["m"]
-    if not n:
-        return deg.select("entity", F.lit(0.0).alias("rank")).limit(0)
-    has_heavy = not cg.overlaps.isEmpty()
-    pairs = cut_lineage(cg.light_pairs.join(
-        deg.select(F.col("entity").alias("v"), F.col("mask").alias("mv"), F.col("inv").alias("inv_v")), "v"))
-    ranks = cut_lineage(deg.select("entity", "mask", "inv", (F.col("n_collaborators") / F.lit(float(m))).alias("rank")))
-
-    def step(current: DataFrame) -> DataFrame:
-        y = current.select("entity", "mask", "inv", (F.col("rank") * F.col("inv")).alias("y"))
-        parts = pairs.join(y.select(F.col("entity").alias("u"), F.col("y").alias("c")), "u").select(
-            F.col("v").alias("entity"), F.col("mv").alias("mask"), F.col("inv_v").alias("inv"), "c")
-        if has_heavy:
-            in_heavy = y.where(F.col("mask") != 0)
-            per_mask = in_heavy.groupBy(F.col("mask").alias("T")).agg(F.sum("y").alias("_ys"))
-            per_set = (cg.overlaps.join(per_mask, "T").groupBy(F.col("S").alias("mask"))
-                       .agg(F.sum("_ys").alias("_yh")))
-            parts = parts.unionByName(in_heavy.join(per_set, "mask").select(
-                "entity", "mask", "inv", (F.col("_yh") - F.col("y")).alias("c")))
-        return parts.groupBy("entity").agg(
-            F.max("mask").alias("mask"), F.max("inv").alias("inv"),
-            (F.lit((1.0 - damping) / n) + F.lit(damping) * F.sum("c")).alias("rank"))
-
-    for _ in range(0, max_iter, block):
-        nxt = ranks
-        for _ in range(block):
-            nxt = step(nxt)
-        nxt = cut_lineage(nxt)
-        change = nxt.join(ranks.select("entity", F.col("rank").alias("old")), "entity") \
-            .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
-        ranks = nxt
-        if change is None or change < tol:
-            break
-    return ranks.select("entity", "rank")
+    with IntermediateTables(memberships.sparkSession) as scope:
+        cg = CoGraph(memberships, heavy_members)
+        deg = cut_lineage(cg.degrees().where(F.col("n_collaborators") > 0)
+                          .select("entity", "mask", "n_collaborators",
+                                  (1.0 / F.col("n_collaborators")).alias("inv")))
+        totals = deg.agg(F.count(F.lit(1)).alias("n"), F.sum("n_collaborators").alias("m")).first()
+        n, m = totals["n"], totals["m"]
+        if not n:
+            return scope.keep(deg.select("entity", F.lit(0.0).alias("rank")).limit(0))
+        has_heavy = not cg.overlaps.isEmpty()
+        pairs = cut_lineage(cg.light_pairs.join(
+            deg.select(F.col("entity").alias("v"), F.col("mask").alias("mv"), F.col("inv").alias("inv_v")), "v"))
+        ranks = cut_lineage(deg.select("entity", "mask", "inv", (F.col("n_collaborators") / F.lit(float(m))).alias("rank")))
+
+        def step(current: DataFrame) -> DataFrame:
+            y = current.select("entity", "mask", "inv", (F.col("rank") * F.col("inv")).alias("y"))
+            parts = pairs.join(y.select(F.col("entity").alias("u"), F.col("y").alias("c")), "u").select(
+                F.col("v").alias("entity"), F.col("mv").alias("mask"), F.col("inv_v").alias("inv"), "c")
+            if has_heavy:
+                in_heavy = y.where(F.col("mask") != 0)
+                per_mask = in_heavy.groupBy(F.col("mask").alias("T")).agg(F.sum("y").alias("_ys"))
+                per_set = (cg.overlaps.join(per_mask, "T").groupBy(F.col("S").alias("mask"))
+                           .agg(F.sum("_ys").alias("_yh")))
+                parts = parts.unionByName(in_heavy.join(per_set, "mask").select(
+                    "entity", "mask", "inv", (F.col("_yh") - F.col("y")).alias("c")))
+            return parts.groupBy("entity").agg(
+                F.max("mask").alias("mask"), F.max("inv").alias("inv"),
+                (F.lit((1.0 - damping) / n) + F.lit(damping) * F.sum("c")).alias("rank"))
+
+        for _ in range(0, max_iter, block):
+            nxt = ranks
+            for _ in range(block):
+                nxt = step(nxt)
+            nxt = cut_lineage(nxt)
+            change = nxt.join(ranks.select("entity", F.col("rank").alias("old")), "entity") \
+                .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
+            ranks = nxt
+            if change is None or change < tol:
+                break
+        return scope.keep(ranks.select("entity", "rank"))
 
 
 def sample_entities(memberships: DataFrame, n: int, seed: int = 7) -> DataFrame:

@@ -94,9 +94,47 @@ def cut_lineage_counted(df: DataFrame) -> tuple[DataFrame, int]:
     path = scratch_path(spark, "step")
     seen = Observation("rows")
     df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
+    if _SCOPES:
+        _SCOPES[-1].created.append(path)
     return spark.read.parquet(path), int(seen.get["n"])
 
 
+_SCOPES: list["IntermediateTables"] = []
+
+
+class IntermediateTables:
+    """Scope for the lineage-cut tables of one iterative job.
+
+    Tables written by ``cut_lineage`` inside the scope are deleted when it
+    ends, except the one holding the job's result (``keep``). Only folders
+    this scope created in this run are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.created: list[str] = []
+        self.kept: set[str] = set()
+
+    def __enter__(self) -> "IntermediateTables":
+        _SCOPES.append(self)
+        return self
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the job's result table, kept after the scope ends."""
+        result = cut_lineage(df)
+        self.kept.add(self.created[-1])
+        return result
+
+    def __exit__(self, *exc) -> None:
+        _SCOPES.remove(self)
+        jvm = self.spark._jvm
+        conf = self.spark._jsc.hadoopConfiguration()
+        for path in self.created:
+            if path not in self.kept:
+                jpath = jvm.org.apache.hadoop.fs.Path(path)
+                jpath.getFileSystem(conf).delete(jpath, True)
+
+
 def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 

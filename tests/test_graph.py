@@ -284,3 +284,17 @@ def test_collaborator_distribution_sums_to_people(table_graph, heavy_members):
         want[len(adj[p])] += 1
     assert dist == dict(want)
     assert sum(dist.values()) == len(people)
+
+
+def test_search_removes_its_intermediate_tables(spark, memberships):
+    from quadrant.session import checkpoint_root
+    root = checkpoint_root(spark)
+
+    def steps():
+        return {p for p in os.listdir(root) if p.startswith("quadrant-step-")}
+
+    before = steps()
+    dist = g.shortest_distances(memberships, "Root, A")
+    after = steps()
+    assert len(after - before) == 1
+    assert dist.count() == 8
