@@ -14,7 +14,7 @@ shuffle and a hot key costs one row per task, not one row per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -137,6 +137,20 @@ def hourly_project_hits(records: DataFrame) -> DataFrame:
     )
 
 
+def hourly_project_share(records: DataFrame) -> DataFrame:
+    """Each project's share of all valid hits in each dump hour, in basis
+    points (truncated), with the hour's total. The hour totals come from the
+    same grouped rows through a window over the hour, whose partitions hold
+    one row per project."""
+    per_project = hourly_project_hits(records)
+    hour_total = F.sum("total_hits").over(Window.partitionBy("dump_hour"))
+    return per_project.select(
+        "dump_hour", "project_code", "total_hits", hour_total.alias("hour_hits"),
+    ).withColumn(
+        "share_bp", F.when(F.col("hour_hits") > 0,
+                           F.expr("total_hits * 10000 div hour_hits")).cast("long"))
+
+
 def title_hits_by_project(records: DataFrame) -> DataFrame:
     """Per (project, title): total hits, hours with a record, records."""
     return valid_records(records).groupBy("project_code", "page_title").agg(

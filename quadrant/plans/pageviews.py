@@ -185,6 +185,24 @@ FROM valid GROUP BY dump_hour, project_code
 """
 
 
+def hourly_project_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each project's share of the valid hits of every dump hour."""
+    return pv.hourly_project_share(_records(spark, folder))
+
+
+HOURLY_PROJECT_SHARE_SQL = PARSED_PAGECOUNTS_SQL + """
+, p AS (
+  SELECT dump_hour, project_code, CAST(sum(num_hits) AS BIGINT) AS total_hits
+  FROM valid GROUP BY dump_hour, project_code
+)
+SELECT dump_hour, project_code, total_hits,
+       CAST(sum(total_hits) OVER (PARTITION BY dump_hour) AS BIGINT) AS hour_hits,
+       CASE WHEN sum(total_hits) OVER (PARTITION BY dump_hour) > 0 THEN
+         CAST(total_hits * 10000 // sum(total_hits) OVER (PARTITION BY dump_hour) AS BIGINT) END AS share_bp
+FROM p
+"""
+
+
 def top_titles_per_project_hour(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` most viewed titles of each project in each dump hour."""
     return pv.top_titles_per_project_hour(_records(spark, folder), k)

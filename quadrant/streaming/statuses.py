@@ -132,15 +132,21 @@ def read_leaderboards(spark, out: str) -> DataFrame:
 
 
 def start_text_preview(stream: DataFrame, out: str, checkpoint: str, n: int = 10,
-                       trigger: str | None = "1 second") -> StreamingQuery:
+                       trigger: str | None = "1 second", echo: bool = False) -> StreamingQuery:
     """Write the first ``n`` texts (by arrival) of each micro-batch to
-    ``out/batch=N`` as ``(position, status_id, received_at, text)``."""
+    ``out/batch=N`` as ``(position, status_id, received_at, text)``; with
+    ``echo`` also print them on the console of the Spark driver."""
 
     def preview(batch: DataFrame, batch_id: int) -> None:
         head = batch.select("status_id", "received_at", "text").orderBy("received_at", "status_id").limit(n)
         numbered = head.withColumn(
             "position", F.row_number().over(Window.orderBy("received_at", "status_id")))
         numbered.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        if echo:
+            shown = numbered.orderBy("position").select("text").collect()
+            print(f"-- batch {batch_id}")
+            for row in shown:
+                print(row["text"])
 
     writer = stream.writeStream.foreachBatch(preview).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
