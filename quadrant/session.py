@@ -90,13 +90,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def cut_lineage_counted(df: DataFrame) -> tuple[DataFrame, int]:
     """``cut_lineage`` that also returns the number of rows written, counted
     while writing (no extra job)."""
+    table, stats = cut_lineage_observed(df, {"n": F.count(F.lit(1))})
+    return table, int(stats["n"])
+
+
+def cut_lineage_observed(df: DataFrame, metrics: dict, keep: list[str] | None = None) -> tuple[DataFrame, dict]:
+    """``cut_lineage`` that also evaluates aggregate ``metrics`` (name to
+    column) over the rows while they are written, with no extra job. Only the
+    ``keep`` columns are written (all when None)."""
     spark = df.sparkSession
     path = scratch_path(spark, "step")
-    seen = Observation("rows")
-    df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
+    seen = Observation("metrics")
+    observed = df.observe(seen, *[col.alias(name) for name, col in metrics.items()])
+    if keep is not None:
+        observed = observed.select(*keep)
+    observed.write.mode("errorifexists").parquet(path)
     if _SCOPES:
         _SCOPES[-1].created.append(path)
-    return spark.read.parquet(path), int(seen.get["n"])
+    return spark.read.parquet(path), dict(seen.get)
 
 
 _SCOPES: list["IntermediateTables"] = []
