@@ -8,7 +8,6 @@ that both agree.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quadrant.operators import statuses as st
 from quadrant.sources import read_table
