@@ -106,16 +106,38 @@ def read_ingested(spark, out: str, name: str = "table") -> DataFrame:
     return spark.read.schema(INGESTED_SCHEMA).parquet(f"{out}/{name}")
 
 
+def read_ingested_stream(spark, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The table written by ``start_status_ingest``, read as a file stream of
+    nested statuses again (one row per status, earliest delivery)."""
+    reader = spark.readStream.schema(INGESTED_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    flat = reader.parquet(f"{out}/table")
+    original = F.when(
+        F.col("original_id").isNotNull() | F.col("original_text").isNotNull() | F.col("retweet_count").isNotNull()
+        | (F.col("is_retweet") & ~F.col("is_broken_retweet")),
+        F.struct(F.col("original_id").alias("id"), F.lit(None).cast("timestamp").alias("created_at"),
+                 F.lit(None).cast("long").alias("user_id"), F.col("original_text").alias("text"),
+                 F.col("retweet_count").alias("retweet_count")))
+    return flat.select("status_id", "created_at", "received_at", "user_id", "lang", "text",
+                       "is_retweet", original.alias("retweeted_status"))
+
+
 def start_trending(stream: DataFrame, score: str, out: str, checkpoint: str, k: int = 5,
                    lateness: str = "20 minutes", length_s: int = 60, slide_s: int = 1,
-                   trigger: str | None = None) -> StreamingQuery:
+                   trigger: str | None = None, deduplicate: bool = True) -> StreamingQuery:
     """Publish each closed window's top ``k`` under ``out/batch=N``.
 
     ``score`` is one of ``value_counts``, ``counter_spread`` or
     ``retweet_counts`` (see ``quadrant.operators.statuses.window_scores``).
+    On raw statuses, redeliveries are dropped within ``lateness`` by Spark's
+    streaming deduplication, which keeps an arbitrary copy when two arrive in
+    one micro-batch. Reading the ingested table instead
+    (``read_ingested_stream``, which kept the earliest delivery) with
+    ``deduplicate=False`` chains the two jobs: raw -> deduplicated -> ranked.
     """
-    scores = st.streaming_window_scores(st.retweets(deduplicated(stream, lateness)), score,
-                                        length_s, slide_s)
+    source = deduplicated(stream, lateness) if deduplicate else stream.withWatermark("created_at", lateness)
+    scores = st.streaming_window_scores(st.retweets(source), score, length_s, slide_s)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         board = st.leaderboard(batch, score, k)

@@ -198,3 +198,29 @@ def test_counter_forecast_beats_last_value_on_held_out_time(spark, data_root):
         F.avg(F.abs(F.col("last_count") - F.col("actual"))).alias("naive")).first()
     assert joined.count() > 10
     assert err["model"] < err["naive"]
+
+
+def test_leaderboard_chained_after_ingest(spark, data_root, scratch):
+    """Raw statuses (with conflicting redeliveries) are ingested, and the
+    ingested table feeds the leaderboard stream; it equals the batch answer
+    on the first deliveries."""
+    statuses = read_table(spark, os.path.join(data_root, "odd"), "statuses")
+    incoming = os.path.join(scratch, "in")
+    _write_pieces(statuses, incoming, 3)
+    silver = os.path.join(scratch, "silver")
+    sts.start_status_ingest(read_table_stream(spark, incoming, "statuses", 1), silver,
+                            os.path.join(scratch, "ckpt-ingest")).awaitTermination()
+    sentinel = statuses.where("is_retweet AND retweeted_status IS NOT NULL").limit(1).select(
+        F.lit(-1).cast("long").alias("status_id"),
+        (F.col("created_at") + F.expr("INTERVAL 10 DAYS")).alias("created_at"),
+        *[c for c in statuses.columns if c not in ("status_id", "created_at")])
+    add_piece(sentinel, os.path.join(incoming, "statuses.parquet"), "piece-999")
+    sts.start_status_ingest(read_table_stream(spark, incoming, "statuses"), silver,
+                            os.path.join(scratch, "ckpt-ingest")).awaitTermination()
+    boards = os.path.join(scratch, "boards")
+    sts.start_trending(sts.read_ingested_stream(spark, silver), "retweet_counts", boards,
+                       os.path.join(scratch, "ckpt-boards"), deduplicate=False).awaitTermination()
+    got = sts.read_leaderboards(spark, boards)
+    want = st.leaderboard(st.window_scores(st.retweets(st.first_deliveries(statuses)), "retweet_counts"),
+                          "retweet_counts")
+    assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
