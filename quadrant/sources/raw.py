@@ -39,11 +39,14 @@ def read_pagecount_dumps(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_credit_list(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+def read_credit_list(spark: SparkSession, path: str, encoding: str = "UTF-8",
+                     delimiter: str = "\n\n") -> DataFrame:
     """``(file, record_id, record)``: blank-line-separated records in file
     order, ``record_id`` being the record's position in its file. Non-UTF-8
-    lists (such as Latin-1) are decoded from the raw bytes."""
-    records = read_indexed_lines(spark, path, strip_cr=False, line_sep="\n\n")
+    lists (such as Latin-1) are decoded from the raw bytes; a list with CRLF
+    line endings needs ``delimiter="\r\n\r\n"`` (the carriage returns left
+    inside records are stripped when credits are parsed)."""
+    records = read_indexed_lines(spark, path, strip_cr=False, line_sep=delimiter)
     text = F.col("line")
     if encoding.upper().replace("-", "") != "UTF8":
         text = F.decode(text.cast("binary"), encoding)

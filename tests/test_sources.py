@@ -94,3 +94,15 @@ def test_status_json_stream(spark, sf_small, scratch):
     assert got.exceptAll(table).count() == 0
     assert got.where(F.col("retweeted_status").isNotNull()).count() == \
         table.where(F.col("retweeted_status").isNotNull()).count()
+
+
+def test_credit_list_crlf(spark, scratch):
+    from quadrant.operators.graph import load_memberships
+    # Invented records with Windows line endings.
+    records = ["Ann\tT1  [x]\r\n\t\t\tT2", "Bob\tT2"]
+    path = os.path.join(scratch, "crlf.list")
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write("\r\n\r\n".join(records) + "\r\n")
+    got = read_credit_list(spark, path, delimiter="\r\n\r\n")
+    rows = sorted((r["entity"], r["grp"]) for r in load_memberships(got).collect())
+    assert rows == [("Ann", "T1"), ("Ann", "T2"), ("Bob", "T2")]
