@@ -13,10 +13,14 @@ Scale notes:
   at most one pass over the memberships however large the casts are.
 * Every hop's new rows are checkpointed to the session's checkpoint folder:
   plans stay small, and a lost executor recomputes from the last hop.
-* The person-to-person edge list is built only where the answer is made of
-  pairs (edges, adjacency, degrees, shared titles, PageRank). Its self-join on
-  the title is skew-prone; adaptive execution splits an oversized title's
-  partition across tasks (``spark.sql.adaptive.skewJoin.enabled``).
+* Degrees, PageRank and shared-title pairs split titles into light and heavy
+  ones (``CoGraph``): pairs are formed only inside light titles, and what is
+  reached through the (at most 62) heavy titles is summed per heavy-title
+  bitmask, so a title with a third of all credits never forms its pairs.
+* The full person-to-person edge list is built only where the answer is the
+  pairs themselves (edges, adjacency lists). Its self-join on the title is
+  skew-prone; adaptive execution splits an oversized title's partition across
+  tasks (``spark.sql.adaptive.skewJoin.enabled``).
 """
 
 from __future__ import annotations
