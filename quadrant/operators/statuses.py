@@ -247,18 +247,32 @@ def late_arrivals(statuses: DataFrame, limit_s: int = 60) -> DataFrame:
 
 
 def duplicate_deliveries(statuses: DataFrame) -> DataFrame:
-    """Status ids delivered more than once, and whether all copies are equal."""
+    """Status ids delivered more than once, and whether all copies are equal.
+
+    Counts, arrival bounds and the smallest and largest 64-bit hash of the
+    whole row are fixed-width, so the first pass is a hash aggregate combined
+    per task. Copies with different hashes differ; only ids whose copies all
+    hash alike are compared column by column, on their rows alone.
+    """
     whole = F.struct(*[F.col(c) for c in statuses.columns])
-    return (
+    row_hash = F.xxhash64(*[F.col(c) for c in statuses.columns])
+    stats = (
         statuses.groupBy("status_id").agg(
             F.count(F.lit(1)).alias("n_deliveries"),
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
-            F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
+            F.min(row_hash).alias("_hlo"), F.max(row_hash).alias("_hhi"))
         .where(F.col("n_deliveries") > 1)
-        .select("status_id", "n_deliveries", "first_received_at", "last_received_at",
-                F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
     )
+    alike = stats.where(F.col("_hlo") == F.col("_hhi")).select("status_id")
+    exact = (
+        statuses.join(alike, "status_id", "left_semi")
+        .groupBy("status_id").agg(F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
+        .select("status_id", F.col("_lo").eqNullSafe(F.col("_hi")).alias("_same"))
+    )
+    return stats.join(exact, "status_id", "left").select(
+        "status_id", "n_deliveries", "first_received_at", "last_received_at",
+        F.coalesce("_same", F.lit(False)).alias("identical"))
 
 
 def retweeters_per_original_approx(rts: DataFrame, rsd: float = 0.02) -> DataFrame:
