@@ -11,7 +11,7 @@ Scale notes:
   A title with ``n`` members costs ``n`` rows per visit rather than ``n^2``
   edges, and every title is expanded at most once per search, so a hop costs
   at most one pass over the memberships however large the casts are.
-* Every hop's new rows are checkpointed to the session's checkpoint folder:
+* Every hop's new rows are written as a table in the session's checkpoint folder:
   plans stay small, and a lost executor recomputes from the last hop.
 * Degrees, PageRank and shared-title pairs split titles into light and heavy
   ones (``CoGraph``): pairs are formed only inside light titles, and what is

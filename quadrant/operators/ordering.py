@@ -73,7 +73,7 @@ def number_in_order(df: DataFrame, order_by: Sequence[str], group_by: Sequence[s
     """Add ``name``: the row's position within its group in ``order_by`` order.
 
     Positions run from ``start`` without gaps. ``group_by + order_by`` must be a
-    unique key. The sorted rows are checkpointed once so that the ids assigned
+    unique key. The sorted rows are written once as a table so that the ids assigned
     while numbering cannot change if a task is re-run.
     """
     keys = [*group_by, *order_by]

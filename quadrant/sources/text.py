@@ -6,7 +6,8 @@ through a single task. The recipe:
 
 1. On the scan itself, tag each line with its file, the start of its split
    (``_metadata.file_block_start``) and ``monotonically_increasing_id()``, then
-   checkpoint, so the ids are fixed. Ids are consecutive within a task, and a
+   write them as a table in the checkpoint folder, so the ids are fixed. Ids are
+   consecutive within a task, and a
    task reads each split's lines in file order.
 2. Per (file, split): count lines and take the smallest id.
 3. Per file: add up the counts of the earlier splits (one row per split).
