@@ -9,8 +9,9 @@ Scale notes:
 * Searches (distances, components, separation) walk the bipartite membership
   table entity -> title -> entity instead of the person-to-person edge list.
   A title with ``n`` members costs ``n`` rows per visit rather than ``n^2``
-  edges, and every title is expanded at most once per search, so a hop costs
-  at most one pass over the memberships however large the casts are.
+  edges, and every title is expanded at most twice per search (when first
+  reached, and when its members form the next frontier), so a whole search
+  costs a few passes over the memberships however large the casts are.
 * Every hop's new rows are written as a table in the session's checkpoint folder:
   plans stay small, and a lost executor recomputes from the last hop.
 * Degrees, PageRank and shared-title pairs split titles into light and heavy
