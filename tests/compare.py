@@ -67,9 +67,20 @@ def rows(frame: pd.DataFrame) -> list[tuple]:
     return sorted(out, key=lambda r: tuple(_key(v) for v in r))
 
 
+def _as_utc(frame: pd.DataFrame, zone: str) -> pd.DataFrame:
+    """Spark hands timestamps to pandas as wall time in the session time
+    zone; turn them into UTC so they compare as instants."""
+    out = frame.copy()
+    for col in out.columns:
+        if pd.api.types.is_datetime64_any_dtype(out[col]) and getattr(out[col].dt, "tz", None) is None:
+            out[col] = out[col].dt.tz_localize(zone, ambiguous="NaT", nonexistent="NaT").dt.tz_convert("UTC")
+    return out
+
+
 def assert_same(spark_df, folder: str, sql: str, float_tol: float = 1e-9) -> None:
     expected = duckdb_frame(folder, sql)
-    actual = spark_df.toPandas()
+    zone = spark_df.sparkSession.conf.get("spark.sql.session.timeZone")
+    actual = _as_utc(spark_df.toPandas(), zone)
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
     a, e = rows(actual), rows(expected)
     assert len(a) == len(e), f"row counts differ: spark {len(a)} duckdb {len(e)}"
