@@ -75,7 +75,9 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
     """Read table ``name`` as a file stream.
 
     ``folder`` may hold the table as a single file ``<name>.parquet`` or as a
-    folder of that name full of Parquet pieces that arrive over time.
+    folder of that name into which Parquet files arrive over time. New files
+    must land directly in that folder (sub-folders are not listed), and should
+    appear atomically (written elsewhere, then moved in).
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:

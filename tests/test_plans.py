@@ -44,3 +44,9 @@ def test_top_k_operators(spark, sf_small, query, operator):
 def test_decoder_is_arrow_batched(spark, sf_small):
     plan = _plan(pageviews.english_title_hits_decoded(spark, sf_small))
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+
+
+def test_duplicate_check_hash_aggregates_the_table(spark, sf_small):
+    plan = _plan(statuses.duplicate_deliveries(spark, sf_small))
+    assert "HashAggregate" in plan
+    assert "LeftSemi" in plan
