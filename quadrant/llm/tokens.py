@@ -1,7 +1,8 @@
 """Token ids of whole texts by the ``tokenizers`` library.
 
-A byte-pair tokenizer never merges across the start of a white-space run, so a
-text can be cut there and its ids are the joined ids of its pieces. Pieces
+A byte-pair tokenizer never merges across the start of a white-space run or of
+punctuation, so a text can be cut there and its ids are the joined ids of its
+pieces. Pieces
 repeat a lot: each distinct one is encoded once per slice of rows, and a
 bounded number of them is remembered by the Python worker.
 """
@@ -17,6 +18,10 @@ import pyarrow as pa
 from quadrant.llm.arrays import ASCII_SPACE, ranges, texts
 
 REMEMBERED_PIECES = 300_000
+MARK = np.zeros(256, bool)
+MARK[list(b",.;:!?")] = True
+LETTER = np.zeros(256, bool)
+LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 
 
 class Encoder:
@@ -37,7 +42,9 @@ class Encoder:
         data, starts, lengths = texts(column)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(starts) + 1, np.int64)
-        cuts = np.union1d(_cuts(data), starts[lengths > 0])
+        cut = _cuts(data)
+        cut[starts[lengths > 0]] = True
+        cuts = np.flatnonzero(cut)
         pieces = pa.LargeStringArray.from_buffers(
             len(cuts), pa.py_buffer(np.append(cuts, len(data)).astype(np.int64)), pa.py_buffer(data))
         coded = pieces.dictionary_encode()
@@ -70,16 +77,16 @@ class Encoder:
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:
-    """Positions of ASCII white space that follows a character other than white
-    space. Where the two or three bytes before could be white space beyond
-    ASCII, the text isn't cut."""
-    space = ASCII_SPACE[data]
-    cut = space.copy()
+    """Where a text can be cut: before ASCII white space that follows another
+    character, and between an ASCII letter and a punctuation mark. Where the two
+    or three bytes before could be white space beyond ASCII, it isn't cut."""
+    cut = ASCII_SPACE[data]
     cut[:1] = False
     cut[1:] &= data[:-1] > 0x20
     cut[2:] &= data[:-2] != 0xC2
     cut[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
-    return np.flatnonzero(cut)
+    cut[1:] |= MARK[data[1:]] & LETTER[data[:-1]]
+    return cut
 
 
 @lru_cache(maxsize=2)
