@@ -1,0 +1,35 @@
+"""Connected components of a large set of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quadrant.session import IntermediateTables
+
+
+def connected(links: DataFrame, tables: IntermediateTables) -> DataFrame:
+    """``(node, root)`` for every node of ``links (a, b)``, with one root per
+    component.
+
+    In each round every node joins its smallest neighbour or stays, and the
+    links between joined nodes make a smaller graph for the next round, until no
+    link is left. Nodes should be hashes, so that long chains shrink as fast.
+    """
+    rounds = []
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        joined = tables.cut(both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
+                            .withColumnRenamed("a", "node"))
+        rounds.append(joined)
+        to = lambda end: joined.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root"))
+        links, left = tables.cut_counted(
+            links.join(to("a"), "a").join(to("b"), "b").where("a_root != b_root")
+            .select(F.least("a_root", "b_root").alias("a"), F.greatest("a_root", "b_root").alias("b")).distinct())
+        if not left:
+            break
+    labels = rounds[0]
+    for later in rounds[1:]:
+        labels = (labels.join(later.select(F.col("node").alias("root"), F.col("root").alias("next")), "root", "left")
+                  .select("node", F.coalesce("next", "root").alias("root")))
+    return labels
