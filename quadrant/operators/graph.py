@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from quadrant.functions import strip_c0
 from quadrant.operators.ordering import global_top_k, number_in_order
-from quadrant.session import IntermediateTables, cut_lineage, cut_lineage_counted
+from quadrant.session import IntermediateTables
 
 DISTANCE_SCHEMA = T.StructType([
     T.StructField("entity", T.StringType(), False),
@@ -155,16 +155,16 @@ class CoGraph:
     whose mask is ``T``; it has at most one row per pair of masks present.
     """
 
-    def __init__(self, memberships: DataFrame, heavy_members: int = DEFAULT_HEAVY_MEMBERS):
-        m = cut_lineage(distinct_memberships(memberships))
+    def __init__(self, scope: IntermediateTables, memberships: DataFrame, heavy_members: int = DEFAULT_HEAVY_MEMBERS):
+        m = scope.cut(distinct_memberships(memberships))
         sizes = m.groupBy("grp").agg(F.count(F.lit(1)).alias("n"))
         heavy = global_top_k(sizes.where(F.col("n") >= heavy_members),
                              [F.col("n").desc(), F.col("grp").asc()], MAX_HEAVY)
-        heavy = cut_lineage(heavy.select("grp", (F.col("rank") - 1).cast("int").alias("bit")))
+        heavy = scope.cut(heavy.select("grp", (F.col("rank") - 1).cast("int").alias("bit")))
         self.memberships, self.heavy = m, heavy
         masks = m.join(heavy, "grp").groupBy("entity").agg(
             F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), bit)")).alias("mask"))
-        self.people = cut_lineage(
+        self.people = scope.cut(
             m.select("entity").distinct().join(masks, "entity", "left")
             .select("entity", F.coalesce("mask", F.lit(0).cast("long")).alias("mask")))
         light = m.join(heavy, "grp", "left_anti")
@@ -173,14 +173,14 @@ class CoGraph:
                  .where(F.col("v") != F.col("u")).select("v", "u").distinct())
         mv = self.people.select(F.col("entity").alias("v"), F.col("mask").alias("mv"))
         mu = self.people.select(F.col("entity").alias("u"), F.col("mask").alias("mu"))
-        self.light_pairs = cut_lineage(
+        self.light_pairs = scope.cut(
             pairs.join(mv, "v").join(mu, "u")
             .where(F.col("mv").bitwiseAND(F.col("mu")) == 0).select("v", "u"))
         classes = self.people.where(F.col("mask") != 0).groupBy("mask").agg(
             F.count(F.lit(1)).alias("n_T"))
         bits = classes.select("mask", "n_T", F.explode(F.expr(
             f"filter(sequence(0, {MAX_HEAVY - 1}), b -> (shiftright(mask, b) & 1) = 1)")).alias("b"))
-        self.overlaps = cut_lineage(
+        self.overlaps = scope.cut(
             bits.select(F.col("mask").alias("S"), "b")
             .join(bits.select(F.col("mask").alias("T"), "n_T", "b"), "b")
             .select("S", "T", "n_T").distinct())
@@ -201,7 +201,7 @@ def collaborator_count_distribution(memberships: DataFrame,
                                     heavy_members: int = DEFAULT_HEAVY_MEMBERS) -> DataFrame:
     """How many people have each number of distinct collaborators (0 included)."""
     with IntermediateTables(memberships.sparkSession) as scope:
-        deg = CoGraph(memberships, heavy_members).degrees()
+        deg = CoGraph(scope, memberships, heavy_members).degrees()
         return scope.keep(deg.groupBy("n_collaborators").agg(F.count(F.lit(1)).alias("n_entities")))
 
 
@@ -211,7 +211,7 @@ def most_connected(memberships: DataFrame, k: int = 20,
     groups = distinct_memberships(memberships).groupBy("entity").agg(
         F.count(F.lit(1)).alias("n_groups"))
     with IntermediateTables(memberships.sparkSession) as scope:
-        scored = (CoGraph(memberships, heavy_members).degrees()
+        scored = (CoGraph(scope, memberships, heavy_members).degrees()
                   .where(F.col("n_collaborators") > 0).join(groups, "entity"))
         ranked = global_top_k(scored, [F.col("n_collaborators").desc(), F.col("entity").asc()], k)
         return scope.keep(ranked.select(F.col("rank").cast("int"), "entity", "n_collaborators", "n_groups"))
@@ -239,7 +239,7 @@ def repeat_collaborations(memberships: DataFrame, min_shared: int = 2,
     title is heavy is never formed.
     """
     with IntermediateTables(memberships.sparkSession) as scope:
-        cg = CoGraph(memberships, heavy_members)
+        cg = CoGraph(scope, memberships, heavy_members)
         light = cg.memberships.join(cg.heavy, "grp", "left_anti")
         counted = (
             light.select(F.col("entity").alias("a"), "grp")
@@ -303,8 +303,8 @@ def search(memberships: DataFrame, seeds: DataFrame, max_depth: int | None = Non
     intermediate tables of the search are removed.
     """
     with IntermediateTables(memberships.sparkSession) as scope:
-        m = cut_lineage(distinct_memberships(memberships))
-        visited = cut_lineage(seeds.select("origin", "entity").distinct()
+        m = scope.cut(distinct_memberships(memberships))
+        visited = scope.cut(seeds.select("origin", "entity").distinct()
                               .withColumn("distance", F.lit(0)))
         frontier = visited
         depth = 0
@@ -315,7 +315,7 @@ def search(memberships: DataFrame, seeds: DataFrame, max_depth: int | None = Non
                 frontier = frontier.join(open_origins, "origin", "left_semi")
             groups = frontier.join(m, "entity").select("origin", "grp").distinct()
             reached = groups.join(m, "grp").select("origin", "entity").distinct()
-            new, n_new = cut_lineage_counted(
+            new, n_new = scope.cut_counted(
                 reached.join(visited, ["origin", "entity"], "left_anti")
                 .withColumn("distance", F.lit(depth + 1)))
             if n_new == 0:
@@ -425,8 +425,8 @@ def connected_components(memberships: DataFrame, max_rounds: int = 1000) -> Data
     shortens long chains geometrically. Stops when no label changes.
     """
     with IntermediateTables(memberships.sparkSession) as scope:
-        m = cut_lineage(distinct_memberships(memberships))
-        labels = cut_lineage(m.groupBy("grp").agg(F.min("entity").alias("g_label"))
+        m = scope.cut(distinct_memberships(memberships))
+        labels = scope.cut(m.groupBy("grp").agg(F.min("entity").alias("g_label"))
                              .join(m, "grp").groupBy("entity").agg(F.min("g_label").alias("label")))
         for _ in range(max_rounds):
             g = labels.join(m, "entity").groupBy("grp").agg(F.min("label").alias("g_label"))
@@ -435,7 +435,7 @@ def connected_components(memberships: DataFrame, max_rounds: int = 1000) -> Data
                 propagated.select(F.col("entity").alias("label"), F.col("label").alias("label2")),
                 "label", "left",
             ).select("entity", F.least("label", F.coalesce("label2", "label")).alias("label"))
-            new_labels = cut_lineage(jumped)
+            new_labels = scope.cut(jumped)
             changed = new_labels.join(labels.withColumnRenamed("label", "old"), "entity") \
                 .where(F.col("label") != F.col("old"))
             labels = new_labels
@@ -488,8 +488,8 @@ def pagerank(memberships: DataFrame, damping: float = 0.85, tol: float = 3e-3,
     to 1.
     """
     with IntermediateTables(memberships.sparkSession) as scope:
-        cg = CoGraph(memberships, heavy_members)
-        deg = cut_lineage(cg.degrees().where(F.col("n_collaborators") > 0)
+        cg = CoGraph(scope, memberships, heavy_members)
+        deg = scope.cut(cg.degrees().where(F.col("n_collaborators") > 0)
                           .select("entity", "mask", "n_collaborators",
                                   (1.0 / F.col("n_collaborators")).alias("inv")))
         totals = deg.agg(F.count(F.lit(1)).alias("n"), F.sum("n_collaborators").alias("m")).first()
@@ -497,9 +497,9 @@ def pagerank(memberships: DataFrame, damping: float = 0.85, tol: float = 3e-3,
         if not n:
             return scope.keep(deg.select("entity", F.lit(0.0).alias("rank")).limit(0))
         has_heavy = not cg.overlaps.isEmpty()
-        pairs = cut_lineage(cg.light_pairs.join(
+        pairs = scope.cut(cg.light_pairs.join(
             deg.select(F.col("entity").alias("v"), F.col("mask").alias("mv"), F.col("inv").alias("inv_v")), "v"))
-        ranks = cut_lineage(deg.select("entity", "mask", "inv", (F.col("n_collaborators") / F.lit(float(m))).alias("rank")))
+        ranks = scope.cut(deg.select("entity", "mask", "inv", (F.col("n_collaborators") / F.lit(float(m))).alias("rank")))
 
         def step(current: DataFrame) -> DataFrame:
             y = current.select("entity", "mask", "inv", (F.col("rank") * F.col("inv")).alias("y"))
@@ -520,7 +520,7 @@ def pagerank(memberships: DataFrame, damping: float = 0.85, tol: float = 3e-3,
             nxt = ranks
             for _ in range(block):
                 nxt = step(nxt)
-            nxt = cut_lineage(nxt)
+            nxt = scope.cut(nxt)
             change = nxt.join(ranks.select("entity", F.col("rank").alias("old")), "entity") \
                 .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
             ranks = nxt

@@ -8,7 +8,6 @@ is what tests and single-machine runs need.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,86 +73,60 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a Parquet table in the shared checkpoint folder
-    and return it read back, cutting its lineage.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and
+    return it read back, which cuts its lineage. The table stays there; a job's
+    passing tables belong to an ``IntermediateTables``.
 
-    Used by iterative jobs so their plans do not grow with each iteration and
-    so recomputation after a lost executor starts from the written table. A
-    written table costs one job (a reliable ``checkpoint()`` runs the final
+    A written table costs one job (a reliable ``checkpoint()`` runs the final
     stage twice), is compressed and columnar, and gives the optimizer exact
-    sizes, so small intermediate results are broadcast only when their
-    measured size is under the broadcast threshold.
+    sizes. Recomputation after a lost executor starts from it.
     """
-    return cut_lineage_counted(df)[0]
-
-
-def cut_lineage_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """``cut_lineage`` that also returns the number of rows written, counted
-    while writing (no extra job)."""
-    table, stats = cut_lineage_observed(df, {"n": F.count(F.lit(1))})
-    return table, int(stats["n"])
-
-
-def cut_lineage_observed(df: DataFrame, metrics: dict, keep: list[str] | None = None) -> tuple[DataFrame, dict]:
-    """``cut_lineage`` that also evaluates aggregate ``metrics`` (name to
-    column) over the rows while they are written, with no extra job. Only the
-    ``keep`` columns are written (all when None)."""
-    spark = df.sparkSession
-    path = scratch_path(spark, "step")
-    seen = Observation("metrics")
-    observed = df.observe(seen, *[col.alias(name) for name, col in metrics.items()])
-    if keep is not None:
-        observed = observed.select(*keep)
-    observed.write.mode("errorifexists").parquet(path)
-    if _SCOPES:
-        _SCOPES[-1].created.append(path)
-    return spark.read.parquet(path), dict(seen.get)
-
-
-_SCOPES: list["IntermediateTables"] = []
+    path = scratch_path(df.sparkSession, "step")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 class IntermediateTables:
-    """Scope for the lineage-cut tables of one iterative job.
+    """The passing tables of one job, deleted when the job's block ends.
 
-    Tables written by ``cut_lineage`` inside the scope are deleted when it
-    ends, except the one holding the job's result (``keep``). Only folders
-    this scope created in this run are ever removed.
+    ``cut`` writes such a table, ``keep`` the job's result, which stays. Each
+    job has its own object, so jobs can run side by side in one session. Only
+    folders that this object made are ever removed.
     """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.created: list[str] = []
-        self.kept: set[str] = set()
 
     def __enter__(self) -> "IntermediateTables":
-        _SCOPES.append(self)
         return self
 
+    def cut(self, df: DataFrame) -> DataFrame:
+        """``cut_lineage`` for a table that the job needs only while it runs."""
+        return self.cut_observed(df, {})[0]
+
+    def cut_counted(self, df: DataFrame) -> tuple[DataFrame, int]:
+        """``cut`` that also returns the number of rows, counted while writing."""
+        table, stats = self.cut_observed(df, {"n": F.count(F.lit(1))})
+        return table, int(stats["n"])
+
+    def cut_observed(self, df: DataFrame, metrics: dict) -> tuple[DataFrame, dict]:
+        """``cut`` that also evaluates aggregate ``metrics`` (name to column)
+        over the rows while they are written, with no extra job."""
+        path = scratch_path(self.spark, "step")
+        self.created.append(path)
+        seen = Observation()
+        if metrics:
+            df = df.observe(seen, *[col.alias(name) for name, col in metrics.items()])
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path), dict(seen.get) if metrics else {}
+
     def keep(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the job's result table, kept after the scope ends."""
-        result = cut_lineage(df)
-        self.kept.add(self.created[-1])
-        return result
+        """Write ``df`` as the job's result table, which outlives the block."""
+        return cut_lineage(df)
 
     def __exit__(self, *exc) -> None:
-        _SCOPES.remove(self)
-        jvm = self.spark._jvm
         conf = self.spark._jsc.hadoopConfiguration()
         for path in self.created:
-            if path not in self.kept:
-                jpath = jvm.org.apache.hadoop.fs.Path(path)
-                jpath.getFileSystem(conf).delete(jpath, True)
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_dir(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_local_parent(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(local_dir(path).rstrip("/")) or ".", exist_ok=True)
+            jpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            jpath.getFileSystem(conf).delete(jpath, True)
