@@ -39,9 +39,9 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
 
 
 def texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of a string column, each row's first position, and each row's
-    length; a null counts as empty."""
-    column = column.cast(pa.large_string()).fill_null("")
+    """The bytes of a string or binary column, each row's first position, and
+    each row's length; a null counts as empty."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
     raw = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)

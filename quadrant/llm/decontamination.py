@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quadrant.llm.arrays import LOWER, ranges, slices, words
 from quadrant.llm.fm_index import FMIndex
@@ -25,7 +26,7 @@ BREAKS = np.ones(256, bool)
 BREAKS[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 BREAKS = BREAKS[LOWER]
 
-HITS = "doc_id long, text string, n_words long, spans array<struct<first:int,past:int>>, items array<string>"
+HITS = "n_words long, spans array<struct<first:int,past:int>>, items array<string>"
 
 
 class Phrases(NamedTuple):
@@ -40,13 +41,14 @@ class Phrases(NamedTuple):
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10,
                             block_bytes: int = 8 << 20) -> DataFrame:
-    """Search ``benchmark (item_id, text)`` in ``docs (doc_id, text)``.
+    """Search ``benchmark (item_id, text)`` in ``docs (text, any other columns)``.
 
     A phrase is any ``window`` consecutive words of an item, or the whole item
     if it is shorter. Words are runs of letters, digits and characters beyond
-    ASCII, without regard to the case of A-Z. Returns each document with its
-    number of words, the merged spans of words inside found phrases, and the
-    ids of the items they come from, as sorted strings.
+    ASCII, without regard to the case of A-Z. Adds to each document ``n_words``,
+    the merged ``spans`` of words inside found phrases, and as ``items`` the ids
+    of the items they come from, as sorted strings. Columns that have these
+    names already are replaced.
 
     Null and empty texts have no words, on either side. An item without id is
     searched for but can't be listed. Repeated rows are judged each on its own.
@@ -56,14 +58,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     spark = docs.sparkSession
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // block_bytes
-    found = docs.select(
-        F.col("doc_id").cast("long"), "text", F.lit(0).cast("long").alias("n_words"),
-        F.array().cast("array<struct<first:int,past:int>>").alias("spans"),
-        F.array().cast("array<string>").alias("items"))
+    hits = StructType.fromDDL(HITS)
+    found = docs.drop(*hits.names).select(
+        "*", F.lit(0).cast("long").alias("n_words"),
+        *(F.array().cast(hits[name].dataType).alias(name) for name in ("spans", "items")))
     for block in range(blocks):
         part = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
         phrases = spark.sparkContext.broadcast(_phrases(part, window))
-        found = found.mapInArrow(_searcher(phrases), HITS)
+        found = found.mapInArrow(_searcher(phrases), found.schema)
     return found
 
 
@@ -101,10 +103,10 @@ def _searcher(broadcast):
                 for row, phrase in np.unique(np.stack([row_of_word[at], which], 1), axis=0):
                     items[row] = items[row] + phrases.items[phrase]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text"), pa.array(n_words),
+                [*batch.columns[:-3], pa.array(n_words),
                  pa.array(spans, pa.list_(pa.struct([("first", pa.int32()), ("past", pa.int32())]))),
                  pa.array([sorted(set(x)) for x in items], pa.list_(pa.string()))],
-                names=["doc_id", "text", "n_words", "spans", "items"])
+                names=batch.schema.names)
 
     return search
 

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quadrant.llm.arrays import LOWER, Words, slices, words
 
@@ -33,7 +34,7 @@ NOT_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = Fals
 
 BUCKETS = 1 << 15
 UNKNOWN = "und"
-LABELS = "doc_id long, text string, lang_pred string, score double, spans array<struct<first:int,past:int,lang:string>>"
+LABELS = "lang_pred string, score double, spans array<struct<first:int,past:int,lang:string>>"
 
 
 class LanguageModel(NamedTuple):
@@ -94,21 +95,26 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def label_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = 20.0) -> DataFrame:
-    """Label ``docs (doc_id, text)``: the language with the most letters, its
-    share of the letters as ``score``, and the labelled spans of words.
+    """Add to ``docs (text, any other columns)`` the language with the most
+    letters as ``lang_pred``, its share of the letters as ``score``, and the
+    labelled ``spans`` of words.
 
     A null text or one without letters is ``und`` with score 0 and no spans.
-    Repeated rows are labelled each on its own; other columns are ignored.
+    Repeated rows are labelled each on its own. Columns that have the names of
+    the new ones already are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    added = StructType.fromDDL(LABELS)
+    docs = docs.drop(*added.names)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = pa.array([*model.names, UNKNOWN], pa.string())
         for batch in slices(batches, max_bytes=8 << 20):
+            rows = batch.select(range(batch.num_columns - 1))
             found = words(batch.column("text"), NOT_LETTER)
             n_rows, n_langs = batch.num_rows, len(model.names)
-            known = batch.column("lettered").to_numpy(zero_copy_only=False).astype(bool) & (n_langs > 0)
+            known = batch.column(-1).to_numpy(zero_copy_only=False).astype(bool) & (n_langs > 0)
             labels = best_labels(_scores(found, model), found.rows, switch_penalty) if n_langs else \
                 np.zeros(len(found.starts), np.int64)
             row = found.row_of_word()
@@ -126,13 +132,12 @@ def label_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float
                 names=["first", "past", "lang"])
             offsets = np.searchsorted(row[first], np.arange(n_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text"), names.take(pa.array(best)), pa.array(score),
+                [*rows.columns, names.take(pa.array(best)), pa.array(score),
                  pa.ListArray.from_arrays(pa.array(offsets), spans)],
-                names=["doc_id", "text", "lang_pred", "score", "spans"])
+                names=[*rows.schema.names, *added.names])
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return (docs.select(F.col("doc_id").cast("long"), "text", lettered.alias("lettered"))
-            .mapInArrow(label, LABELS))
+    return docs.select("*", lettered.alias("_lettered")).mapInArrow(label, StructType(docs.schema.fields + added.fields))
 
 
 def _scores(found: Words, model: LanguageModel) -> np.ndarray:

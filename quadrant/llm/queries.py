@@ -16,7 +16,9 @@ from quadrant.llm.attribution import section_token_counts
 from quadrant.llm.decontamination import find_benchmark_passages
 from quadrant.llm.languages import fit_languages, label_languages
 from quadrant.llm.line_dedup import drop_shared_lines
+from quadrant.llm.near_duplicates import group_near_duplicates
 from quadrant.llm.packing import pack_documents
+from quadrant.llm.passages import shared_passages
 from quadrant.llm.quality import measure_quality
 from quadrant.llm.token_store import read_token_store, write_token_store
 from quadrant.llm.url_filter import host_and_path, judge_urls
@@ -64,12 +66,23 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & F.col("in_band"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has too, up to
+    small differences."""
+    return shared_passages(read(spark, folder, "documents"))
+
+
 def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document loses because an earlier one has them."""
     rows = drop_shared_lines(read(spark, folder, "documents").select("doc_id", "text"))
     return rows.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by nine tenths of their runs of three words."""
+    return group_near_duplicates(read(spark, folder, "documents"), size=3, percent=90)
+
+
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to a token store, and read each back by its key."""
     path = scratch_path(spark, "tokens")
@@ -79,7 +92,8 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold passages of benchmark items, and of which ones."""
-    found = find_benchmark_passages(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    found = find_benchmark_passages(docs, read(spark, folder, "benchmark"))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.past - s.first)
     return found.select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
@@ -92,7 +106,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = fit_languages(docs.where(~held_out))
-    return label_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return label_languages(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def section_tokens(spark: SparkSession, folder: str) -> DataFrame:
