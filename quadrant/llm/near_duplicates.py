@@ -3,17 +3,22 @@
 Two sets of shingles that are similar enough must have one in common among the
 few that come first in any fixed order of all shingles. So only these first ones
 are shuffled. All documents that have one in common meet in a block, under the
-name of one of them, and a prefix tree finds the similar ones there. Frequent
-shingles come last in the order, which keeps blocks small.
+name of one of them. Frequent shingles come last in the order, which keeps blocks
+small.
 
-Documents with the same set are one from the start. What the blocks return are
-links that connect similar sets, not all pairs, so that large groups of copies
-stay cheap.
+Blocks first compare parity sketches of the sets, a few dozen bytes each. Two
+sets differ in at least as many shingles as their sketches differ in bits, so no
+similar pair is lost, and few others are left. Only the sets that are left fetch
+their texts, and a prefix tree finds the similar ones among them.
+
+Documents with the same set are one from the start. What blocks return are links
+that connect sets, not all pairs, so that large groups of copies stay cheap.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +32,7 @@ from quadrant.session import IntermediateTables
 
 #: Sets that meet in one task. Larger blocks are cut; see ``_strays``.
 BLOCK_SETS = 128
-SAMPLE_DOCS = 20_000
+SAMPLE_DOCS = 5_000
 FREQUENT = 200_000
 
 
@@ -76,15 +81,14 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
         docs = docs.select(F.col("doc_id").cast("long"), "text")
         first = docs.sparkSession.sparkContext.broadcast(_frequent(docs, size))
         sets = tables.cut(docs.mapInArrow(
-            _first_shingles(size, percent, first), "doc_id long, n_shingles long, set_id long, first array<long>"))
-        blocks = tables.cut(_blocks(sets))
-        links, n_links = tables.cut_counted(_similar(docs, sets, blocks, size, percent))
-        labels = connected(links, tables) if n_links else links.select(F.col("a").alias("node"), F.col("a").alias("root"))
-        strays = _strays(blocks, labels)
-        if strays is not None:
-            more, n_more = tables.cut_counted(_similar(docs, sets, tables.cut(strays), size, percent))
-            if n_more:
-                labels = connected(links.unionByName(more), tables)
+            _first_shingles(size, percent, first),
+            "doc_id long, n_shingles long, set_id long, first array<long>, parity binary"))
+        one = (sets.where("doc_id IS NOT NULL").groupBy("set_id")
+               .agg(F.min("doc_id").alias("doc_id"), F.first("parity").alias("parity")))
+        maybe = _link_blocks(_blocks(sets), lambda blocks: _close_sketches(blocks.join(one, "set_id"), percent), tables)
+        texts = lambda blocks: blocks.join(one.drop("parity"), "set_id").join(docs, "doc_id")
+        labels = _link_blocks(maybe.select(F.col("root").alias("block"), F.col("node").alias("set_id")),
+                              lambda blocks: _similar(texts(blocks), size, percent), tables)
         rows = sets.select("doc_id", "n_shingles", F.col("set_id").alias("node")).join(labels, "node", "left")
         rows = rows.withColumn("root", F.coalesce("root", "node"))
         smallest = rows.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("smallest"))
@@ -127,93 +131,177 @@ def _first_shingles(size: int, percent: int, frequent):
             within = np.arange(len(sets)) - rows[:-1][of]
             kept = sets[order][within < needed[of]]
             hashes = pa.array(set_hashes(sets, rows).view(np.int64), mask=counts == 0)
+            parity = _parity_sketches(sets, of, counts)
             offsets = np.append(0, np.cumsum(needed)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts), hashes,
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(kept.view(np.int64)))],
-                names=["doc_id", "n_shingles", "set_id", "first"])
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(kept.view(np.int64))), parity],
+                names=["doc_id", "n_shingles", "set_id", "first", "parity"])
 
     return first
 
 
+def _parity_sketches(sets: np.ndarray, of: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """For each row the number of its shingles (four bytes), and a bit for each
+    of 2**k classes of hashes: whether it has an odd number of that class. There
+    are at least half as many classes as shingles."""
+    bits = np.maximum(8, 1 << np.ceil(np.log2(np.maximum(counts, 1) / 2)).astype(np.int64).clip(0))
+    starts = np.cumsum(bits) - bits
+    odd = np.bincount(starts[of] + (sets & (bits[of] - 1).astype(np.uint64)).astype(np.int64),
+                      minlength=int(bits.sum())) & 1
+    packed = np.packbits(odd.astype(np.uint8), bitorder="little")
+    return pa.array([int(n).to_bytes(4, "little") + packed[a // 8:(a + b) // 8].tobytes()
+                     for n, a, b in zip(counts, starts, bits)], pa.binary())
+
+
 def _blocks(sets: DataFrame) -> DataFrame:
-    """``(block, part, stray_part, set_id, stray)``: the sets that have a first
-    shingle in common with the set ``block``, which has the smallest id among
-    those with that shingle. Large blocks are cut into parts, each with the set
-    that names the block."""
+    """``(block, set_id)``: the sets that have a first shingle in common with the
+    set ``block``, which has the smallest id among those with that shingle."""
     by_shingle = sets.where("doc_id IS NOT NULL").select(F.explode("first").alias("shingle"), "set_id")
     shared = (by_shingle.groupBy("shingle").agg(F.min("set_id").alias("block"), F.max("set_id").alias("other"))
               .where("block < other").drop("other"))
-    members = by_shingle.join(shared, "shingle").select("block", "set_id").distinct()
+    return by_shingle.join(shared, "shingle").select("block", "set_id").distinct()
+
+
+def _link_blocks(members: DataFrame, link: Callable[[DataFrame], DataFrame], tables: IntermediateTables) -> DataFrame:
+    """``(node, root)`` of the sets that ``link`` connects within blocks.
+
+    Blocks ``members (block, set_id)`` are cut into parts of about BLOCK_SETS,
+    each with the set that names the block. ``link`` gets rows ``(block, part,
+    stray_part, set_id)`` and returns links ``(a, b)`` within each part.
+    """
+    members = tables.cut(members)
     parts = members.groupBy("block").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
-    return members.join(parts, "block").select(
+    blocks = tables.cut(members.join(parts, "block").select(
         "block", F.explode(F.when(F.col("block") == F.col("set_id"), F.sequence(F.lit(0), F.col("parts") - 1))
-                           .otherwise(F.array(own))).alias("part"),
-        F.lit(0).alias("stray_part"), "set_id", F.lit(False).alias("stray"))
-
-
-def _similar(docs: DataFrame, sets: DataFrame, blocks: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` that connect the similar sets of each block's part."""
-    holders = sets.where("doc_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    texts = blocks.join(holders, "set_id").join(docs, "doc_id")
+                           .otherwise(F.array(own))).alias("part"), F.lit(0).alias("stray_part"), "set_id"))
+    links, n_links = tables.cut_counted(link(blocks))
+    labels = connected(links, tables) if n_links else links.toDF("node", "root")
+    strays = _strays(blocks, labels)
+    if strays is not None:
+        more, n_more = tables.cut_counted(link(tables.cut(strays)))
+        if n_more:
+            labels = connected(links.unionByName(more), tables)
+    return labels
+
+
+def _linker(blocks: DataFrame, payload: str, of_block) -> DataFrame:
+    """Bring the rows of each block's part together, and return the links that
+    ``of_block`` finds there."""
+    key = ["block", "part", "stray_part"]
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links: list[tuple[int, int]] = []
-        for block in _by_block(batches, size):
-            links += _links(block, percent)
+        for found in of_block(batches):
+            links += found
             if len(links) > 10_000:
                 yield pa.RecordBatch.from_pydict(dict(zip("ab", map(list, zip(*links)))))
                 links = []
         if links:
             yield pa.RecordBatch.from_pydict(dict(zip("ab", map(list, zip(*links)))))
 
-    key = ["block", "part", "stray_part"]
-    return (texts.select(*key, "stray", "set_id", "text").repartition(*key).sortWithinPartitions(*key)
+    return (blocks.select(*key, "set_id", payload).repartition(*key).sortWithinPartitions(*key)
             .mapInArrow(link, "a long, b long").distinct())
 
 
-def _by_block(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[dict[int, tuple[np.ndarray, bool]]]:
-    """The sets of one block's part after the other."""
-    current, block = None, {}
-    for batch in slices(batches):
-        sets, rows = shingle_sets(batch.column("text"), size)
-        actual = set_hashes(sets, rows).view(np.int64).tolist()
-        keys = zip(*(batch.column(k).to_pylist() for k in ("block", "part", "stray_part")))
-        for k, (key, set_id, stray) in enumerate(
-                zip(keys, batch.column("set_id").to_pylist(), batch.column("stray").to_pylist())):
-            if key != current:
-                if block:
-                    yield block
-                current, block = key, {}
-            # A repeated document id may bring a text along that isn't meant.
-            if actual[k] == set_id:
-                block[set_id] = (sets[rows[k]:rows[k + 1]].copy(), stray or block.get(set_id, (0, False))[1])
-    if block:
-        yield block
-
-
-def _links(block: dict[int, tuple[np.ndarray, bool]], percent: int) -> list[tuple[int, int]]:
-    tree, ids, root, links = PrefixTree(percent), list(block), {}, []
-
-    def find(k: int) -> int:
-        while root[k] != k:
-            root[k] = k = root[root[k]]
-        return k
-
-    groups = 0
-    for k, set_id in enumerate(ids):
-        members = block[set_id][0]
-        root[k] = k
-        # While all sets so far are one group, one link says it all.
-        for other in tree.similar(members, first_only=groups == 1):
-            if find(other) != find(k):
-                groups -= root[k] != k
-                root[find(k)] = find(other)
-                links.append((ids[other], set_id))
-        groups += root[k] == k
-        tree.insert(members, k)
-    return links
+def _grouped(rows: Iterator[tuple[tuple, int, object]]) -> Iterator[dict[int, object]]:
+    """The payloads of one block's part after the other, by set."""
+    for _, part in groupby(rows, key=lambda row: row[0]):
+        yield {set_id: payload for _, set_id, payload in part}
+
+
+def _keys(batch: pa.RecordBatch) -> Iterator[tuple]:
+    return zip(*(batch.column(k).to_pylist() for k in ("block", "part", "stray_part")))
+
+
+def _close_sketches(blocks: DataFrame, percent: int) -> DataFrame:
+    """Links between sets whose sketches don't rule out that they are similar."""
+
+    def rows(batches):
+        for batch in batches:
+            for key, set_id, parity in zip(_keys(batch), batch.column("set_id").to_pylist(),
+                                           batch.column("parity").to_pylist()):
+                yield key, set_id, (int.from_bytes(parity[:4], "little"), 8 * len(parity) - 32,
+                                    int.from_bytes(parity[4:], "little"))
+
+    def close(one, other) -> bool:
+        (n, bits, odd), (m, other_bits, other_odd) = sorted((one, other), key=lambda x: x[1])
+        while other_bits > bits:
+            other_bits //= 2
+            other_odd = (other_odd >> other_bits) ^ (other_odd & (1 << other_bits) - 1)
+        return (100 + percent) * (odd ^ other_odd).bit_count() <= (100 - percent) * (n + m)
+
+    def of_block(batches):
+        for block in _grouped(rows(batches)):
+            groups = Groups()
+            for set_id, sketch in block.items():
+                groups.add(set_id)
+                for other in groups.others(set_id):
+                    if close(sketch, block[other]):
+                        groups.link(other, set_id)
+            yield groups.links
+
+    return _linker(blocks, "parity", of_block)
+
+
+def _similar(blocks: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between similar sets."""
+
+    def rows(batches):
+        for batch in slices(batches):
+            sets, at = shingle_sets(batch.column("text"), size)
+            actual = set_hashes(sets, at).view(np.int64).tolist()
+            for k, (key, set_id) in enumerate(zip(_keys(batch), batch.column("set_id").to_pylist())):
+                # A repeated document id may bring a text along that isn't meant.
+                if actual[k] == set_id:
+                    yield key, set_id, sets[at[k]:at[k + 1]].copy()
+
+    def of_block(batches):
+        for block in _grouped(rows(batches)):
+            tree, groups, ids = PrefixTree(percent), Groups(), list(block)
+            for k, set_id in enumerate(ids):
+                # While all sets so far are one group, one link says it all.
+                found = tree.similar(block[set_id], first_only=groups.count == 1)
+                groups.add(set_id)
+                for other in found:
+                    groups.link(ids[other], set_id)
+                tree.insert(block[set_id], k)
+            yield groups.links
+
+    return _linker(blocks, "text", of_block)
+
+
+class Groups:
+    """Which sets of a block are connected, and by which links."""
+
+    def __init__(self):
+        self.members: dict[int, list[int]] = {}
+        self.group: dict[int, int] = {}
+        self.links: list[tuple[int, int]] = []
+
+    @property
+    def count(self) -> int:
+        return len(self.members)
+
+    def add(self, k: int) -> None:
+        self.group[k], self.members[k] = k, [k]
+
+    def others(self, k: int) -> Iterator[int]:
+        """Every set that isn't connected to ``k``, also by links made meanwhile."""
+        for name in list(self.members):
+            for other in self.members.get(name, ()):
+                if self.group[other] == self.group[k]:
+                    break
+                yield other
+
+    def link(self, a: int, b: int) -> None:
+        small, large = sorted((self.group[a], self.group[b]), key=lambda g: len(self.members[g]))
+        if small != large:
+            self.links.append((a, b))
+            for k in self.members[small]:
+                self.group[k] = large
+            self.members[large] = self.members[large] + self.members.pop(small)
 
 
 def _strays(blocks: DataFrame, labels: DataFrame) -> DataFrame | None:
@@ -236,8 +324,7 @@ def _strays(blocks: DataFrame, labels: DataFrame) -> DataFrame | None:
     sizes = parts.join(stray_parts, "block")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     members = large.join(stray_parts, "block").select(
-        "block", "part", every("stray_parts").alias("stray_part"), "set_id", F.lit(False).alias("stray"))
+        "block", "part", every("stray_parts").alias("stray_part"), "set_id")
     return members.unionByName(outside.drop("part", "stray_part").join(sizes, "block").select(
         "block", every("parts").alias("part"),
-        F.pmod(F.xxhash64("set_id"), F.col("stray_parts")).cast("int").alias("stray_part"), "set_id",
-        F.lit(True).alias("stray")))
+        F.pmod(F.xxhash64("set_id"), F.col("stray_parts")).cast("int").alias("stray_part"), "set_id"))
