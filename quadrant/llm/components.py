@@ -32,4 +32,4 @@ def connected(links: DataFrame, tables: IntermediateTables) -> DataFrame:
     for later in rounds[1:]:
         labels = (labels.join(later.select(F.col("node").alias("root"), F.col("root").alias("next")), "root", "left")
                   .select("node", F.coalesce("next", "root").alias("root")))
-    return labels
+    return tables.cut(labels)

@@ -6,7 +6,7 @@ are shuffled. All documents that have one in common meet in a block, under the
 name of one of them. Frequent shingles come last in the order, which keeps blocks
 small.
 
-Blocks first compare parity sketches of the sets, a few dozen bytes each. Two
+Blocks first compare parity sketches of the sets, two to four bits for each shingle. Two
 sets differ in at least as many shingles as their sketches differ in bits, so no
 similar pair is lost, and few others are left. Only the sets that are left fetch
 their texts, and a prefix tree finds the similar ones among them.
@@ -83,12 +83,13 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
         sets = tables.cut(docs.mapInArrow(
             _first_shingles(size, percent, first),
             "doc_id long, n_shingles long, set_id long, first array<long>, parity binary"))
-        one = (sets.where("doc_id IS NOT NULL").groupBy("set_id")
-               .agg(F.min("doc_id").alias("doc_id"), F.first("parity").alias("parity")))
+        one = tables.cut(sets.where("doc_id IS NOT NULL").groupBy("set_id")
+                         .agg(F.min("doc_id").alias("doc_id"), F.first("parity").alias("parity")))
         maybe = _link_blocks(_blocks(sets), lambda blocks: _close_sketches(blocks.join(one, "set_id"), percent), tables)
-        texts = lambda blocks: blocks.join(one.drop("parity"), "set_id").join(docs, "doc_id")
+        texts = tables.cut(one.join(maybe.select(F.col("node").alias("set_id")), "set_id").select("set_id", "doc_id")
+                           .join(docs, "doc_id").select("set_id", "text"))
         labels = _link_blocks(maybe.select(F.col("root").alias("block"), F.col("node").alias("set_id")),
-                              lambda blocks: _similar(texts(blocks), size, percent), tables)
+                              lambda blocks: _similar(blocks.join(texts, "set_id"), size, percent), tables)
         rows = sets.select("doc_id", "n_shingles", F.col("set_id").alias("node")).join(labels, "node", "left")
         rows = rows.withColumn("root", F.coalesce("root", "node"))
         smallest = rows.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("smallest"))
@@ -144,8 +145,8 @@ def _first_shingles(size: int, percent: int, frequent):
 def _parity_sketches(sets: np.ndarray, of: np.ndarray, counts: np.ndarray) -> pa.Array:
     """For each row the number of its shingles (four bytes), and a bit for each
     of 2**k classes of hashes: whether it has an odd number of that class. There
-    are at least half as many classes as shingles."""
-    bits = np.maximum(8, 1 << np.ceil(np.log2(np.maximum(counts, 1) / 2)).astype(np.int64).clip(0))
+    are at least twice as many classes as shingles."""
+    bits = np.maximum(8, 1 << np.ceil(np.log2(2 * np.maximum(counts, 1))).astype(np.int64))
     starts = np.cumsum(bits) - bits
     odd = np.bincount(starts[of] + (sets & (bits[of] - 1).astype(np.uint64)).astype(np.int64),
                       minlength=int(bits.sum())) & 1
@@ -226,7 +227,9 @@ def _close_sketches(blocks: DataFrame, percent: int) -> DataFrame:
                                     int.from_bytes(parity[4:], "little"))
 
     def close(one, other) -> bool:
-        (n, bits, odd), (m, other_bits, other_odd) = sorted((one, other), key=lambda x: x[1])
+        (n, bits, odd), (m, other_bits, other_odd) = sorted((one, other))
+        if 100 * n < percent * m:
+            return False
         while other_bits > bits:
             other_bits //= 2
             other_odd = (other_odd >> other_bits) ^ (other_odd & (1 << other_bits) - 1)
