@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quadrant.functions import strip_c0
+from quadrant.functions import approx_distinct, strip_c0
 from quadrant.operators.ordering import global_top_k, number_in_order
 from quadrant.session import IntermediateTables
 
@@ -95,11 +95,11 @@ def membership_counts(memberships: DataFrame) -> DataFrame:
     )
 
 
-def distinct_counts_approx(memberships: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_counts_approx(memberships: DataFrame) -> DataFrame:
     """HyperLogLog++ estimates of distinct people and titles, in one pass."""
     return memberships.agg(
-        F.approx_count_distinct("entity", rsd).cast("double").alias("approx_entities"),
-        F.approx_count_distinct("grp", rsd).cast("double").alias("approx_groups"),
+        approx_distinct("entity").alias("approx_entities"),
+        approx_distinct("grp").alias("approx_groups"),
     )
 
 
@@ -122,99 +122,60 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
     )
 
 
-def degrees(edges: DataFrame) -> DataFrame:
-    """``(entity, n_collaborators)`` from an edge list, for people with at
-    least one collaborator."""
-    return edges.groupBy(F.col("src").alias("entity")).agg(
-        F.count(F.lit(1)).alias("n_collaborators"))
 
 
-# ---------------------------------------------------------------- heavy titles
-#
-# A title with n members implies n * (n - 1) links. Measures that only need
-# per-person sums over distinct collaborators (degrees, PageRank) treat the
-# largest titles separately: each person gets a bitmask of the heavy titles
-# they belong to, pairs are enumerated only inside light titles, and
-# everything reached through heavy titles is summed per distinct mask. No pair
-# inside a heavy title is ever formed, so one title holding a third of all
-# credits costs a pass over its members, not the square of them.
+# ----------------------------------------------------------------
+# Sums over distinct collaborators. Adding up a title's total for each of a
+# person's titles counts a collaborator once per shared title. So what people
+# who share several titles have counted too often is taken off again. No pair is
+# formed of people who share only one title, however large that title is.
 
-MAX_HEAVY = 62
-DEFAULT_HEAVY_MEMBERS = 1000
+def shared_titles(memberships: DataFrame) -> DataFrame:
+    """``(a, b, n_shared)`` for every ordered pair of people who share two or
+    more of the distinct ``memberships (entity, grp)``.
 
-
-class CoGraph:
-    """The collaboration graph split into heavy titles and light pairs.
-
-    ``people``: ``(entity, mask)`` for every person, mask 0 when in no heavy
-    title. Heavy titles are the (at most 62) largest with at least
-    ``heavy_members`` members. ``light_pairs``: distinct ordered ``(v, u)``
-    sharing a light title and no heavy title, so each collaborator is counted
-    by exactly one of the two routes. ``overlaps``: ``(S, T, n_T)`` for
-    distinct non-zero masks sharing a heavy title, with the number of people
-    whose mask is ``T``; it has at most one row per pair of masks present.
+    Such people share a pair of titles. Of k shared titles there are
+    k * (k - 1) / 2 pairs, which gives k.
     """
+    one, other = (memberships.select("entity", F.col("grp").alias(g)) for g in ("g", "h"))
+    holders = one.join(other, "entity").where("g < h")
+    shared = holders.groupBy("g", "h").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    holders = holders.join(shared, ["g", "h"])
+    pairs = (holders.withColumnRenamed("entity", "a").join(holders.withColumnRenamed("entity", "b"), ["g", "h"])
+             .where("a != b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("_n")))
+    return pairs.select("a", "b", F.round((1 + F.sqrt(1 + 8 * F.col("_n"))) / 2).cast("long").alias("n_shared"))
+
+
+def collaborator_sums(values: DataFrame, memberships: DataFrame, shared: DataFrame) -> DataFrame:
+    """``(entity, total)``: for each person the sum of ``values (entity, y)``
+    over distinct collaborators. ``shared`` comes from ``shared_titles``."""
+    held = memberships.join(values, "entity")
+    titles = held.groupBy("grp").agg(F.sum("y").alias("_title"))
+    through = held.join(titles, "grp").select("entity", (F.col("_title") - F.col("y")).alias("part"))
+    again = (shared.join(values.withColumnRenamed("entity", "b"), "b")
+             .select(F.col("a").alias("entity"), ((1 - F.col("n_shared")) * F.col("y")).alias("part")))
+    return through.unionByName(again).groupBy("entity").agg(F.sum("part").alias("total"))
+
+
+def collaborator_counts(memberships: DataFrame) -> DataFrame:
+    """``(entity, n_collaborators)`` for every person, 0 included."""
+    m = distinct_memberships(memberships)
+    ones = m.select("entity").distinct().withColumn("y", F.lit(1).cast("long"))
+    return collaborator_sums(ones, m, shared_titles(m)).withColumnRenamed("total", "n_collaborators")
 
-    def __init__(self, scope: IntermediateTables, memberships: DataFrame, heavy_members: int = DEFAULT_HEAVY_MEMBERS):
-        m = scope.cut(distinct_memberships(memberships))
-        sizes = m.groupBy("grp").agg(F.count(F.lit(1)).alias("n"))
-        heavy = global_top_k(sizes.where(F.col("n") >= heavy_members),
-                             [F.col("n").desc(), F.col("grp").asc()], MAX_HEAVY)
-        heavy = scope.cut(heavy.select("grp", (F.col("rank") - 1).cast("int").alias("bit")))
-        self.memberships, self.heavy = m, heavy
-        masks = m.join(heavy, "grp").groupBy("entity").agg(
-            F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), bit)")).alias("mask"))
-        self.people = scope.cut(
-            m.select("entity").distinct().join(masks, "entity", "left")
-            .select("entity", F.coalesce("mask", F.lit(0).cast("long")).alias("mask")))
-        light = m.join(heavy, "grp", "left_anti")
-        pairs = (light.select(F.col("entity").alias("v"), "grp")
-                 .join(light.select(F.col("entity").alias("u"), "grp"), "grp")
-                 .where(F.col("v") != F.col("u")).select("v", "u").distinct())
-        mv = self.people.select(F.col("entity").alias("v"), F.col("mask").alias("mv"))
-        mu = self.people.select(F.col("entity").alias("u"), F.col("mask").alias("mu"))
-        self.light_pairs = scope.cut(
-            pairs.join(mv, "v").join(mu, "u")
-            .where(F.col("mv").bitwiseAND(F.col("mu")) == 0).select("v", "u"))
-        classes = self.people.where(F.col("mask") != 0).groupBy("mask").agg(
-            F.count(F.lit(1)).alias("n_T"))
-        bits = classes.select("mask", "n_T", F.explode(F.expr(
-            f"filter(sequence(0, {MAX_HEAVY - 1}), b -> (shiftright(mask, b) & 1) = 1)")).alias("b"))
-        self.overlaps = scope.cut(
-            bits.select(F.col("mask").alias("S"), "b")
-            .join(bits.select(F.col("mask").alias("T"), "n_T", "b"), "b")
-            .select("S", "T", "n_T").distinct())
-
-    def degrees(self) -> DataFrame:
-        """``(entity, mask, n_collaborators)`` for every person, 0 included."""
-        heavy_union = self.overlaps.groupBy(F.col("S").alias("mask")).agg(F.sum("n_T").alias("_u"))
-        light = self.light_pairs.groupBy(F.col("v").alias("entity")).agg(F.count(F.lit(1)).alias("_l"))
-        return (
-            self.people.join(heavy_union, "mask", "left").join(light, "entity", "left")
-            .select("entity", "mask",
-                    (F.coalesce(F.col("_u") - 1, F.lit(0)) + F.coalesce("_l", F.lit(0)))
-                    .cast("long").alias("n_collaborators"))
-        )
-
-
-def collaborator_count_distribution(memberships: DataFrame,
-                                    heavy_members: int = DEFAULT_HEAVY_MEMBERS) -> DataFrame:
+
+def collaborator_count_distribution(memberships: DataFrame) -> DataFrame:
     """How many people have each number of distinct collaborators (0 included)."""
-    with IntermediateTables(memberships.sparkSession) as scope:
-        deg = CoGraph(scope, memberships, heavy_members).degrees()
-        return scope.keep(deg.groupBy("n_collaborators").agg(F.count(F.lit(1)).alias("n_entities")))
+    return collaborator_counts(memberships).groupBy("n_collaborators").agg(F.count(F.lit(1)).alias("n_entities"))
 
 
-def most_connected(memberships: DataFrame, k: int = 20,
-                   heavy_members: int = DEFAULT_HEAVY_MEMBERS) -> DataFrame:
+def most_connected(memberships: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` people with most distinct collaborators, ties by name."""
     groups = distinct_memberships(memberships).groupBy("entity").agg(
         F.count(F.lit(1)).alias("n_groups"))
-    with IntermediateTables(memberships.sparkSession) as scope:
-        scored = (CoGraph(scope, memberships, heavy_members).degrees()
-                  .where(F.col("n_collaborators") > 0).join(groups, "entity"))
-        ranked = global_top_k(scored, [F.col("n_collaborators").desc(), F.col("entity").asc()], k)
-        return scope.keep(ranked.select(F.col("rank").cast("int"), "entity", "n_collaborators", "n_groups"))
+    scored = collaborator_counts(memberships).where(F.col("n_collaborators") > 0).join(groups, "entity")
+    ranked = global_top_k(scored, [F.col("n_collaborators").desc(), F.col("entity").asc()], k)
+    return ranked.select(F.col("rank").cast("int"), "entity", "n_collaborators", "n_groups")
 
 
 def largest_casts(memberships: DataFrame, k: int = 20) -> DataFrame:
@@ -227,49 +188,11 @@ def largest_casts(memberships: DataFrame, k: int = 20) -> DataFrame:
         (F.col("n_members") * (F.col("n_members") - 1)).alias("n_edges"))
 
 
-def repeat_collaborations(memberships: DataFrame, min_shared: int = 2,
-                          heavy_members: int = DEFAULT_HEAVY_MEMBERS) -> DataFrame:
-    """Unordered pairs (a < b) sharing at least ``min_shared`` distinct titles.
-
-    Shared light titles are counted by enumerating pairs inside light titles;
-    shared heavy titles are the common bits of the two people's masks. Pairs
-    with no light title in common but at least ``min_shared`` heavy ones come
-    from joining the people of two mask classes that share that many heavy
-    titles; those pairs are all part of the answer. A pair whose only common
-    title is heavy is never formed.
-    """
-    with IntermediateTables(memberships.sparkSession) as scope:
-        cg = CoGraph(scope, memberships, heavy_members)
-        light = cg.memberships.join(cg.heavy, "grp", "left_anti")
-        counted = (
-            light.select(F.col("entity").alias("a"), "grp")
-            .join(light.select(F.col("entity").alias("b"), "grp"), "grp")
-            .where(F.col("a") < F.col("b"))
-            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("_light"))
-        )
-        ma = cg.people.select(F.col("entity").alias("a"), F.col("mask").alias("_ma"))
-        mb = cg.people.select(F.col("entity").alias("b"), F.col("mask").alias("_mb"))
-        shared_heavy = F.bit_count(F.col("_ma").bitwiseAND(F.col("_mb"))).cast("long")
-        via_light = (
-            counted.join(ma, "a").join(mb, "b")
-            .select("a", "b", (F.col("_light") + shared_heavy).alias("n_shared"))
-            .where(F.col("n_shared") >= min_shared)
-        )
-        class_bits = cg.people.where(F.col("mask") != 0).select("mask").distinct().select(
-            "mask", F.explode(F.expr(f"filter(sequence(0, {MAX_HEAVY - 1}), b -> (shiftright(mask, b) & 1) = 1)"))
-            .alias("b"))
-        class_pairs = (
-            class_bits.select(F.col("mask").alias("_ma"), "b")
-            .join(class_bits.select(F.col("mask").alias("_mb"), "b"), "b")
-            .groupBy("_ma", "_mb").agg(F.count(F.lit(1)).alias("_k"))
-            .where(F.col("_k") >= min_shared).select("_ma", "_mb")
-        )
-        only_heavy = (
-            class_pairs.join(ma, "_ma").join(mb, "_mb").where(F.col("a") < F.col("b"))
-            .join(counted.select("a", "b"), ["a", "b"], "left_anti")
-            .select("a", "b", shared_heavy.alias("n_shared"))
-        )
-        return scope.keep(via_light.unionByName(only_heavy))
+def repeat_collaborations(memberships: DataFrame, min_shared: int = 2) -> DataFrame:
+    """Unordered pairs (a < b) sharing at least ``min_shared`` distinct titles,
+    of which there must be two or more."""
+    shared = shared_titles(distinct_memberships(memberships))
+    return shared.where((F.col("a") < F.col("b")) & (F.col("n_shared") >= min_shared))
 
 
 # ---------------------------------------------------------------- searches
@@ -416,7 +339,7 @@ def entities_at_distance(distances: DataFrame, depth: int = 6) -> DataFrame:
     return numbered.select(F.col("position").cast("int"), "entity")
 
 
-def connected_components(memberships: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(memberships: DataFrame) -> DataFrame:
     """Label each person with the smallest name in their component.
 
     Min-label propagation over the bipartite graph (a title takes the least
@@ -428,7 +351,7 @@ def connected_components(memberships: DataFrame, max_rounds: int = 1000) -> Data
         m = scope.cut(distinct_memberships(memberships))
         labels = scope.cut(m.groupBy("grp").agg(F.min("entity").alias("g_label"))
                              .join(m, "grp").groupBy("entity").agg(F.min("g_label").alias("label")))
-        for _ in range(max_rounds):
+        while True:
             g = labels.join(m, "entity").groupBy("grp").agg(F.min("label").alias("g_label"))
             propagated = m.join(g, "grp").groupBy("entity").agg(F.min("g_label").alias("label"))
             jumped = propagated.join(
@@ -470,63 +393,41 @@ def pairwise_separation(memberships: DataFrame, pairs: Sequence[tuple[str, str]]
 
 
 def pagerank(memberships: DataFrame, damping: float = 0.85, tol: float = 3e-3,
-             max_iter: int = 300, block: int = 3,
-             heavy_members: int = DEFAULT_HEAVY_MEMBERS) -> DataFrame:
+             max_iter: int = 300, block: int = 3) -> DataFrame:
     """PageRank on the collaboration graph (people with a collaborator).
 
-    ``r(v) = (1 - d) / N + d * sum over collaborators u of r(u) / deg(u)``.
-    The sum over collaborators is split as in ``CoGraph``: through light
-    titles it is a join over light pairs; through heavy titles it is a
-    per-mask total (a small aggregate) minus the person's own share. Both
-    kinds of contribution are unioned and summed per person in one
-    aggregate, which also carries each person's mask and inverse degree to
-    the next iteration. Power iteration starts from degree-proportional ranks
-    (the exact answer when ``d`` is 1, so a close start); ranks are written
-    out every ``block`` iterations and the loop stops once no rank moved by
-    more than ``tol`` of itself over a block, which leaves a relative error
-    of about ``tol * d / (1 - d) / block`` (about 0.5% by default). Ranks sum
-    to 1.
+    ``r(v) = (1 - d) / N + d * sum over collaborators u of r(u) / deg(u)``,
+    summed through titles (``collaborator_sums``). Power iteration starts from
+    degree-proportional ranks, the exact answer when ``d`` is 1. Ranks are
+    written out every ``block`` iterations, and the loop ends once no rank
+    moved by more than ``tol`` of itself over a block, which leaves a relative
+    error of about ``tol * d / (1 - d) / block``. Ranks sum to 1. Raises
+    ``RuntimeError`` if ``max_iter`` iterations don't get there.
     """
     with IntermediateTables(memberships.sparkSession) as scope:
-        cg = CoGraph(scope, memberships, heavy_members)
-        deg = scope.cut(cg.degrees().where(F.col("n_collaborators") > 0)
-                          .select("entity", "mask", "n_collaborators",
-                                  (1.0 / F.col("n_collaborators")).alias("inv")))
-        totals = deg.agg(F.count(F.lit(1)).alias("n"), F.sum("n_collaborators").alias("m")).first()
-        n, m = totals["n"], totals["m"]
-        if not n:
-            return scope.keep(deg.select("entity", F.lit(0.0).alias("rank")).limit(0))
-        has_heavy = not cg.overlaps.isEmpty()
-        pairs = scope.cut(cg.light_pairs.join(
-            deg.select(F.col("entity").alias("v"), F.col("mask").alias("mv"), F.col("inv").alias("inv_v")), "v"))
-        ranks = scope.cut(deg.select("entity", "mask", "inv", (F.col("n_collaborators") / F.lit(float(m))).alias("rank")))
-
-        def step(current: DataFrame) -> DataFrame:
-            y = current.select("entity", "mask", "inv", (F.col("rank") * F.col("inv")).alias("y"))
-            parts = pairs.join(y.select(F.col("entity").alias("u"), F.col("y").alias("c")), "u").select(
-                F.col("v").alias("entity"), F.col("mv").alias("mask"), F.col("inv_v").alias("inv"), "c")
-            if has_heavy:
-                in_heavy = y.where(F.col("mask") != 0)
-                per_mask = in_heavy.groupBy(F.col("mask").alias("T")).agg(F.sum("y").alias("_ys"))
-                per_set = (cg.overlaps.join(per_mask, "T").groupBy(F.col("S").alias("mask"))
-                           .agg(F.sum("_ys").alias("_yh")))
-                parts = parts.unionByName(in_heavy.join(per_set, "mask").select(
-                    "entity", "mask", "inv", (F.col("_yh") - F.col("y")).alias("c")))
-            return parts.groupBy("entity").agg(
-                F.max("mask").alias("mask"), F.max("inv").alias("inv"),
-                (F.lit((1.0 - damping) / n) + F.lit(damping) * F.sum("c")).alias("rank"))
-
+        m = scope.cut(distinct_memberships(memberships))
+        shared = scope.cut(shared_titles(m))
+        ones = m.select("entity").distinct().withColumn("y", F.lit(1).cast("long"))
+        degrees, stats = scope.cut_observed(
+            collaborator_sums(ones, m, shared).where("total > 0"),
+            {"n": F.count(F.lit(1)), "m": F.sum("total")})
+        if not stats["n"]:
+            return scope.keep(degrees.select("entity", F.lit(0.0).alias("rank")))
+        m = scope.cut(m.join(degrees.select("entity"), "entity", "left_semi"))
+        ranks = degrees.select("entity", "total", (F.col("total") / F.lit(float(stats["m"]))).alias("rank"))
         for _ in range(0, max_iter, block):
-            nxt = ranks
+            new = ranks
             for _ in range(block):
-                nxt = step(nxt)
-            nxt = scope.cut(nxt)
-            change = nxt.join(ranks.select("entity", F.col("rank").alias("old")), "entity") \
+                sums = collaborator_sums(new.select("entity", (F.col("rank") / F.col("total")).alias("y")), m, shared)
+                new = degrees.join(sums.withColumnRenamed("total", "_sum"), "entity").select(
+                    "entity", "total", (F.lit((1.0 - damping) / stats["n"]) + damping * F.col("_sum")).alias("rank"))
+            new = scope.cut(new)
+            change = new.join(ranks.select("entity", F.col("rank").alias("old")), "entity") \
                 .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
-            ranks = nxt
-            if change is None or change < tol:
-                break
-        return scope.keep(ranks.select("entity", "rank"))
+            ranks = new
+            if change < tol:
+                return scope.keep(ranks.select("entity", "rank"))
+        raise RuntimeError(f"ranks still moved by {change:.2g} of themselves after {max_iter} iterations")
 
 
 def sample_entities(memberships: DataFrame, n: int, seed: int = 7) -> DataFrame:
@@ -577,6 +478,6 @@ def six_degrees_report(memberships: DataFrame, distances: DataFrame, max_depth:
 
 def write_report(report: DataFrame, path: str) -> None:
     """Write report lines as one text file in line order, replacing ``path``."""
-    (report.orderBy("line_no").select("line").coalesce(1)
+    (report.repartition(1).sortWithinPartitions("line_no").select("line")
      .write.mode("overwrite").option("lineSep", "\n").text(path))
 

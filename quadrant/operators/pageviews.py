@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quadrant.functions import digits_to_long, field, percent_decode_nfc
+from quadrant.functions import approx_distinct, digits_to_long, field, percent_decode_nfc
 from quadrant.operators.ordering import global_top_k, top_k
 
 RECORD_COLUMNS = ["line_id", "dump_hour", "project_code", "page_title", "num_hits",
@@ -212,14 +212,14 @@ def preview_lines(lines: DataFrame, n: int = 10) -> DataFrame:
     return head.select(F.col("position").cast("int"), "line_id", "dump_hour", "line")
 
 
-def distinct_titles_approx(records: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_titles_approx(records: DataFrame) -> DataFrame:
     """HyperLogLog++ estimate of distinct titles per project, exact record count.
 
     Each group holds a fixed-size sketch, so memory does not grow with the
-    number of titles. ``rsd=0.01`` keeps the estimate well inside 5%.
+    number of titles. The estimate stays well inside 5%.
     """
     return valid_records(records).groupBy("project_code").agg(
-        F.approx_count_distinct("page_title", rsd).cast("double").alias("approx_titles"),
+        approx_distinct("page_title").alias("approx_titles"),
         F.count(F.lit(1)).alias("n_records"),
     )
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadrant.functions import floor_to_seconds, minute_start
+from quadrant.functions import approx_distinct, floor_to_seconds, minute_start
 from quadrant.operators.ordering import first_by, global_top_k, top_k
 
 FLAT_COLUMNS = ["status_id", "created_at", "received_at", "user_id", "lang", "text",
@@ -275,9 +275,9 @@ def duplicate_deliveries(statuses: DataFrame) -> DataFrame:
         F.coalesce("_same", F.lit(False)).alias("identical"))
 
 
-def retweeters_per_original_approx(rts: DataFrame, rsd: float = 0.02) -> DataFrame:
+def retweeters_per_original_approx(rts: DataFrame) -> DataFrame:
     return rts.groupBy("original_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"),
+        approx_distinct("user_id").alias("approx_users"),
         F.count(F.lit(1)).alias("n_retweets"))
 
 

@@ -199,7 +199,7 @@ FROM walk w JOIN edges e ON e.src = w.entity WHERE w.distance = 2
 def _most_connected_other(spark: SparkSession, m: DataFrame, source: str) -> str | None:
     """The person with most distinct collaborators other than ``source``
     (ties to the smallest name); two rows come back to the driver."""
-    degrees = g.CoGraph(m).degrees().where(F.col("n_collaborators") > 0)
+    degrees = g.collaborator_counts(m).where(F.col("n_collaborators") > 0)
     top = global_top_k(degrees, [F.col("n_collaborators").desc(), F.col("entity").asc()], 2).collect()
     names = [r["entity"] for r in sorted(top, key=lambda r: r["rank"]) if r["entity"] != source]
     return names[0] if names else None

@@ -50,7 +50,7 @@ def pagecount_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def run_pagecount_ingest(lines: DataFrame, out: str) -> dict:
     """Ingest job over ``(line_id, dump_hour, line)`` rows.
 
-    Writes valid records as Parquet partitioned by dump_hour under
+    Writes valid records as Parquet, a folder for each UTC hour, under
     ``out/records``, invalid lines (raw text and parsed fields) with their
     line_id and dump_hour under ``out/quarantine``, and the valid and invalid
     counts per dump hour under ``out/report``. Every output is overwritten,
@@ -60,15 +60,17 @@ def run_pagecount_ingest(lines: DataFrame, out: str) -> dict:
     ``report``.
     """
     spark = lines.sparkSession
-    parsed = pv.parse_pagecount_lines(lines, keep_line=True).cache()
-    try:
-        (pv.valid_records(parsed).drop("valid", "line")
-         .write.mode("overwrite").partitionBy("dump_hour").parquet(f"{out}/records"))
-        (parsed.where(~F.col("valid")).drop("valid")
-         .write.mode("overwrite").parquet(f"{out}/quarantine"))
-    finally:
-        parsed.unpersist()
-    records = (spark.read.schema(pv.RECORD_SCHEMA).parquet(f"{out}/records")
+    parsed = pv.parse_pagecount_lines(lines, keep_line=True)
+    # Folders are named in UTC, whatever the session's time zone, and dump_hour
+    # is stored in the files: a local hour can occur twice.
+    seconds = F.unix_seconds("dump_hour")
+    utc_hour = F.concat(F.date_from_unix_date(F.floor(seconds / 86400).cast("int")).cast("string"), F.lit("T"),
+                        F.lpad(F.floor(F.pmod(seconds, F.lit(86400)) / 3600).cast("string"), 2, "0"))
+    (pv.valid_records(parsed).drop("valid", "line").withColumn("utc_hour", utc_hour)
+     .write.mode("overwrite").partitionBy("utc_hour").parquet(f"{out}/records"))
+    (parsed.where(~F.col("valid")).drop("valid")
+     .write.mode("overwrite").parquet(f"{out}/quarantine"))
+    records = (spark.read.schema(pv.RECORD_SCHEMA).parquet(f"{out}/records").drop("utc_hour")
                .withColumn("valid", F.lit(True)))
     quarantine = (spark.read.parquet(f"{out}/quarantine").drop("line")
                   .withColumn("valid", F.lit(False)))

@@ -204,12 +204,10 @@ def test_pairwise_separation_unbounded(table_graph):
     assert got == {(plans.SOURCE, n): full.get(n) for n in names}
 
 
-@pytest.mark.parametrize("heavy_members", [g.DEFAULT_HEAVY_MEMBERS, 4, 2])
-def test_pagerank_matches_dense_solution(spark, sf_small, heavy_members):
-    """Ranks agree within 1% with a dense linear solve, whether titles are
-    handled as light pairs or as heavy-title masks."""
+def test_pagerank_matches_dense_solution(spark, sf_small):
+    """Ranks agree within 1% with a dense linear solve."""
     m = g.load_memberships(read_table(spark, sf_small, "credit_records"))
-    got = {r["entity"]: r["rank"] for r in g.pagerank(m, heavy_members=heavy_members).collect()}
+    got = {r["entity"]: r["rank"] for r in g.pagerank(m).collect()}
     pairs = [(r["src"], r["dst"]) for r in g.cooccurrence_edges(m).collect()]
     names = sorted({a for a, _ in pairs})
     index = {n: i for i, n in enumerate(names)}
@@ -227,15 +225,11 @@ def test_pagerank_matches_dense_solution(spark, sf_small, heavy_members):
         assert abs(got[name] - exact[i]) <= 0.01 * exact[i]
 
 
-@pytest.mark.parametrize("heavy_members", [g.DEFAULT_HEAVY_MEMBERS, 6, 2])
-def test_degrees_with_heavy_titles(table_graph, heavy_members):
+def test_degrees(table_graph):
     m, people, adj = table_graph
-    cg = g.CoGraph(m, heavy_members)
-    got = {r["entity"]: r["n_collaborators"] for r in cg.degrees().collect()}
+    got = {r["entity"]: r["n_collaborators"] for r in g.collaborator_counts(m).collect()}
     assert got == {p: len(adj[p]) for p in people}
-    if heavy_members <= 6:
-        assert cg.people.where("mask != 0").count() > 0
-    top = g.most_connected(m, 5, heavy_members).orderBy("rank").collect()
+    top = g.most_connected(m, 5).orderBy("rank").collect()
     want = sorted(people, key=lambda p: (-len(adj[p]), p.encode("utf-8")))[:5]
     assert [r["entity"] for r in top] == want
 
@@ -257,8 +251,7 @@ def test_distinct_counts_approx_within_five_percent(spark, sf_medium):
     assert abs(approx["approx_groups"] - exact["n_groups"]) <= 0.05 * exact["n_groups"]
 
 
-@pytest.mark.parametrize("heavy_members", [g.DEFAULT_HEAVY_MEMBERS, 4, 2])
-def test_repeat_collaborations_match_python(table_graph, heavy_members):
+def test_repeat_collaborations_match_python(table_graph):
     m, _, _ = table_graph
     groups: dict[str, set] = defaultdict(set)
     for r in m.select("entity", "grp").distinct().collect():
@@ -270,15 +263,14 @@ def test_repeat_collaborations_match_python(table_graph, heavy_members):
             for b in ordered[i + 1:]:
                 shared[(a, b)] += 1
     want = {k: v for k, v in shared.items() if v >= 2}
-    got = {(r["a"], r["b"]): r["n_shared"] for r in g.repeat_collaborations(m, 2, heavy_members).collect()}
+    got = {(r["a"], r["b"]): r["n_shared"] for r in g.repeat_collaborations(m, 2).collect()}
     assert got == want
 
 
-@pytest.mark.parametrize("heavy_members", [g.DEFAULT_HEAVY_MEMBERS, 3])
-def test_collaborator_distribution_sums_to_people(table_graph, heavy_members):
+def test_collaborator_distribution_sums_to_people(table_graph):
     m, people, adj = table_graph
     dist = {r["n_collaborators"]: r["n_entities"] for r in
-            g.collaborator_count_distribution(m, heavy_members).collect()}
+            g.collaborator_count_distribution(m).collect()}
     want: dict[int, int] = defaultdict(int)
     for p in people:
         want[len(adj[p])] += 1
@@ -298,3 +290,33 @@ def test_search_removes_its_intermediate_tables(spark, memberships):
     after = steps()
     assert len(after - before) == 1
     assert dist.count() == 8
+
+
+def test_one_title_with_a_third_of_all_credits(spark):
+    """Made-up credits: a large title, and small ones that some people share too."""
+    rows = [(f"p{k}", "large") for k in range(1500)]
+    rows += [(f"p{k}", f"small{(k * j) % 997}") for k in range(1500) for j in (1, 2)]
+    m = spark.createDataFrame(rows, "entity string, grp string")
+    casts: dict[str, set] = defaultdict(set)
+    for entity, grp in rows:
+        casts[grp].add(entity)
+    known = {f"p{k}": set().union(*(casts[grp] for e, grp in ((f"p{k}", t) for t in
+             ("large", f"small{k % 997}", f"small{2 * k % 997}")))) - {f"p{k}"} for k in range(1500)}
+    assert {r["entity"]: r["n_collaborators"] for r in g.collaborator_counts(m).collect()} == {
+        k: len(v) for k, v in known.items()}
+
+
+def test_unconverged_ranks_raise(memberships):
+    with pytest.raises(RuntimeError):
+        g.pagerank(memberships, tol=1e-12, max_iter=3)
+
+
+def test_jobs_run_side_by_side(spark, memberships):
+    from concurrent.futures import ThreadPoolExecutor
+
+    jobs = [lambda: g.shortest_distances(memberships, "Root, A").count(),
+            lambda: g.connected_components(memberships).select("component").distinct().count(),
+            lambda: g.pagerank(memberships).count(), lambda: g.shortest_distances(memberships, "Far").count()]
+    alone = [job() for job in jobs]
+    with ThreadPoolExecutor(4) as pool:
+        assert [f.result() for f in [pool.submit(job) for job in jobs]] == alone

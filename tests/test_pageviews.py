@@ -191,3 +191,16 @@ def test_stream_totals_equal_batch_across_restart(spark, data_root, scratch):
         "project_code", "n_records", "total_hits", "last_dump_hour").collect())
     want = sorted(tuple(r) for r in project_totals(pv.parse_pagecount_lines(lines)).collect())
     assert got == want
+
+
+def test_ingest_keeps_repeated_local_hours(spark, scratch):
+    """Made-up lines of the two hours that New York's clocks show as 1 o'clock."""
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        lines = spark.range(4).selectExpr(
+            "id AS line_id", "timestamp_seconds(1762059600 + 3600 * id) AS dump_hour", "'en Page 5 100' AS line")
+        got = plans.run_pagecount_ingest(lines, scratch)["records"]
+        assert {(r["line_id"], r["s"]) for r in got.selectExpr("line_id", "unix_seconds(dump_hour) AS s").collect()} == {
+            (k, 1762059600 + 3600 * k) for k in range(4)}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
