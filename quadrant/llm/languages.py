@@ -110,7 +110,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = pa.array([*model.names, UNKNOWN], pa.string())
-        for batch in slices(batches, max_bytes=8 << 20):
+        for batch in slices(batches, max_bytes=4 << 20):
             rows = batch.select(range(batch.num_columns - 1))
             found = words(batch.column("text"), NOT_LETTER)
             n_rows, n_langs = batch.num_rows, len(model.names)

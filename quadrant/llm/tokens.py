@@ -10,6 +10,7 @@ bounded number of them is remembered by the Python worker.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -34,7 +35,7 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, array] = {}
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows, joined, and the position where each row starts
@@ -50,20 +51,20 @@ class Encoder:
         coded = pieces.dictionary_encode()
         ids = self._encode_pieces(coded.dictionary.to_pylist())
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        joined, first = np.concatenate(ids), np.cumsum(sizes) - sizes
+        joined, first = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(sizes) - sizes
         which = coded.indices.to_numpy()
         ends = np.append(0, np.cumsum(sizes[which]))
         rows = ends[np.searchsorted(cuts, np.append(starts, len(data)))]
         return joined[ranges(first[which], sizes[which])], rows
 
-    def _encode_pieces(self, pieces: list[str]) -> list[np.ndarray]:
+    def _encode_pieces(self, pieces: list[str]) -> list[array]:
         ids = [self.known.get(piece) for piece in pieces]
         new = [k for k, known in enumerate(ids) if known is None]
         for at in range(0, len(new), 10_000):
             some = new[at:at + 10_000]
             done = self.tokenizer.encode_batch_fast([pieces[k] for k in some], add_special_tokens=False)
             for k, encoding in zip(some, done):
-                ids[k] = np.array(encoding.ids, np.uint32)
+                ids[k] = array("I", encoding.ids)
                 if len(self.known) < REMEMBERED_PIECES and len(pieces[k]) < 64:
                     self.known[pieces[k]] = ids[k]
         return ids
