@@ -59,7 +59,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
     (rows.sortWithinPartitions("doc_id").mapInArrow(encode, SPARK_SHARD)
-     .write.option("compression", "zstd").parquet(path))
+     .write.parquet(path))
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
