@@ -169,14 +169,16 @@ def _link_blocks(members: DataFrame, link: Callable[[DataFrame], DataFrame], tab
 
     Blocks ``members (block, set_id)`` are cut into parts of about BLOCK_SETS,
     each with the set that names the block. ``link`` gets rows ``(block, part,
-    stray_part, set_id)`` and returns links ``(a, b)`` within each part.
+    stray_part, set_id, root)`` and returns links ``(a, b)`` within each part.
+    Sets with the same root are connected already.
     """
     members = tables.cut(members)
     parts = members.groupBy("block").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
     blocks = tables.cut(members.join(parts, "block").select(
         "block", F.explode(F.when(F.col("block") == F.col("set_id"), F.sequence(F.lit(0), F.col("parts") - 1))
-                           .otherwise(F.array(own))).alias("part"), F.lit(0).alias("stray_part"), "set_id"))
+                           .otherwise(F.array(own))).alias("part"), F.lit(0).alias("stray_part"), "set_id",
+        F.col("set_id").alias("root")))
     links, n_links = tables.cut_counted(link(blocks))
     labels = connected(links, tables) if n_links else links.toDF("node", "root")
     strays = _strays(blocks, labels)
@@ -202,7 +204,7 @@ def _linker(blocks: DataFrame, payload: str, of_block) -> DataFrame:
         if links:
             yield pa.RecordBatch.from_pydict(dict(zip("ab", map(list, zip(*links)))))
 
-    return (blocks.select(*key, "set_id", payload).repartition(*key).sortWithinPartitions(*key)
+    return (blocks.select(*key, "set_id", "root", payload).repartition(*key).sortWithinPartitions(*key)
             .mapInArrow(link, "a long, b long").distinct())
 
 
@@ -255,21 +257,23 @@ def _similar(blocks: DataFrame, size: int, percent: int) -> DataFrame:
         for batch in slices(batches):
             sets, at = shingle_sets(batch.column("text"), size)
             actual = set_hashes(sets, at).view(np.int64).tolist()
-            for k, (key, set_id) in enumerate(zip(_keys(batch), batch.column("set_id").to_pylist())):
+            for k, (key, set_id, root) in enumerate(zip(
+                    _keys(batch), batch.column("set_id").to_pylist(), batch.column("root").to_pylist())):
                 # A repeated document id may bring a text along that isn't meant.
                 if actual[k] == set_id:
-                    yield key, set_id, sets[at[k]:at[k + 1]].copy()
+                    yield key, set_id, (sets[at[k]:at[k + 1]].copy(), root)
 
     def of_block(batches):
         for block in _grouped(rows(batches)):
             tree, groups, ids = PrefixTree(percent), Groups(), list(block)
             for k, set_id in enumerate(ids):
                 # While all sets so far are one group, one link says it all.
-                found = tree.similar(block[set_id], first_only=groups.count == 1)
+                members, root = block[set_id]
+                found = tree.similar(members, groups.count == 1, root)
                 groups.add(set_id)
                 for other in found:
                     groups.link(ids[other], set_id)
-                tree.insert(block[set_id], k)
+                tree.insert(members, k, root)
             yield groups.links
 
     return _linker(blocks, "text", of_block)
@@ -316,7 +320,7 @@ def _strays(blocks: DataFrame, labels: DataFrame) -> DataFrame | None:
     large = blocks.join(blocks.where("part > 0").select("block").distinct(), "block", "left_semi")
     if large.isEmpty():
         return None
-    large = (large.where((F.col("set_id") != F.col("block")) | (F.col("part") == 0))
+    large = (large.where((F.col("set_id") != F.col("block")) | (F.col("part") == 0)).drop("root")
              .join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
              .withColumn("root", F.coalesce("root", "set_id")))
     main = (large.groupBy("block", "root").agg(F.count("*").alias("n"))
@@ -327,7 +331,7 @@ def _strays(blocks: DataFrame, labels: DataFrame) -> DataFrame | None:
     sizes = parts.join(stray_parts, "block")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     members = large.join(stray_parts, "block").select(
-        "block", "part", every("stray_parts").alias("stray_part"), "set_id")
+        "block", "part", every("stray_parts").alias("stray_part"), "set_id", "root")
     return members.unionByName(outside.drop("part", "stray_part").join(sizes, "block").select(
         "block", every("parts").alias("part"),
-        F.pmod(F.xxhash64("set_id"), F.col("stray_parts")).cast("int").alias("stray_part"), "set_id"))
+        F.pmod(F.xxhash64("set_id"), F.col("stray_parts")).cast("int").alias("stray_part"), "set_id", "root"))

@@ -14,10 +14,12 @@ LABEL = 128
 
 
 class Node:
-    __slots__ = ("label", "children", "sets", "shortest", "longest")
+    __slots__ = ("label", "children", "sets", "shortest", "longest", "group")
 
-    def __init__(self, label: np.ndarray, shortest: int, longest: int):
+    def __init__(self, label: np.ndarray, shortest: int, longest: int, group: int | None):
         self.label, self.shortest, self.longest = label, shortest, longest
+        #: The group of all sets below, or None if they differ or have none.
+        self.group = group
         self.children: dict[int, Node] = {}
         self.sets: list[int] = []
 
@@ -28,30 +30,32 @@ class PrefixTree:
 
     def __init__(self, percent: int):
         self.percent = percent
-        self.root = Node(np.zeros(0, np.uint64), 1 << 62, 0)
+        self.root = Node(np.zeros(0, np.uint64), 1 << 62, 0, None)
 
-    def insert(self, members: np.ndarray, number: int) -> None:
+    def insert(self, members: np.ndarray, number: int, group: int | None = None) -> None:
         node, at, size = self.root, 0, len(members)
         while True:
             node.shortest, node.longest = min(node.shortest, size), max(node.longest, size)
+            node.group = group if node.group == group else None
             if at == size:
                 node.sets.append(number)
                 return
             child = node.children.get(members[at])
             if child is None:
-                child = node.children[members[at]] = Node(members[at:at + LABEL], size, size)
+                child = node.children[members[at]] = Node(members[at:at + LABEL], size, size, group)
             n = min(len(child.label), size - at)
             differ = np.flatnonzero(child.label[:n] != members[at:at + n])
             shared = int(differ[0]) if len(differ) else n
             if shared < len(child.label):
-                rest = Node(child.label[shared:], child.shortest, child.longest)
+                rest = Node(child.label[shared:], child.shortest, child.longest, child.group)
                 rest.children, rest.sets = child.children, child.sets
                 child.label, child.children, child.sets = child.label[:shared], {rest.label[0]: rest}, []
             node, at = child, at + shared
 
-    def similar(self, members: np.ndarray, first_only: bool = False) -> list[int]:
+    def similar(self, members: np.ndarray, first_only: bool = False, group: int | None = None) -> list[int]:
         """Numbers of the stored sets that are similar to ``members``, or of
-        one such path's sets only."""
+        one such path's sets only. Parts of the tree that hold only sets of
+        ``group`` are left out."""
         size, found = len(members), []
         # Node, members passed, overlap and path length before the node.
         open_nodes = [(self.root, 0, 0, 0)]
@@ -68,7 +72,8 @@ class PrefixTree:
                     return found
             if node.children and self._enough(overlap + min(size - at, node.longest - depth),
                                               size + max(depth + 1, node.shortest)):
-                open_nodes += [(child, at, overlap, depth) for child in node.children.values()]
+                open_nodes += [(child, at, overlap, depth) for child in node.children.values()
+                               if group is None or child.group != group]
         return found
 
     def _enough(self, overlap: int, sizes: int) -> bool:
