@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -169,8 +170,8 @@ def _link_blocks(members: DataFrame, link: Callable[[DataFrame], DataFrame], tab
 
     Blocks ``members (block, set_id)`` are cut into parts of about BLOCK_SETS,
     each with the set that names the block. ``link`` gets rows ``(block, part,
-    stray_part, set_id, root)`` and returns links ``(a, b)`` within each part.
-    Sets with the same root are connected already.
+    stray_part, set_id, root)``, where sets with the same root are connected
+    already, and returns links ``(a, b)`` between roots that meet in a part.
     """
     members = tables.cut(members)
     parts = members.groupBy("block").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("parts"))
@@ -185,7 +186,7 @@ def _link_blocks(members: DataFrame, link: Callable[[DataFrame], DataFrame], tab
     if strays is not None:
         more, n_more = tables.cut_counted(link(tables.cut(strays)))
         if n_more:
-            labels = connected(links.unionByName(more), tables)
+            labels = connected(labels.where("node != root").toDF("a", "b").unionByName(more), tables)
     return labels
 
 
@@ -218,18 +219,20 @@ def _keys(batch: pa.RecordBatch) -> Iterator[tuple]:
     return zip(*(batch.column(k).to_pylist() for k in ("block", "part", "stray_part")))
 
 
-def _close_sketches(blocks: DataFrame, percent: int) -> DataFrame:
-    """Links between sets whose sketches don't rule out that they are similar."""
+class Sketch(NamedTuple):
+    """A set's number of shingles, and its parity sketch as a number of ``bits``."""
 
-    def rows(batches):
-        for batch in batches:
-            for key, set_id, parity in zip(_keys(batch), batch.column("set_id").to_pylist(),
-                                           batch.column("parity").to_pylist()):
-                yield key, set_id, (int.from_bytes(parity[:4], "little"), 8 * len(parity) - 32,
-                                    int.from_bytes(parity[4:], "little"))
+    shingles: int
+    bits: int
+    odd: int
 
-    def close(one, other) -> bool:
-        (n, bits, odd), (m, other_bits, other_odd) = sorted((one, other))
+    @classmethod
+    def of(cls, parity: bytes) -> Sketch:
+        return cls(int.from_bytes(parity[:4], "little"), 8 * len(parity) - 32, int.from_bytes(parity[4:], "little"))
+
+    def may_be_similar(self, other: Sketch, percent: int) -> bool:
+        """False only for sets that are less similar than ``percent``."""
+        (n, bits, odd), (m, other_bits, other_odd) = sorted((self, other))
         if 100 * n < percent * m:
             return False
         while other_bits > bits:
@@ -237,15 +240,26 @@ def _close_sketches(blocks: DataFrame, percent: int) -> DataFrame:
             other_odd = (other_odd >> other_bits) ^ (other_odd & (1 << other_bits) - 1)
         return (100 + percent) * (odd ^ other_odd).bit_count() <= (100 - percent) * (n + m)
 
+
+def _close_sketches(blocks: DataFrame, percent: int) -> DataFrame:
+    """Links between sets whose sketches don't rule out that they are similar."""
+
+    def rows(batches):
+        for batch in batches:
+            for key, set_id, root, parity in zip(_keys(batch), batch.column("set_id").to_pylist(),
+                                                 batch.column("root").to_pylist(), batch.column("parity").to_pylist()):
+                yield key, set_id, (root, Sketch.of(parity))
+
     def of_block(batches):
         for block in _grouped(rows(batches)):
-            groups = Groups()
-            for set_id, sketch in block.items():
-                groups.add(set_id)
-                for other in groups.others(set_id):
-                    if close(sketch, block[other]):
-                        groups.link(other, set_id)
-            yield groups.links
+            groups, sketches = Groups(), []
+            for root, sketch in block.values():
+                k = groups.add(root)
+                for other, theirs in enumerate(sketches):
+                    if not groups.masks[k] >> other & 1 and sketch.may_be_similar(theirs, percent):
+                        groups.link(other, k)
+                sketches.append(sketch)
+            yield groups.links()
 
     return _linker(blocks, "parity", of_block)
 
@@ -256,59 +270,69 @@ def _similar(blocks: DataFrame, size: int, percent: int) -> DataFrame:
     def rows(batches):
         for batch in slices(batches):
             sets, at = shingle_sets(batch.column("text"), size)
+            counts = np.diff(at)
             actual = set_hashes(sets, at).view(np.int64).tolist()
+            parity = _parity_sketches(sets, np.repeat(np.arange(batch.num_rows), counts), counts).to_pylist()
             for k, (key, set_id, root) in enumerate(zip(
                     _keys(batch), batch.column("set_id").to_pylist(), batch.column("root").to_pylist())):
                 # A repeated document id may bring a text along that isn't meant.
                 if actual[k] == set_id:
-                    yield key, set_id, (sets[at[k]:at[k + 1]].copy(), root)
+                    yield key, set_id, (root, Sketch.of(parity[k]), sets[at[k]:at[k + 1]].copy())
 
     def of_block(batches):
         for block in _grouped(rows(batches)):
-            tree, groups, ids = PrefixTree(percent), Groups(), list(block)
-            for k, set_id in enumerate(ids):
-                # While all sets so far are one group, one link says it all.
-                members, root = block[set_id]
-                found = tree.similar(members, groups.count == 1, root)
-                groups.add(set_id)
-                for other in found:
-                    groups.link(ids[other], set_id)
-                tree.insert(members, k, root)
-            yield groups.links
+            tree, groups, sketches = PrefixTree(percent), Groups(), []
+            for root, sketch, members in block.values():
+                k = groups.add(root)
+                wanted = sum(1 << other for other, theirs in enumerate(sketches)
+                             if not groups.masks[k] >> other & 1 and sketch.may_be_similar(theirs, percent))
+                # One link is enough for all sets that are connected already.
+                while (other := tree.similar(members, wanted)) is not None:
+                    groups.link(other, k)
+                    wanted &= ~groups.masks[k]
+                tree.insert(members, k)
+                sketches.append(sketch)
+            yield groups.links()
 
     return _linker(blocks, "text", of_block)
 
 
 class Groups:
-    """Which sets of a block are connected, and by which links."""
+    """Which sets of a block are connected. Sets are numbered as they are added,
+    and bit ``k`` of a mask stands for set ``k``."""
 
     def __init__(self):
-        self.members: dict[int, list[int]] = {}
-        self.group: dict[int, int] = {}
-        self.links: list[tuple[int, int]] = []
-
-    @property
-    def count(self) -> int:
-        return len(self.members)
-
-    def add(self, k: int) -> None:
-        self.group[k], self.members[k] = k, [k]
-
-    def others(self, k: int) -> Iterator[int]:
-        """Every set that isn't connected to ``k``, also by links made meanwhile."""
-        for name in list(self.members):
-            for other in self.members.get(name, ()):
-                if self.group[other] == self.group[k]:
-                    break
-                yield other
+        self.roots: list[int] = []
+        self.first: dict[int, int] = {}
+        #: For each set, all that are connected to it, itself included.
+        self.masks: list[int] = []
+
+    def add(self, root: int) -> int:
+        """Number a new set. It is connected to those with the same root."""
+        k = len(self.roots)
+        self.roots.append(root)
+        self.masks.append(1 << k)
+        self.link(self.first.setdefault(root, k), k)
+        return k
 
     def link(self, a: int, b: int) -> None:
-        small, large = sorted((self.group[a], self.group[b]), key=lambda g: len(self.members[g]))
-        if small != large:
-            self.links.append((a, b))
-            for k in self.members[small]:
-                self.group[k] = large
-            self.members[large] = self.members[large] + self.members.pop(small)
+        both = self.masks[a] | self.masks[b]
+        for k in _numbers(both):
+            self.masks[k] = both
+
+    def links(self) -> list[tuple[int, int]]:
+        """Each root that others were connected to, with the smallest of them."""
+        found = []
+        for mask in set(self.masks):
+            smallest, *others = sorted({self.roots[k] for k in _numbers(mask)})
+            found += [(smallest, root) for root in others]
+        return found
+
+
+def _numbers(mask: int) -> Iterator[int]:
+    while mask:
+        yield (mask & -mask).bit_length() - 1
+        mask &= mask - 1
 
 
 def _strays(blocks: DataFrame, labels: DataFrame) -> DataFrame | None:

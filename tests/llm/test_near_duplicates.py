@@ -29,7 +29,11 @@ def test_tree_finds_all_similar_sets():
         mine = set(members.tolist())
         expected = [k for k, other in enumerate(sets)
                     if 100 * len(mine & set(other.tolist())) >= 80 * len(mine | set(other.tolist()))]
-        assert sorted(tree.similar(members)) == expected
+        found, wanted = [], (1 << len(sets)) - 1
+        while (k := tree.similar(members, wanted)) is not None:
+            found.append(k)
+            wanted ^= 1 << k
+        assert sorted(found) == expected
 
 
 def plain_components(texts, size, percent):
