@@ -253,54 +253,58 @@ def heavy_hitter_pages(records: DataFrame, share: float = 0.001) -> DataFrame:
     return totals.where(F.col("est_hits") >= F.lit(share) * grand_total)
 
 
-def next_hour_forecast(records: DataFrame, half_life_hours: float = 6.0) -> DataFrame:
+def _hourly_levels(valid: DataFrame, first: int, hour: int, half_life_hours: float) -> DataFrame:
+    """Per page the forecast for ``hour`` from the hours ``first`` to the one
+    before it (both in Unix seconds), and its hits in the last of these."""
+    decay = 0.5 ** (1.0 / half_life_hours)
+    n_hours = (hour - first) // 3600
+    age = (F.lit(hour) - F.unix_seconds("dump_hour")) / 3600 - 1
+    all_weights = F.lit((1 - decay ** n_hours) / (1 - decay))
+    hourly = (valid.where(F.unix_seconds("dump_hour") < hour).groupBy("project_code", "page_title", "dump_hour")
+              .agg(F.sum("num_hits").alias("hits")))
+    return hourly.groupBy("project_code", "page_title").agg(
+        F.expm1(F.sum(F.pow(F.lit(decay), age) * F.log1p("hits")) / all_weights).alias("forecast_hits"),
+        F.coalesce(F.max(F.when(age == 0, F.col("hits"))), F.lit(0).cast("long")).alias("last_hour_hits"),
+        F.count(F.lit(1)).alias("n_hours_seen"))
+
+
+def _dump_hours(valid: DataFrame) -> tuple[int, int]:
+    """The first and last dump hour in Unix seconds; 0 and 0 without records."""
+    hours = F.unix_seconds("dump_hour")
+    first, last = valid.agg(F.min(hours), F.max(hours)).first()
+    return first or 0, last or 0
+
+
+def next_hour_forecast(records: DataFrame, half_life_hours: float = 12.0) -> DataFrame:
     """Forecast each page's hits in the hour after the last dump.
 
-    Model: per (project, title), an exponentially weighted least-squares line
-    through its hourly totals, hours without a record counting as 0. Weights
-    halve every ``half_life_hours`` back from the last dump. All weighted sums
-    over the full hour range are closed-form constants, so a page only needs
-    sums over the hours where it has records: one grouped aggregate, no
-    per-page Python and no expansion to a dense page x hour grid. Only the
-    first and last dump hour (one row) come back to the driver.
+    Model: per (project, title), the weighted mean of ln(1 + hits) over all dump
+    hours, hours without a record counting as 0, so that a single burst doesn't
+    carry the forecast away. Weights halve every ``half_life_hours`` back from
+    the last dump. Their sum over all hours is a constant, so a page only needs
+    the hours where it has records.
     """
     valid = valid_records(records)
-    bounds = valid.agg(F.min("dump_hour").alias("first"), F.max("dump_hour").alias("last")).first()
-    if bounds["first"] is None:
-        first, last, span = None, None, 0
-    else:
-        first, last = bounds["first"], bounds["last"]
-        span = int((last - first).total_seconds() // 3600)
-    decay = 0.5 ** (1.0 / half_life_hours)
-    # Weighted sums over every hour 0..span, zero-traffic hours included.
-    weights = [decay ** (span - h) for h in range(span + 1)]
-    sw = sum(weights)
-    swx = sum(w * h for h, w in enumerate(weights))
-    swxx = sum(w * h * h for h, w in enumerate(weights))
-    first_lit = F.lit(first).cast("timestamp")
-    last_lit = F.lit(last).cast("timestamp")
-    hourly = valid.groupBy("project_code", "page_title", "dump_hour").agg(
-        F.sum("num_hits").alias("y"))
-    x = ((F.unix_seconds("dump_hour") - F.unix_seconds(first_lit)) / 3600).cast("double")
-    w = F.pow(F.lit(decay), F.lit(float(span)) - x)
-    fitted = hourly.groupBy("project_code", "page_title").agg(
-        F.sum(w * F.col("y")).alias("swy"),
-        F.sum(w * x * F.col("y")).alias("swxy"),
-        F.count(F.lit(1)).alias("n_hours_seen"),
-        F.max_by("y", "dump_hour").alias("_last_y"),
-        F.max("dump_hour").alias("_last_seen"),
-    ).select("*", F.lit(sw).alias("sw"), F.lit(swx).alias("swx"), F.lit(swxx).alias("swxx"),
-             F.lit(float(span + 1)).alias("x_next"))
-    denom = F.col("sw") * F.col("swxx") - F.col("swx") * F.col("swx")
-    slope = F.when(denom > 0, (F.col("sw") * F.col("swxy") - F.col("swx") * F.col("swy")) / denom) \
-        .otherwise(F.lit(0.0))
-    intercept = (F.col("swy") - slope * F.col("swx")) / F.col("sw")
-    forecast = F.greatest(F.lit(0.0), intercept + slope * F.col("x_next"))
-    last_hits = F.when(F.col("_last_seen") == last_lit, F.col("_last_y")).otherwise(F.lit(0).cast("long"))
-    return fitted.select(
-        "project_code", "page_title",
-        (last_lit + F.expr("INTERVAL 1 HOUR")).alias("forecast_hour"),
-        forecast.alias("forecast_hits"),
-        last_hits.alias("last_hour_hits"),
-        "n_hours_seen",
-    )
+    first, last = _dump_hours(valid)
+    return _hourly_levels(valid, first, last + 3600, half_life_hours).select(
+        "project_code", "page_title", F.timestamp_seconds(F.lit(last + 3600)).alias("forecast_hour"),
+        "forecast_hits", "last_hour_hits", "n_hours_seen")
+
+
+def next_hour_forecast_accuracy(records: DataFrame, half_life_hours: float = 12.0) -> DataFrame:
+    """How well ``next_hour_forecast`` would have met the last dump hour.
+
+    The model learns from earlier hours only. Per project, ``rmse`` is the root
+    mean squared error of ln(1 + hits) over the pages seen in earlier hours, and
+    ``baseline_rmse`` that of repeating each page's hits of the hour before.
+    Without an earlier hour there are no rows.
+    """
+    valid = valid_records(records)
+    first, last = _dump_hours(valid)
+    actual = (valid.where(F.unix_seconds("dump_hour") == last).groupBy("project_code", "page_title")
+              .agg(F.sum("num_hits").alias("hits")))
+    pages = _hourly_levels(valid, first, last, half_life_hours).join(actual, ["project_code", "page_title"], "left")
+    error = lambda forecast: F.sqrt(F.avg(F.pow(F.log1p(forecast) - F.log1p(F.coalesce("hits", F.lit(0))), F.lit(2))))
+    return pages.groupBy("project_code").agg(
+        F.timestamp_seconds(F.lit(last)).alias("dump_hour"), F.count(F.lit(1)).alias("n_pages"),
+        error("forecast_hits").alias("rmse"), error("last_hour_hits").alias("baseline_rmse"))

@@ -316,33 +316,49 @@ def most_active_retweeters(statuses: DataFrame, k: int = 20) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), "user_id", "n_retweets", "n_statuses", "n_originals")
 
 
+def _counter_lines(rts: DataFrame) -> DataFrame:
+    """Per original the least-squares line of its counter against time: through
+    ``(mean_t, mean_count)`` with a slope of at least 0, since the counter only
+    grows. An original seen once, or at one moment, has slope 0."""
+    t = _seconds("created_at")
+    return rts.where("retweet_count IS NOT NULL").groupBy("original_id").agg(
+        F.count(F.lit(1)).alias("n_observations"), F.max("retweet_count").alias("last_count"),
+        F.avg(t).alias("mean_t"), F.avg("retweet_count").alias("mean_count"),
+        F.greatest(F.regr_slope("retweet_count", t), F.lit(0.0)).alias("retweets_per_second"))
+
+
+def _seconds(time: str | Column) -> Column:
+    return F.unix_micros(time) / 1e6
+
+
+def _counter_at(time: Column) -> Column:
+    """The line's value at ``time``, and never less than the largest counter seen."""
+    return F.greatest(F.col("mean_count") + F.col("retweets_per_second") * (_seconds(time) - F.col("mean_t")),
+                      F.col("last_count").cast("double"))
+
+
 def retweet_count_forecast(rts: DataFrame, horizon_s: int = 3600) -> DataFrame:
-    """Forecast each original's lifetime counter ``horizon_s`` after the stream.
+    """Forecast each original's lifetime counter ``horizon_s`` after the stream,
+    by extending the line through its counters (see ``_counter_lines``)."""
+    stream_end = rts.where("retweet_count IS NOT NULL").agg(F.max("created_at")).scalar()
+    forecast_at = F.timestamp_micros(F.unix_micros(stream_end) + F.lit(horizon_s * 1_000_000))
+    return _counter_lines(rts).select(
+        "original_id", "n_observations", "last_count", forecast_at.alias("forecast_at"), "retweets_per_second",
+        F.round(_counter_at(forecast_at)).cast("long").alias("forecast_count"))
+
+
+def retweet_count_forecast_accuracy(rts: DataFrame, horizon_s: int = 1800) -> DataFrame:
+    """Compare the counter forecast with counters seen later in the stream.
 
-    Per original, a least-squares line of the counter against time over its
-    sightings in the stream (sums of t, c, t*c, t^2 in one grouped aggregate),
-    extrapolated to the stream's last event plus the horizon. The forecast
-    never falls below the largest counter seen, since the counter only grows.
-    Originals seen once keep their counter.
+    The model learns from all but the last ``horizon_s`` seconds. Each original
+    seen both before and in them is forecast for its latest retweet; of several
+    at that moment the one with the largest counter counts.
     """
-    data = rts.where(F.col("retweet_count").isNotNull())
-    stream_end = data.agg(F.max("created_at")).scalar()
-    origin = data.agg(F.min("created_at")).scalar()
-    t = (F.unix_micros("created_at") - F.unix_micros(origin)) / 1e6
-    c = F.col("retweet_count").cast("double")
-    stats = data.groupBy("original_id").agg(
-        F.count(F.lit(1)).alias("n_observations"),
-        F.sum(t).alias("st"), F.sum(c).alias("sc"), F.sum(t * c).alias("stc"),
-        F.sum(t * t).alias("stt"), F.max("retweet_count").alias("last_count"))
-    n = F.col("n_observations").cast("double")
-    denom = n * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(denom > 1e-9, (n * F.col("stc") - F.col("st") * F.col("sc")) / denom).otherwise(F.lit(0.0))
-    slope = F.greatest(slope, F.lit(0.0))
-    intercept = (F.col("sc") - slope * F.col("st")) / n
-    target_t = (F.unix_micros(stream_end) - F.unix_micros(origin)) / 1e6 + F.lit(float(horizon_s))
-    forecast = F.greatest(intercept + slope * target_t, F.col("last_count").cast("double"))
-    return stats.select(
-        "original_id", "n_observations", "last_count",
-        F.timestamp_micros(F.unix_micros(stream_end) + F.lit(horizon_s * 1_000_000)).alias("forecast_at"),
-        slope.alias("retweets_per_second"),
-        F.round(forecast).cast("long").alias("forecast_count"))
+    data = rts.where("original_id IS NOT NULL AND retweet_count IS NOT NULL")
+    cut = data.agg(F.max("created_at")).scalar() - F.make_dt_interval(secs=F.lit(horizon_s))
+    later = data.where(F.col("created_at") >= cut).groupBy("original_id").agg(
+        F.max(F.struct("created_at", "retweet_count")).alias("latest"))
+    forecast = _counter_lines(data.where(F.col("created_at") < cut)).join(later, "original_id").select(
+        "original_id", F.col("latest.created_at").alias("seen_at"), "last_count",
+        F.col("latest.retweet_count").alias("actual_count"), _counter_at(F.col("latest.created_at")).alias("forecast_count"))
+    return forecast.withColumn("error", F.abs(F.col("forecast_count") - F.col("actual_count")))

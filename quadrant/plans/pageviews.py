@@ -319,3 +319,8 @@ HAVING sum(num_hits) >= 0.001 * (SELECT sum(num_hits) FROM valid)
 def pageview_next_hour_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast each page's hits in the hour after the last dump."""
     return pv.next_hour_forecast(_records(spark, folder))
+
+
+def pageview_next_hour_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the next-hour forecast is off, per project, on the last dump hour."""
+    return pv.next_hour_forecast_accuracy(_records(spark, folder))

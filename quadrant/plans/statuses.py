@@ -264,3 +264,8 @@ FROM p ORDER BY n_retweets DESC, user_id LIMIT 20
 
 def retweet_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return st.retweet_count_forecast(_retweets(spark, folder))
+
+
+def retweet_count_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the counter forecast is off on the last half hour of the stream."""
+    return st.retweet_count_forecast_accuracy(_retweets(spark, folder))

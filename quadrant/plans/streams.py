@@ -62,10 +62,10 @@ GROUP BY project_code
 
 
 def status_text_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    """Replay the stream and return the first ``n`` texts of each micro-batch."""
+    """Replay the stream and return the first ``n`` texts of each second of arrival."""
     out = scratch_path(spark, "text-preview")
     query = sts.start_text_preview(read_table_stream(spark, folder, "statuses"), f"{out}/preview",
-                                   f"{out}/_checkpoint", n, trigger=None)
+                                   f"{out}/_checkpoint", n, trigger=None, by_second=True)
     query.awaitTermination()
     return spark.read.parquet(f"{out}/preview").select(
         "batch", F.col("position").cast("int"), "status_id", "received_at", "text")

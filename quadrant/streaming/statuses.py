@@ -154,20 +154,28 @@ def read_leaderboards(spark, out: str) -> DataFrame:
 
 
 def start_text_preview(stream: DataFrame, out: str, checkpoint: str, n: int = 10,
-                       trigger: str | None = "1 second", echo: bool = False) -> StreamingQuery:
+                       trigger: str | None = "1 second", echo: bool = False,
+                       by_second: bool = False) -> StreamingQuery:
     """Write the first ``n`` texts (by arrival) of each micro-batch to
     ``out/batch=N`` as ``(position, status_id, received_at, text)``; with
-    ``echo`` also print them on the console of the Spark driver."""
+    ``echo`` also print them on the console of the Spark driver.
+
+    A replay brings many seconds in one micro-batch. ``by_second`` then keeps
+    the first ``n`` texts of each second of arrival, as a live stream would.
+    """
 
     def preview(batch: DataFrame, batch_id: int) -> None:
-        head = batch.select("status_id", "received_at", "text").orderBy("received_at", "status_id").limit(n)
-        numbered = head.withColumn(
-            "position", F.row_number().over(Window.orderBy("received_at", "status_id")))
+        head = batch.select("status_id", "received_at", "text")
+        if by_second:
+            second = Window.partitionBy(F.date_trunc("second", "received_at")).orderBy("received_at", "status_id")
+            numbered = head.withColumn("position", F.row_number().over(second)).where(F.col("position") <= n)
+        else:
+            numbered = head.orderBy("received_at", "status_id").limit(n).withColumn(
+                "position", F.row_number().over(Window.orderBy("received_at", "status_id")))
         numbered.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
         if echo:
-            shown = numbered.orderBy("position").select("text").collect()
             print(f"-- batch {batch_id}")
-            for row in shown:
+            for row in numbered.orderBy("received_at", "status_id").select("text").toLocalIterator():
                 print(row["text"])
 
     writer = stream.writeStream.foreachBatch(preview).option("checkpointLocation", checkpoint)

@@ -5,6 +5,7 @@ respect its basic laws."""
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ CASES = [
     (statuses.retweeters_per_original_approx, ["original_id", "approx_users", "n_retweets"]),
     (statuses.retweet_count_forecast, ["original_id", "n_observations", "last_count", "forecast_at",
                                        "retweets_per_second", "forecast_count"]),
+    (pageviews.pageview_next_hour_forecast_accuracy, ["project_code", "dump_hour", "n_pages", "rmse", "baseline_rmse"]),
+    (statuses.retweet_count_forecast_accuracy, ["original_id", "seen_at", "last_count", "actual_count",
+                                                "forecast_count", "error"]),
     (streams.status_text_preview, ["batch", "position", "status_id", "received_at", "text"]),
 ]
 
@@ -48,7 +52,8 @@ def test_runs_on_odd_rows(spark, data_root, query, columns):
     if name == "pairwise_separation":
         assert len(rows) == 3
     if name == "status_text_preview":
-        assert 0 < len(rows) <= 10
+        seconds = Counter(r["received_at"].replace(microsecond=0) for r in rows)
+        assert rows and max(seconds.values()) <= 10
     if name == "hits_percentiles_approx":
         assert all(r["p50_hits"] <= r["p90_hits"] <= r["p99_hits"] for r in rows)
 

@@ -4,6 +4,7 @@ checked against exact brute-force answers."""
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 import unicodedata
 from urllib.parse import unquote_to_bytes
@@ -152,7 +153,7 @@ def test_approximate_queries_within_bounds(spark, data_root):
 
 def test_forecast_beats_last_hour_on_held_out_hour(spark, data_root):
     """Train on all but the last dump hour and compare the forecast with the
-    held-out hour: it must do no worse than assuming the mean hour repeats."""
+    held-out hour: it must do better than assuming the mean hour repeats."""
     folder = os.path.join(data_root, "sf0.1")
     records = pv.parse_pagecount_lines(plans._lines(spark, folder))
     last = records.agg(F.max("dump_hour")).first()[0]
@@ -166,7 +167,35 @@ def test_forecast_beats_last_hour_on_held_out_hour(spark, data_root):
         mean_hour, ["project_code", "page_title"]).fillna(0, ["y"])
     err = joined.agg(F.avg(F.abs(F.col("forecast_hits") - F.col("y"))).alias("model"),
                      F.avg(F.abs(F.col("m") - F.col("y"))).alias("baseline")).first()
-    assert err["model"] <= err["baseline"] * 1.05
+    assert err["model"] < err["baseline"]
+
+
+def test_forecast_accuracy_against_plain_python(spark):
+    hours = [dt.datetime(2025, 3, 1, h, tzinfo=dt.timezone.utc) for h in range(4)]
+    hits = {("en", "A"): [5, 0, 9, 4], ("en", "B"): [0, 3, 0, 0], ("en", "New"): [0, 0, 0, 8], ("fr", "C"): [1, 1, 1, 1]}
+    rows = [(f"{p} {t} {n} 10", hours[h]) for (p, t), all_hours in hits.items() for h, n in enumerate(all_hours) if n]
+    lines = spark.createDataFrame(rows, "line string, dump_hour timestamp").withColumn("line_id", F.monotonically_increasing_id())
+    got = {r.project_code: r for r in pv.next_hour_forecast_accuracy(pv.parse_pagecount_lines(lines)).collect()}
+    assert set(got) == {"en", "fr"} and (got["en"].n_pages, got["fr"].n_pages) == (2, 1)
+    weights = [0.5 ** (age / 12) for age in (2, 1, 0)]
+    errors, naive = [], []
+    for page in (("en", "A"), ("en", "B")):
+        *before, actual = map(math.log1p, hits[page])
+        errors.append(sum(w * y for w, y in zip(weights, before)) / sum(weights) - actual)
+        naive.append(before[-1] - actual)
+    rms = lambda values: math.sqrt(sum(v * v for v in values) / len(values))
+    assert got["en"].rmse == pytest.approx(rms(errors)) and got["en"].baseline_rmse == pytest.approx(rms(naive))
+    assert got["fr"].rmse == pytest.approx(0)
+    empty = pv.next_hour_forecast_accuracy(pv.parse_pagecount_lines(lines.limit(0)))
+    assert empty.count() == 0
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_forecast_error_is_below_repeating_the_last_hour(spark, data_root, size):
+    total = plans.pageview_next_hour_forecast_accuracy(spark, os.path.join(data_root, size)).agg(
+        F.sum(F.col("n_pages") * F.col("rmse") ** 2).alias("model"),
+        F.sum(F.col("n_pages") * F.col("baseline_rmse") ** 2).alias("baseline")).first()
+    assert total["model"] < total["baseline"]
 
 
 def test_stream_totals_equal_batch_across_restart(spark, data_root, scratch):

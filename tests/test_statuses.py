@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quadrant.operators import statuses as st
 from quadrant.plans import statuses as plans
+from quadrant.plans import streams
 from quadrant.sources import STATUSES_SCHEMA, read_table, read_table_stream
 from quadrant.streaming import statuses as sts
 from tests.compare import add_piece
@@ -200,6 +201,26 @@ def test_counter_forecast_beats_last_value_on_held_out_time(spark, data_root):
     assert err["model"] < err["naive"]
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_counter_forecast_accuracy(spark, data_root, size):
+    rows = plans.retweet_count_forecast_accuracy(spark, os.path.join(data_root, size)).collect()
+    assert len(rows) == len({r.original_id for r in rows}) > 100
+    assert all(r.error == abs(r.forecast_count - r.actual_count) for r in rows)
+    assert sum(r.error for r in rows) < sum(abs(r.last_count - r.actual_count) for r in rows)
+
+
+def test_text_preview_of_each_second(spark, sf_medium):
+    """Compare every second of arrival with the table."""
+    expected: dict = {}
+    for r in sorted(read_table(spark, sf_medium, "statuses").select("received_at", "status_id").collect()):
+        expected.setdefault(r.received_at.replace(microsecond=0), []).append(r.status_id)
+    got: dict = {}
+    for r in streams.status_text_preview(spark, sf_medium, 2).orderBy("received_at", "status_id").collect():
+        got.setdefault(r.received_at.replace(microsecond=0), []).append(r.status_id)
+        assert r.position == len(got[r.received_at.replace(microsecond=0)])
+    assert got == {second: ids[:2] for second, ids in expected.items()}
+
+
 def test_leaderboard_chained_after_ingest(spark, data_root, scratch):
     """Raw statuses (with conflicting redeliveries) are ingested, and the
     ingested table feeds the leaderboard stream; it equals the batch answer
