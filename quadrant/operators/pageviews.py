@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quadrant.functions import approx_distinct, digits_to_long, field, percent_decode_nfc
+from quadrant.operators.heavy_hitters import heavy_hitters
 from quadrant.operators.ordering import global_top_k, top_k
 
 RECORD_COLUMNS = ["line_id", "dump_hour", "project_code", "page_title", "num_hits",
@@ -241,16 +242,8 @@ def hits_percentiles_approx(records: DataFrame, accuracy: int = 10000) -> DataFr
 
 
 def heavy_hitter_pages(records: DataFrame, share: float = 0.001) -> DataFrame:
-    """Pages (project, title) with at least ``share`` of all hits.
-
-    Page totals are combined per task before the shuffle; the grand total is a
-    scalar subquery, so there is no join against a one-row table. The reported
-    totals are exact, which satisfies any heavy-hitter error bound.
-    """
-    valid = valid_records(records)
-    grand_total = valid.agg(F.sum("num_hits")).scalar()
-    totals = valid.groupBy("project_code", "page_title").agg(F.sum("num_hits").alias("est_hits"))
-    return totals.where(F.col("est_hits") >= F.lit(share) * grand_total)
+    """Pages (project, title) with at least ``share`` of all hits; see ``heavy_hitters``."""
+    return heavy_hitters(valid_records(records), ["project_code", "page_title"], "num_hits", share, "est_hits")
 
 
 def _hourly_levels(valid: DataFrame, first: int, hour: int, half_life_hours: float) -> DataFrame:

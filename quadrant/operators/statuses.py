@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrant.functions import approx_distinct, floor_to_seconds, minute_start
+from quadrant.operators.heavy_hitters import heavy_hitters
 from quadrant.operators.ordering import first_by, global_top_k, top_k
 
 FLAT_COLUMNS = ["status_id", "created_at", "received_at", "user_id", "lang", "text",
@@ -282,10 +283,8 @@ def retweeters_per_original_approx(rts: DataFrame) -> DataFrame:
 
 
 def heavy_hitter_originals(rts: DataFrame, share: float = 0.01) -> DataFrame:
-    """Originals with at least ``share`` of all retweets (exact counts)."""
-    total = rts.agg(F.count(F.lit(1))).scalar()
-    counts = rts.groupBy("original_id").agg(F.count(F.lit(1)).alias("est_retweets"))
-    return counts.where(F.col("est_retweets") >= F.lit(share) * total)
+    """Originals with at least ``share`` of all retweets; see ``heavy_hitters``."""
+    return heavy_hitters(rts.withColumn("one", F.lit(1)), ["original_id"], "one", share, "est_retweets")
 
 
 def top_original_authors(rts: DataFrame, k: int = 20) -> DataFrame:
