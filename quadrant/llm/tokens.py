@@ -35,7 +35,7 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, array] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows, joined, and the position where each row starts
@@ -50,21 +50,23 @@ class Encoder:
             len(cuts), pa.py_buffer(np.append(cuts, len(data)).astype(np.int64)), pa.py_buffer(data))
         coded = pieces.dictionary_encode()
         ids = self._encode_pieces(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         joined, first = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(sizes) - sizes
         which = coded.indices.to_numpy()
         ends = np.append(0, np.cumsum(sizes[which]))
         rows = ends[np.searchsorted(cuts, np.append(starts, len(data)))]
         return joined[ranges(first[which], sizes[which])], rows
 
-    def _encode_pieces(self, pieces: list[str]) -> list[array]:
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Each piece's ids as 32-bit integers. Bytes cost the garbage collector
+        nothing, unlike arrays."""
         ids = [self.known.get(piece) for piece in pieces]
         new = [k for k, known in enumerate(ids) if known is None]
         for at in range(0, len(new), 10_000):
             some = new[at:at + 10_000]
             done = self.tokenizer.encode_batch_fast([pieces[k] for k in some], add_special_tokens=False)
             for k, encoding in zip(some, done):
-                ids[k] = array("I", encoding.ids)
+                ids[k] = array("I", encoding.ids).tobytes()
                 if len(self.known) < REMEMBERED_PIECES and len(pieces[k]) < 64:
                     self.known[pieces[k]] = ids[k]
         return ids
