@@ -315,6 +315,30 @@ def most_active_retweeters(statuses: DataFrame, k: int = 20) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), "user_id", "n_retweets", "n_statuses", "n_originals")
 
 
+def coordinated_retweeters(rts: DataFrame, window_s: int = 10, min_originals: int = 2) -> DataFrame:
+    """Pairs of users who retweeted at least ``min_originals`` same posts within
+    ``window_s`` seconds of each other.
+
+    Only users who retweeted that many posts can be in a pair. Retweets meet by
+    post and time slot, so a popular post is spread over many tasks.
+    """
+    size = window_s * 1_000_000
+    retweets = rts.where("original_id IS NOT NULL AND user_id IS NOT NULL").select(
+        "original_id", "user_id", F.unix_micros("created_at").alias("t")).distinct()
+    active = (retweets.groupBy("user_id").agg(F.count_distinct("original_id").alias("n"))
+              .where(F.col("n") >= min_originals).select("user_id"))
+    slot = F.floor(F.col("t") / size)
+    later = retweets.join(active, "user_id", "left_semi").withColumn("slot", slot)
+    earlier = later.select("original_id", F.explode(F.array(F.col("slot"), F.col("slot") + 1)).alias("slot"),
+                           F.col("user_id").alias("other"), F.col("t").alias("since"))
+    together = (later.join(earlier, ["original_id", "slot"])
+                .where((F.col("user_id") != F.col("other")) & F.col("t").between(F.col("since"), F.col("since") + size))
+                .select(F.least("user_id", "other").alias("user_a"), F.greatest("user_id", "other").alias("user_b"),
+                        "original_id").distinct())
+    return (together.groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("n_originals"))
+            .where(F.col("n_originals") >= min_originals))
+
+
 def _counter_lines(rts: DataFrame) -> DataFrame:
     """Per original the least-squares line of its counter against time: through
     ``(mean_t, mean_count)`` with a slope of at least 0, since the counter only

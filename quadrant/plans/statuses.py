@@ -269,3 +269,17 @@ def retweet_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def retweet_count_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """How far the counter forecast is off on the last half hour of the stream."""
     return st.retweet_count_forecast_accuracy(_retweets(spark, folder))
+
+
+def coordinated_retweeters(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who repeatedly retweet the same posts within ten seconds of each
+    other, a sign that a leaderboard is being pushed."""
+    return st.coordinated_retweeters(_retweets(spark, folder))
+
+
+COORDINATED_RETWEETERS_SQL = STATUSES_BASE_SQL + """
+SELECT a.user_id AS user_a, b.user_id AS user_b, CAST(count(DISTINCT a.original_id) AS BIGINT) AS n_originals
+FROM rt a JOIN rt b ON a.original_id = b.original_id AND a.user_id < b.user_id
+  AND abs(epoch_us(a.created_at) - epoch_us(b.created_at)) <= 10000000
+GROUP BY ALL HAVING count(DISTINCT a.original_id) >= 2
+"""
