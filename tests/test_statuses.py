@@ -245,3 +245,13 @@ def test_leaderboard_chained_after_ingest(spark, data_root, scratch):
     want = st.leaderboard(st.window_scores(st.retweets(st.first_deliveries(statuses)), "retweet_counts"),
                           "retweet_counts")
     assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_coordinated_retweeters_on_made_up_rows(spark):
+    """Exactly ten seconds count, across time slots too; repeats count once."""
+    rows = [(1, 7, 9.0), (1, 8, 19.0), (1, 8, 12.0), (2, 8, 100.0), (2, 7, 110.0), (3, 7, 200.0), (3, 8, 210.000001),
+            (1, 9, 9.0), (2, 9, 300.0), (None, 7, 1.0), (None, 9, 1.0), (3, None, 200.0), (3, 9, 199.5), (1, 7, 9.0)]
+    rts = spark.createDataFrame(rows, "original_id long, user_id long, s double").selectExpr(
+        "original_id", "user_id", "timestamp_micros(bigint(round(s * 1000000))) AS created_at")
+    assert sorted(map(tuple, st.coordinated_retweeters(rts).collect())) == [(7, 8, 2), (7, 9, 2)]
+    assert st.coordinated_retweeters(rts.limit(0)).count() == 0
