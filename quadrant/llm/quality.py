@@ -22,6 +22,8 @@ DOCUMENT_BANDS = ((256, 0.25, 1.8), (1024, 0.25, 0.9), (4096, 0.22, 0.8), (1 <<
 #: The same for each whole chunk of a longer text.
 CHUNK_BYTES = 4096
 CHUNK_BAND = (0.15, 0.75)
+#: So large a share of a text's bytes may lie in chunks outside their band.
+ODD_SHARE = 0.25
 
 LINE_END = np.zeros(256, bool)
 LINE_END[0x0A] = True
@@ -37,8 +39,10 @@ def measure_quality(docs: DataFrame) -> DataFrame:
     compression is that of prose.
 
     ``in_band`` holds if the whole text's compressed share lies within the band
-    for its length, and that of most of its whole 4 KB chunks within theirs.
-    The chunks catch a long text whose repeated and random parts average out.
+    for its length, and the 4 KB chunks outside theirs have at most a quarter
+    of its bytes. The chunks catch a long text whose repeated and random parts
+    average out. What is left after the last whole chunk is a chunk as well; a
+    text shorter than one chunk has none.
     ``n_dup_lines`` counts lines that repeat an earlier one, ``n_repeat_words``
     the words in runs of three that the text has twice or more.
 
@@ -95,9 +99,21 @@ def _repeats(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _ratios(compressor: zstandard.ZstdCompressor, text: bytes) -> tuple[float | None, int, int, bool]:
     if not text:
         return None, 0, 0, False
-    ratio = len(compressor.compress(text)) / len(text)
-    low, high = next((low, high) for most, low, high in DOCUMENT_BANDS if len(text) <= most)
-    chunks = [len(compressor.compress(text[at:at + CHUNK_BYTES])) / CHUNK_BYTES
-              for at in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    odd = sum(not CHUNK_BAND[0] <= share <= CHUNK_BAND[1] for share in chunks)
-    return ratio, len(chunks), odd, low <= ratio <= high and 2 * odd <= len(chunks)
+    share = lambda part: len(compressor.compress(part)) / len(part)
+    within = lambda part, band: band[0] <= share(part) <= band[1]
+    ratio, (low, high) = share(text), _band(len(text))
+    whole = len(text) // CHUNK_BYTES
+    odd = [CHUNK_BYTES for at in range(0, whole * CHUNK_BYTES, CHUNK_BYTES)
+           if not within(text[at:at + CHUNK_BYTES], CHUNK_BAND)]
+    rest = len(text) % CHUNK_BYTES if whole else 0
+    if rest:
+        # A long rest shows in the last 4 KB, a shorter one only by itself. A
+        # few bytes alone tell nothing, so some before them are judged too.
+        end = text[-max(rest, DOCUMENT_BANDS[0][0]):]
+        if not (within(text[-CHUNK_BYTES:], CHUNK_BAND) and within(end, _band(len(end)))):
+            odd.append(rest)
+    return ratio, whole + (rest > 0), len(odd), low <= ratio <= high and sum(odd) <= ODD_SHARE * len(text)
+
+
+def _band(size: int) -> tuple[float, float]:
+    return next((low, high) for most, low, high in DOCUMENT_BANDS if size <= most)

@@ -74,6 +74,22 @@ def test_quality_measures(spark):
     assert measure_quality(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_junk_after_prose(spark):
+    # Made-up prose with made-up junk behind it.
+    random.seed(9)
+    prose = " ".join("".join(random.choices("etaoinshrdlu", k=random.randrange(2, 9))) if random.random() < 0.3
+                     else random.choice("the of and cat dog sat on mat by sea hill road".split()) for _ in range(9000))
+    encoded = base64.b64encode(random.randbytes(9000)).decode()
+    printable = "".join(chr(random.randrange(33, 127)) for _ in range(9000))
+    texts = {1: prose[:4096] + encoded[:8191], 2: prose[:4096] + printable[:8191], 3: prose[:4096] + encoded[:4095],
+             4: prose[:4096] + printable[:2500], 5: prose[:4096] + "again " * 600,
+             10: prose[:12287], 11: prose[:4097], 12: prose[:20000] + encoded[:1000], 13: prose[:4095]}
+    rows = {r.doc_id: r for r in measure_quality(documents(spark, texts)).collect()}
+    assert {k for k, r in rows.items() if r.in_band} == {10, 11, 12, 13}
+    assert [rows[k].n_chunks for k in (10, 11, 13)] == [3, 2, 0]
+    assert rows[10].n_odd_chunks == rows[11].n_odd_chunks == 0
+
+
 def plain_line_dedup(texts, min_docs):
     def form(line):
         return "".join(c.lower() if c.isascii() else c for c in line.strip(" \t\n\x0b\f\r"))
