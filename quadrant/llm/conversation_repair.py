@@ -14,12 +14,14 @@ neither can be the start of the other, since the rest would cost something.)
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
-from hashlib import blake2b
+from hashlib import sha256
+from io import StringIO
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RELABEL, DELETE, INSERT, TRUNCATED = 2, 3, 2, 1
@@ -39,6 +41,8 @@ BLANKS = " \t\n\v\f\r"
 
 STEPS = ("conv_id {}, step long, edit string, role string, text string, turn long, new_turn boolean, "
          "fault string, illegal boolean, cost long")
+REPORT = ("conv_id {}, gaps long, blank long, duplicate long, truncated long, illegal long, cost long, "
+          "audit string, repaired_sha256 string")
 
 
 class Message(NamedTuple):
@@ -67,31 +71,70 @@ def repair_conversations(messages: DataFrame) -> DataFrame:
 
     Messages are taken by turn, nulls first, then role and text. Null roles and
     texts count as empty. Rows without ``conv_id`` are one conversation. Other
-    columns are ignored. Conversations are sorted, not collected: a task holds
-    the messages whose edits aren't settled yet and 16 bytes for each one seen.
+    columns are ignored. An empty table gives no rows. Conversations are sorted,
+    not collected: a task holds only the messages whose edits aren't settled yet.
     """
     key = messages.schema["conv_id"].dataType.simpleString()
-    rows = messages.select("conv_id", F.col("turn").cast("long"), F.coalesce("role", F.lit("")).alias("role"),
-                           F.coalesce("text", F.lit("")).alias("text"))
-    by_order = rows.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_first("turn"), "role", "text")
+    turn = F.asc_nulls_first("turn")
+    rows = (messages.select("conv_id", F.col("turn").cast("long"), F.coalesce("role", F.lit("")).alias("role"),
+                            F.coalesce("text", F.lit("")).alias("text"))
+            .repartition("conv_id")
+            .withColumn("copy", F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy(turn))))
+    by_order = rows.sortWithinPartitions("conv_id", turn, "role", "text", "copy")
     return by_order.mapInArrow(_repair, STEPS.format(key))
 
 
-def repair_report(steps: DataFrame) -> DataFrame:
-    """One row per conversation from its edits: faults, missing turn numbers
-    (``gaps``), cost, the edits' letters (``audit``), and the repaired messages
-    with a checksum of their ``role:text`` lines. A conversation becomes one row
-    here, as a training sample."""
-    messages = F.array_sort(F.collect_list(F.struct("step", "edit", "role", "text")))
-    return steps.groupBy("conv_id").agg(
-        F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_if("new_turn"), F.lit(0)).alias("gaps"),
-        *[F.count_if(F.col("fault") == fault).alias(fault) for fault in ("blank", "duplicate", "truncated")],
-        F.count_if("illegal").alias("illegal"), F.sum("cost").alias("cost"), messages.alias("steps"),
-    ).select("conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost",
-             F.concat_ws("", "steps.edit").alias("audit"),
-             F.filter("steps", lambda s: s.edit != "D").alias("messages")).withColumn(
-        "repaired_sha256",
-        F.sha2(F.concat_ws("\n", F.transform("messages", lambda m: F.concat(m.role, F.lit(":"), m.text))), 256))
+def repair_report(messages: DataFrame) -> DataFrame:
+    """One row per conversation of ``messages``: how many turn numbers are
+    missing (``gaps``), how many messages have each fault, and of its repair the
+    cost, the edits' letters (``audit``) and a checksum of the repaired
+    ``role:text`` lines."""
+    steps = repair_conversations(messages)
+    # Each partition has whole conversations, in order, so none is moved again.
+    return steps.mapInArrow(_report, REPORT.format(steps.schema["conv_id"].dataType.simpleString()))
+
+
+def _report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    summary, schema = None, None
+    for batch in batches:
+        schema = schema or pa.schema([batch.schema.field("conv_id"), *_SUMMARY])
+        done = []
+        for conv_id, *step in zip(*[column.to_pylist() for column in batch.columns]):
+            if summary is None or conv_id != summary.key:
+                if summary:
+                    done.append(summary.row())
+                summary = Summary(conv_id)
+            summary.add(*step)
+        if done:
+            yield _table(done, schema)
+    if summary:
+        yield _table([summary.row()], schema)
+
+
+class Summary:
+    """Adds up the steps of one conversation."""
+
+    def __init__(self, key):
+        self.key, self.turns, self.n_turns, self.cost, self.illegal = key, (None, None), 0, 0, 0
+        self.faults, self.audit, self.digest, self.between = Counter(), StringIO(), sha256(), b""
+
+    def add(self, step, edit, role, text, turn, new_turn, fault, illegal, cost) -> None:
+        if turn is not None:
+            self.turns = turn if self.turns[0] is None else self.turns[0], turn
+        self.n_turns += new_turn
+        self.faults[fault] += 1
+        self.illegal += illegal
+        self.cost += cost
+        self.audit.write(edit)
+        if edit != "D":
+            self.digest.update(self.between + f"{role}:{text}".encode())
+            self.between = b"\n"
+
+    def row(self) -> tuple:
+        first, last = self.turns
+        gaps = 0 if first is None else last - first + 1 - self.n_turns
+        return (self.key, gaps, *(self.faults[fault] for fault in ("blank", "duplicate", "truncated")),
+                self.illegal, self.cost, self.audit.getvalue(), self.digest.hexdigest())
 
 
 def _repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,12 +142,12 @@ def _repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = None
     for batch in batches:
         schema = schema or pa.schema([("conv_id", batch.schema.field("conv_id").type), *_TYPES])
-        for conv_id, turn, role, text in zip(*[column.to_pylist() for column in batch.columns]):
+        for conv_id, turn, role, text, copy in zip(*[column.to_pylist() for column in batch.columns]):
             if conversation is None or conv_id != key:
                 if conversation:
                     done += conversation.settle(last=True)
                 conversation, key = Conversation(conv_id), conv_id
-            conversation.add(turn, role, text)
+            conversation.add(turn, role, text, copy > 1)
             if len(conversation.open) >= conversation.room:
                 done += conversation.settle()
         if done:
@@ -117,6 +160,8 @@ def _repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _TYPES = [("step", pa.int64()), ("edit", pa.string()), ("role", pa.string()), ("text", pa.string()),
           ("turn", pa.int64()), ("new_turn", pa.bool_()), ("fault", pa.string()), ("illegal", pa.bool_()),
           ("cost", pa.int64())]
+_SUMMARY = [*((name, pa.int64()) for name in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")),
+            ("audit", pa.string()), ("repaired_sha256", pa.string())]
 
 
 def _table(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -128,17 +173,14 @@ class Conversation:
     """Reads a conversation's messages in order and gives out their edits."""
 
     def __init__(self, key):
-        self.key, self.seen, self.before, self.turn, self.steps = key, set(), None, None, 0
+        self.key, self.before, self.turn, self.steps = key, None, None, 0
         self.ending, self.open, self.room = START, [], BLOCK
 
-    def add(self, turn: int | None, role: str, text: str) -> None:
-        mark = blake2b(f"{len(role)}:{role}{text}".encode(), digest_size=16).digest()
+    def add(self, turn: int | None, role: str, text: str, repeated: bool) -> None:
         end = text.rstrip(BLANKS)[-1:]
-        fault = ("blank" if not end else "duplicate" if mark in self.seen
-                 else None if end in ".!?" else "truncated")
+        fault = "blank" if not end else "duplicate" if repeated else None if end in ".!?" else "truncated"
         illegal = self.before is not None and self.before + role[:1] not in ("su", "ua", "au")
         self.open.append(Message(turn, role, text, fault, turn is not None and turn != self.turn, illegal))
-        self.seen.add(mark)
         self.before, self.turn = role[:1], turn
 
     def settle(self, last: bool = False) -> list[tuple]:
@@ -157,7 +199,7 @@ class Conversation:
             used += message is not None
             rows.append(self._apply(digit, message))
         del self.open[:used]
-        self.room = len(self.open) + BLOCK
+        self.room = 2 * len(self.open) + BLOCK
         return rows
 
     def _apply(self, digit: int, message: Message | None) -> tuple:

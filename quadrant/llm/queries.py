@@ -16,6 +16,7 @@ from quadrant.llm.attribution import section_token_counts
 from quadrant.llm.decontamination import find_benchmark_passages
 from quadrant.llm.languages import fit_languages, label_languages
 from quadrant.llm.line_dedup import drop_shared_lines
+from quadrant.llm.main_text import extract_main_text
 from quadrant.llm.near_duplicates import group_near_duplicates
 from quadrant.llm.packing import pack_documents
 from quadrant.llm.passages import shared_passages
@@ -112,3 +113,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def section_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The tokens of every line of every document, as training will see them."""
     return section_token_counts(read(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    texts = extract_main_text(read(spark, folder, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
