@@ -6,10 +6,10 @@ Structured Streaming allows (projections, filters, time-window aggregates);
 batch-only steps are marked.
 
 Sliding windows: a 60 s window sliding by 1 s puts every retweet in 60
-windows. The batch leaderboards first combine retweets per (second, key) —
-count, min and max all merge — and only then expand to the 60 windows, so a
-viral post retweeted many times a second is expanded once per second, not once
-per retweet. All aggregates combine per task before the shuffle, so the viral
+windows. The leaderboards first combine retweets per (second, key) — count, min
+and max all merge — and only then expand to the 60 windows, so a viral post
+retweeted many times a second is expanded once per second, not once per
+retweet. All aggregates combine per task before the shuffle, so the viral
 original (a tenth of all rows) costs one partial row per task and key.
 """
 
@@ -96,22 +96,43 @@ def assign_sliding_windows(rts: DataFrame, length_s: int = 60, slide_s: int = 1)
         "status_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
 
 
-def _expand(per_bucket: DataFrame, length_s: int, slide_s: int) -> DataFrame:
-    """Each slide-aligned bucket belongs to the windows starting at
-    bucket - i * slide for i in 0 .. length/slide - 1."""
-    n = length_s // slide_s
-    offsets = F.sequence(F.lit(0), F.lit(n - 1))
-    start = F.timestamp_micros(F.unix_micros("bucket") - F.col("_i").cast("long") * (slide_s * 1_000_000))
+def slide_scores(rts: DataFrame, score: str, bucket: Column) -> DataFrame:
+    """What each key adds to the windows that hold ``bucket``, one slide of time.
+    ``rts`` holds what ``scoring_input`` left. Streaming-safe."""
+    if score == "counter_spread":
+        parts = [F.max("retweet_count").alias("_hi"), F.min("retweet_count").alias("_lo")]
+    else:
+        parts = [F.count(F.lit(1)).alias("_n")]
+    return rts.groupBy(bucket.alias("bucket"), *score_keys(score)).agg(*parts)
+
+
+def combine_slides(slides: DataFrame, score: str, length_s: int = 60, slide_s: int = 1) -> DataFrame:
+    """``(window_block, window_start, window_end, *keys, score)`` of every window
+    from its slides.
+
+    As many windows as hold a slide make a block. A slide is sent to the one or
+    two blocks whose windows hold it and repeated for each window only there, so
+    the shuffle moves two rows per slide and key, and ranking needs no other.
+    """
+    n, slide = length_s // slide_s, slide_s * 1_000_000
+    total = F.max("_hi") - F.min("_lo") if score == "counter_spread" else F.sum("_n")
+    blocks = F.sequence(F.expr(f"floor((_last - {n - 1}) / {n})"), F.expr(f"floor(_last / {n})"))
+    starts = F.sequence(F.greatest(F.expr(f"_last - {n - 1}"), F.expr(f"window_block * {n}")),
+                        F.least("_last", F.expr(f"window_block * {n} + {n - 1}")))
     return (
-        per_bucket.select("*", F.explode(offsets).alias("_i"))
-        .withColumn("window_start", start)
-        .withColumn("window_end", F.timestamp_micros(F.unix_micros("window_start") + length_s * 1_000_000))
-        .drop("_i", "bucket")
+        slides.withColumn("_last", F.expr(f"unix_micros(bucket) div {slide}"))
+        .withColumn("window_block", F.explode(blocks)).repartition("window_block")
+        .withColumn("_start", F.explode(starts))
+        .groupBy("window_block", "_start", *score_keys(score)).agg(total.alias("score"))
+        .select("window_block", F.timestamp_micros(F.col("_start") * slide).alias("window_start"),
+                F.timestamp_micros(F.col("_start") * slide + length_s * 1_000_000).alias("window_end"),
+                *score_keys(score), "score")
     )
 
 
 def window_scores(rts: DataFrame, score: str, length_s: int = 60, slide_s: int = 1) -> DataFrame:
-    """Batch: ``(window_start, window_end, *keys, score)`` for every window and key.
+    """Batch: ``(window_block, window_start, window_end, *keys, score)`` for every
+    window and key (see ``combine_slides``).
 
     ``value_counts`` counts equal (text, counter) pairs; ``counter_spread`` is
     the largest minus the smallest counter per text; ``retweet_counts`` counts
@@ -119,42 +140,17 @@ def window_scores(rts: DataFrame, score: str, length_s: int = 60, slide_s: int =
     """
     if length_s % slide_s:
         raise ValueError("window length must be a multiple of the slide")
-    data = scoring_input(rts, score).withColumn("bucket", floor_to_seconds(F.col("created_at"), slide_s))
-    keys = score_keys(score)
-    if score == "counter_spread":
-        per_bucket = data.groupBy("bucket", *keys).agg(
-            F.max("retweet_count").alias("_hi"), F.min("retweet_count").alias("_lo"))
-        expanded = _expand(per_bucket, length_s, slide_s)
-        return expanded.groupBy("window_start", "window_end", *keys).agg(
-            (F.max("_hi") - F.min("_lo")).alias("score"))
-    per_bucket = data.groupBy("bucket", *keys).agg(F.count(F.lit(1)).alias("_n"))
-    expanded = _expand(per_bucket, length_s, slide_s)
-    return expanded.groupBy("window_start", "window_end", *keys).agg(F.sum("_n").alias("score"))
+    slides = slide_scores(scoring_input(rts, score), score, floor_to_seconds(F.col("created_at"), slide_s))
+    return combine_slides(slides, score, length_s, slide_s)
 
 
 def leaderboard(scores: DataFrame, score: str, k: int = 5) -> DataFrame:
     """Top ``k`` per window: ``(window_start, window_end, rank, *keys, score)``."""
-    ranked = top_k(scores, ["window_start"], score_order(score), k)
+    ranked = top_k(scores, ["window_block", "window_start"], score_order(score), k)
     return ranked.select("window_start", "window_end", F.col("rank").cast("int"),
                          *score_keys(score), F.col("score").cast("long"))
 
 
-def streaming_window_scores(rts: DataFrame, score: str, length_s: int = 60,
-                            slide_s: int = 1) -> DataFrame:
-    """Streaming form of ``window_scores``: Spark's own sliding windows, whose
-    state is kept per (window, key) and evicted once the watermark passes."""
-    data = scoring_input(rts, score)
-    win = F.window("created_at", f"{length_s} seconds", f"{slide_s} seconds").alias("w")
-    keys = score_keys(score)
-    if score == "counter_spread":
-        agg = data.groupBy(win, *keys).agg(
-            (F.max("retweet_count") - F.min("retweet_count")).alias("score"))
-    else:
-        agg = data.groupBy(win, *keys).agg(F.count(F.lit(1)).alias("score"))
-    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      *keys, "score")
-
-
 # ------------------------------------------------------------ summaries
 
 def status_texts(statuses: DataFrame) -> DataFrame:

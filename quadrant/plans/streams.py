@@ -15,13 +15,25 @@ INGEST_COLUMNS = ["status_id", "created_at", "received_at", "user_id", "lang", "
                   "original_id", "original_text", "retweet_count", "is_broken_retweet"]
 
 
-def status_ingest_stream(spark: SparkSession, folder: str, lateness: str = "20 minutes") -> DataFrame:
-    """Ingest the status stream into a fresh table and return that table."""
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """A session for replays. A stream's state is cut into as many parts as its
+    session has shuffle partitions, for good, and each costs time in every batch."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    return session
+
+
+def _ingested(spark: SparkSession, folder: str) -> str:
+    """Ingest the status stream into a fresh folder."""
     out = scratch_path(spark, "status-ingest")
-    query = sts.start_status_ingest(read_table_stream(spark, folder, "statuses"), out,
-                                    f"{out}/_checkpoint", lateness)
-    query.awaitTermination()
-    return sts.read_ingested(spark, out).select(*INGEST_COLUMNS)
+    statuses = read_table_stream(_stream_session(spark), folder, "statuses")
+    sts.start_status_ingest(statuses, out, f"{out}/_checkpoint").awaitTermination()
+    return out
+
+
+def status_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the status stream into a fresh table and return that table."""
+    return sts.read_ingested(spark, _ingested(spark, folder)).select(*INGEST_COLUMNS)
 
 
 STATUS_INGEST_STREAM_SQL = """
@@ -69,3 +81,29 @@ def status_text_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFr
     query.awaitTermination()
     return spark.read.parquet(f"{out}/preview").select(
         "batch", F.col("position").cast("int"), "status_id", "received_at", "text")
+
+
+def _trending(spark: SparkSession, folder: str, score: str) -> DataFrame:
+    """Replay the status stream through the ingest job and the leaderboard job,
+    tell the latter that the stream has ended, and return all it published."""
+    ingested, out, session = _ingested(spark, folder), scratch_path(spark, "trending"), _stream_session(spark)
+    # All of a replay is read in one batch, so the end can be marked from the start.
+    sts.end_stream(session, f"{out}/marks")
+    sts.start_trending(sts.read_ingested_stream(session, ingested), score, f"{out}/boards", f"{out}/_checkpoint",
+                       deduplicate=False, marks=sts.read_marks(session, f"{out}/marks")).awaitTermination()
+    return sts.read_leaderboards(spark, f"{out}/boards")
+
+
+def trending_value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per 60 s window sliding by 1 s: the five most frequent (text, counter) pairs."""
+    return _trending(spark, folder, "value_counts")
+
+
+def trending_counter_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Per window: the five originals whose counter rose most within it."""
+    return _trending(spark, folder, "counter_spread")
+
+
+def trending_retweet_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per window: the five originals retweeted most often within it."""
+    return _trending(spark, folder, "retweet_counts")

@@ -126,7 +126,11 @@ class IntermediateTables:
         return cut_lineage(df)
 
     def __exit__(self, *exc) -> None:
+        self.drop_oldest(0)
+
+    def drop_oldest(self, keep: int) -> None:
+        """Delete the passing tables made so far but the last ``keep``."""
         conf = self.spark._jsc.hadoopConfiguration()
-        for path in self.created:
-            jpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        while len(self.created) > keep:
+            jpath = self.spark._jvm.org.apache.hadoop.fs.Path(self.created.pop(0))
             jpath.getFileSystem(conf).delete(jpath, True)

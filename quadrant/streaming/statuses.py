@@ -1,28 +1,31 @@
 """Streaming jobs over a status stream.
 
-* ``start_status_ingest``: fixed schema, redeliveries dropped (the earliest
-  delivery wins, looked up within the lateness bound), retweet fields
-  flattened, appended to a table partitioned by minute of created_at; broken
-  retweets also go to a quarantine.
-* ``start_trending``: the 60 s / 1 s sliding-window leaderboard; each window
-  is ranked and published once, in the micro-batch where the watermark closes
-  it. Ranking happens inside ``foreachBatch`` because all keys of a window
-  arrive in that one batch in append mode, and Spark cannot rank a stream.
+* ``start_status_ingest``: fixed schema, each status once (its earliest
+  delivery), retweet fields flattened, appended to a table partitioned by minute
+  of created_at; broken retweets also go to a quarantine.
+* ``start_trending``: the 60 s / 1 s sliding-window leaderboard. The stream's
+  state adds up each key once per second, however many windows a second is part
+  of. As the watermark closes seconds, their sums are put together to windows and
+  ranked; each window is published once.
 * ``start_text_preview``: the first texts of every micro-batch.
 
-A window stays open until an event newer than its end plus the lateness
-arrives, so a finite replay leaves its last windows in state; the batch
-functions in ``quadrant.plans.statuses`` give the complete final answer.
+The watermark follows the newest retweet, so a quiet stream would keep its last
+windows open. Time marks close them: rows that carry nothing but a time. They come
+from a clock (``clock_marks``) while a stream is live, or from a folder
+(``read_marks``), where ``end_stream`` puts them when a replay has ended.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quadrant.functions import minute_start
 from quadrant.operators import statuses as st
+from quadrant.session import IntermediateTables
 
 
 def _trigger(writer, trigger: str | None):
@@ -36,59 +39,70 @@ def deduplicated(stream: DataFrame, lateness: str = "20 minutes") -> DataFrame:
     return stream.withWatermark("created_at", lateness).dropDuplicatesWithinWatermark(["status_id"])
 
 
-def _interval_seconds(text: str) -> float:
-    """Seconds in an interval such as ``"20 minutes"`` or ``"1 hour"``."""
-    amount, unit = text.split()
-    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-    return float(amount) * scale
+def _path(spark: SparkSession, path: str):
+    """A Hadoop path and its file system."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def _exists(spark, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
-
-
-def start_status_ingest(stream: DataFrame, out: str, checkpoint: str,
-                        lateness: str = "20 minutes", trigger: str | None = None) -> StreamingQuery:
-    """Append deduplicated, flattened statuses to ``out/table`` and broken
-    retweets to ``out/quarantine``.
-
-    Per micro-batch: keep each status_id's delivery with the smallest
-    received_at, drop ids already written by earlier batches, and write
-    partitions ``created_minute=M/batch=N`` with dynamic partition overwrite,
-    so a replayed batch replaces exactly its own files. Earlier deliveries
-    are looked up only in the minute partitions from ``lateness`` before the
-    batch's oldest event onwards, so each batch reads a bounded slice of the
-    table; a redelivery older than that may appear twice. ``trigger`` is a
-    processing-time interval such as ``"1 second"``; None processes what is
-    available and stops.
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath, files = _path(spark, path)
+    return files.exists(jpath)
+
+
+#: Ids start with the millisecond of their status, so 2**40 of them span some four minutes.
+ID_BLOCK_BITS = 40
+#: A batch whose ids lie in more blocks than this looks through all of them.
+MAX_BLOCKS = 1_000
+
+
+def _seen_before(batch: DataFrame, folder: str, batch_id: int) -> DataFrame | None:
+    """Ids that earlier batches wrote to ``folder``, from the blocks of ids that
+    ``batch`` touches; None if there are none."""
+    spark = batch.sparkSession
+    if not _exists(spark, folder):
+        return None
+    blocks = batch.select(F.shiftright("status_id", ID_BLOCK_BITS)).distinct().limit(MAX_BLOCKS + 1).collect()
+    paths = [folder]
+    if len(blocks) <= MAX_BLOCKS:
+        paths = [path for (block,) in blocks if _exists(spark, path := f"{folder}/id_block={block}")]
+    if not paths:
+        return None
+    seen = spark.read.schema("status_id long, id_block long, batch long").option("basePath", folder).parquet(*paths)
+    return seen.where(F.col("batch") < batch_id).select("status_id")
+
+
+def start_status_ingest(stream: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Append each status once, flattened, to ``out/table`` and broken retweets
+    to ``out/quarantine``.
+
+    Of the deliveries in a micro-batch the one with the smallest received_at is
+    kept, unless an earlier batch had the id already. Ids that were written lie
+    in ``out/seen``, in blocks by value. A redelivery is found in its id's block
+    however late it is and whatever else it says, and a batch reads only the
+    blocks of its own ids. Each batch overwrites nothing but its own files, so
+    one that is run again after a stop leaves no duplicates.
+
+    ``trigger`` is a processing-time interval such as ``"1 second"``; None
+    processes what is available and stops.
     """
-    window_s = _interval_seconds(lateness)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        firsts = (st.flatten(st.first_deliveries(batch))
-                  .withColumn("created_minute", minute_start(F.col("created_at")))
-                  .withColumn("batch", F.lit(batch_id).cast("long"))
-                  .persist())
+        rows = (st.flatten(st.first_deliveries(batch))
+                .withColumn("created_minute", minute_start(F.col("created_at")))
+                .withColumn("batch", F.lit(batch_id).cast("long")))
+        seen = _seen_before(batch, f"{out}/seen", batch_id)
+        if seen is not None:
+            rows = rows.join(seen, "status_id", "left_anti")
+        rows = rows.persist()
         try:
-            lo = firsts.agg(F.min("created_at")).first()[0]
-            if lo is None:
-                return
-            fresh = firsts
-            if _exists(spark, f"{out}/table"):
-                since = minute_start(F.lit(lo).cast("timestamp") - F.make_interval(secs=F.lit(window_s)))
-                earlier = (read_ingested(spark, out)
-                           .where((F.col("created_minute") >= since) & (F.col("batch") < batch_id))
-                           .select("status_id"))
-                fresh = firsts.join(earlier, "status_id", "left_anti")
-            fresh = fresh.persist()
-            for name, rows in (("table", fresh), ("quarantine", fresh.where(F.col("is_broken_retweet")))):
-                (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("created_minute", "batch").parquet(f"{out}/{name}"))
-            fresh.unpersist()
+            ids = rows.select("status_id", F.shiftright("status_id", ID_BLOCK_BITS).alias("id_block"), "batch")
+            for name, parts, some in (("table", ["created_minute", "batch"], rows), ("seen", ["id_block", "batch"], ids),
+                                      ("quarantine", ["batch"], rows.where("is_broken_retweet"))):
+                (some.hint("rebalance", parts[0]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy(*parts).parquet(f"{out}/{name}"))
         finally:
-            firsts.unpersist()
+            rows.unpersist()
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
@@ -123,27 +137,81 @@ def read_ingested_stream(spark, out: str, max_files_per_trigger: int | None = No
                        "is_retweet", original.alias("retweeted_status"))
 
 
+def clock_marks(spark: SparkSession) -> DataFrame:
+    """A time mark every second, for live streams."""
+    return spark.readStream.format("rate").load().select(F.col("timestamp").alias("created_at"))
+
+
+def read_marks(spark: SparkSession, folder: str) -> DataFrame:
+    """Time marks as they arrive in ``folder``, which may be empty but must exist."""
+    return spark.readStream.schema("created_at timestamp").parquet(folder)
+
+
+def write_marks(spark: SparkSession, folder: str, *times: datetime) -> None:
+    """Tell the streams that read marks from ``folder`` that it is as late as ``times``."""
+    marks = spark.createDataFrame([(time,) for time in times], "created_at timestamp")
+    marks.coalesce(1).write.mode("append").parquet(folder)
+
+
+def end_stream(spark: SparkSession, folder: str) -> None:
+    """Tell the streams that read marks from ``folder`` that no status will
+    follow. The first mark is the end, and the second closes it."""
+    write_marks(spark, folder, datetime(9000, 1, 1), datetime(9001, 1, 1))
+
+
 def start_trending(stream: DataFrame, score: str, out: str, checkpoint: str, k: int = 5,
                    lateness: str = "20 minutes", length_s: int = 60, slide_s: int = 1,
-                   trigger: str | None = None, deduplicate: bool = True) -> StreamingQuery:
+                   trigger: str | None = None, deduplicate: bool = True,
+                   marks: DataFrame | None = None) -> StreamingQuery:
     """Publish each closed window's top ``k`` under ``out/batch=N``.
 
     ``score`` is one of ``value_counts``, ``counter_spread`` or
     ``retweet_counts`` (see ``quadrant.operators.statuses.window_scores``).
+    A window closes ``lateness`` after its end, by the times of later retweets
+    or of ``marks (created_at)``, a stream of time marks.
+
+    Besides Spark's own state, the checkpoint folder keeps the closed slides of
+    the last ``length_s`` seconds, which later windows need too. Each batch
+    writes its own copy, so one that is run again publishes the same windows.
+
     On raw statuses, redeliveries are dropped within ``lateness`` by Spark's
     streaming deduplication, which keeps an arbitrary copy when two arrive in
     one micro-batch. Reading the ingested table instead
     (``read_ingested_stream``, which kept the earliest delivery) with
     ``deduplicate=False`` chains the two jobs: raw -> deduplicated -> ranked.
     """
-    source = deduplicated(stream, lateness) if deduplicate else stream.withWatermark("created_at", lateness)
-    scores = st.streaming_window_scores(st.retweets(source), score, length_s, slide_s)
+    if length_s % slide_s:
+        raise ValueError("window length must be a multiple of the slide")
+    rts = st.scoring_input(st.retweets(stream), score)
+    if marks is not None:
+        # Marks are joined last, since Spark would move a filter on texts ahead of the watermark.
+        rts = rts.unionByName(marks, allowMissingColumns=True)
+    source = deduplicated(rts, lateness) if deduplicate else rts.withWatermark("created_at", lateness)
+    closed = (st.slide_scores(source, score, F.window("created_at", f"{slide_s} seconds"))
+              .withColumn("bucket", F.col("bucket.start")))
+    recent = IntermediateTables(stream.sparkSession)
+    micros = F.unix_micros("bucket")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        board = st.leaderboard(batch, score, k)
-        board.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-
-    writer = (scores.writeStream.outputMode("append").foreachBatch(publish)
+        spark, path = batch.sparkSession, f"{checkpoint}/slides/batch={batch_id}"
+        before, published = f"{checkpoint}/slides/batch={batch_id - 1}", None
+        if batch_id:
+            earlier = spark.read.schema(batch.schema).parquet(before)
+            published = earlier.agg(F.max(micros)).first()[0]
+            if published is not None:
+                batch = batch.unionByName(earlier.where(micros > published - (length_s - slide_s) * 1_000_000))
+        batch.write.mode("overwrite").parquet(path)
+        slides = spark.read.schema(batch.schema).parquet(path)
+        last = slides.agg(F.max(micros)).first()[0]
+        # A window is complete with its last slide.
+        last_slide = F.unix_micros("window_end") - slide_s * 1_000_000
+        windows = st.combine_slides(slides.where("original_text IS NOT NULL"), score, length_s, slide_s).where(
+            (last_slide > (-1 << 62 if published is None else published)) & (last_slide <= last))
+        st.leaderboard(windows, score, k).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        recent.created.append(path)
+        recent.drop_oldest(2)
+
+    writer = (closed.writeStream.outputMode("append").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
 

@@ -95,29 +95,84 @@ def _write_pieces(df, folder, n_pieces):
                   os.path.join(folder, "statuses.parquet"), f"piece-{i:03d}")
 
 
+def _uncommit(checkpoint):
+    """Leave a checkpoint as if the stream had stopped within its last batch."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    return last
+
+
 @pytest.mark.parametrize("score", ["value_counts", "counter_spread", "retweet_counts"])
 def test_stream_leaderboards_equal_batch(spark, sf_small, scratch, score):
-    """Replay the table as a stream in three runs on one checkpoint (a
-    restart between each), then push an invented far-future retweet so every
-    real window closes; the published windows must equal the batch answer."""
+    """Replay the table as a stream in several runs on one checkpoint, one of
+    which stopped within a batch. Once the end is marked, the published windows
+    must equal the batch answer, each published once."""
     statuses = read_table(spark, sf_small, "statuses")
-    incoming = os.path.join(scratch, "in")
+    incoming, marks = os.path.join(scratch, "in"), os.path.join(scratch, "marks")
     out, ckpt = os.path.join(scratch, "boards"), os.path.join(scratch, "ckpt")
+    sts.write_marks(spark, marks, dt.datetime(2000, 1, 1))
     _write_pieces(statuses, incoming, 4)
-    for run in range(2):
-        sts.start_trending(read_table_stream(spark, incoming, "statuses", 2 if run == 0 else 1), score,
-                           out, ckpt).awaitTermination()
-    sentinel = statuses.where("is_retweet AND retweeted_status IS NOT NULL").limit(1).select(
-        F.lit(-1).cast("long").alias("status_id"),
-        (F.col("created_at") + F.expr("INTERVAL 10 DAYS")).alias("created_at"),
-        *[c for c in statuses.columns if c not in ("status_id", "created_at")])
-    add_piece(sentinel, os.path.join(incoming, "statuses.parquet"), "piece-999")
-    sts.start_trending(read_table_stream(spark, incoming, "statuses"), score, out, ckpt).awaitTermination()
+
+    def run(files=None):
+        sts.start_trending(read_table_stream(spark, incoming, "statuses", files), score, out, ckpt,
+                           lateness="20 minutes", marks=sts.read_marks(spark, marks)).awaitTermination()
+
+    run(2)
+    published = sts.read_leaderboards(spark, out).count()
+    _uncommit(ckpt)
+    run(1)
+    assert sts.read_leaderboards(spark, out).count() == published > 0
+    sts.end_stream(spark, marks)
+    run()
     got = sts.read_leaderboards(spark, out)
     want = st.leaderboard(st.window_scores(st.retweets(st.first_deliveries(statuses)), score), score)
     assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
-    per_window = got.groupBy("window_start").count().where("count > 5").count()
-    assert per_window == 0
+
+
+def test_clock_closes_windows_of_a_quiet_stream(spark, scratch):
+    """One retweet arrives and nothing after it. Its windows are published all the same."""
+    now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    row = _status(spark, [(0, True, "Quiet", 3)]).withColumn("created_at", F.lit(now))
+    incoming, out = os.path.join(scratch, "in"), os.path.join(scratch, "boards")
+    add_piece(row, os.path.join(incoming, "statuses.parquet"), "piece-001")
+    query = sts.start_trending(read_table_stream(spark, incoming, "statuses"), "retweet_counts", out,
+                               os.path.join(scratch, "ckpt"), lateness="1 second", length_s=3, trigger="1 second",
+                               marks=sts.clock_marks(spark))
+    windows = []
+    for _ in range(60):
+        query.awaitTermination(1)
+        if os.path.exists(os.path.join(out, "batch=0", "_SUCCESS")):
+            windows = sts.read_leaderboards(spark, out).orderBy("window_start").collect()
+        if len(windows) == 3:
+            break
+    query.stop()
+    start = now.replace(tzinfo=None)
+    assert [(r.window_start, r.rank, r.original_text, r.score) for r in windows] == [
+        (start - dt.timedelta(seconds=k), 1, "Quiet", 1) for k in (2, 1, 0)]
+
+
+def test_redeliveries_are_dropped_whatever_they_say(spark, scratch):
+    """Later deliveries claim other times, and an id from long ago comes again."""
+    first = _status(spark, [(t, True, "A", t) for t in range(6)])
+    ids = F.when(F.col("status_id") == 5, F.col("status_id")).otherwise(F.col("status_id") + (7 << 41))
+    first = first.withColumn("status_id", ids)
+    later = first.withColumns({
+        "received_at": F.col("received_at") + F.expr("INTERVAL 2 HOURS"), "text": F.lit("changed"),
+        "created_at": F.col("created_at") + F.expr("INTERVAL 90 MINUTES")})
+    new = _status(spark, [(9000, False, None, None)]).withColumn("status_id", F.lit(9 << 41))
+    incoming, out = os.path.join(scratch, "in"), os.path.join(scratch, "table")
+    for k, piece in enumerate([first, later, new.unionByName(later)]):
+        add_piece(piece, os.path.join(incoming, "statuses.parquet"), f"piece-{k}")
+        if k == 1:
+            _uncommit(os.path.join(scratch, "ckpt"))
+        sts.start_status_ingest(read_table_stream(spark, incoming, "statuses", 1), out,
+                                os.path.join(scratch, "ckpt")).awaitTermination()
+    got = sts.read_ingested(spark, out).drop("created_minute", "batch")
+    want = st.flatten(first.unionByName(new))
+    assert got.count() == 7 and got.exceptAll(want).count() == 0
 
 
 def test_ingest_resumes_without_loss_or_duplicates(spark, sf_small, scratch):
@@ -231,16 +286,12 @@ def test_leaderboard_chained_after_ingest(spark, data_root, scratch):
     silver = os.path.join(scratch, "silver")
     sts.start_status_ingest(read_table_stream(spark, incoming, "statuses", 1), silver,
                             os.path.join(scratch, "ckpt-ingest")).awaitTermination()
-    sentinel = statuses.where("is_retweet AND retweeted_status IS NOT NULL").limit(1).select(
-        F.lit(-1).cast("long").alias("status_id"),
-        (F.col("created_at") + F.expr("INTERVAL 10 DAYS")).alias("created_at"),
-        *[c for c in statuses.columns if c not in ("status_id", "created_at")])
-    add_piece(sentinel, os.path.join(incoming, "statuses.parquet"), "piece-999")
-    sts.start_status_ingest(read_table_stream(spark, incoming, "statuses"), silver,
-                            os.path.join(scratch, "ckpt-ingest")).awaitTermination()
+    marks = os.path.join(scratch, "marks")
+    sts.end_stream(spark, marks)
     boards = os.path.join(scratch, "boards")
     sts.start_trending(sts.read_ingested_stream(spark, silver), "retweet_counts", boards,
-                       os.path.join(scratch, "ckpt-boards"), deduplicate=False).awaitTermination()
+                       os.path.join(scratch, "ckpt-boards"), deduplicate=False,
+                       marks=sts.read_marks(spark, marks)).awaitTermination()
     got = sts.read_leaderboards(spark, boards)
     want = st.leaderboard(st.window_scores(st.retweets(st.first_deliveries(statuses)), "retweet_counts"),
                           "retweet_counts")
