@@ -14,10 +14,11 @@ Scale notes:
   costs a few passes over the memberships however large the casts are.
 * Every hop's new rows are written as a table in the session's checkpoint folder:
   plans stay small, and a lost executor recomputes from the last hop.
-* Degrees, PageRank and shared-title pairs split titles into light and heavy
-  ones (``CoGraph``): pairs are formed only inside light titles, and what is
-  reached through the (at most 62) heavy titles is summed per heavy-title
-  bitmask, so a title with a third of all credits never forms its pairs.
+* The memberships of an iterative job lie in two tables, in buckets by person and
+  by title, so its joins move only frontiers, ranks and sums.
+* Degrees, PageRank and shared-title pairs add up titles' totals and correct for
+  people who share several titles, so a title with a third of all credits never
+  forms its pairs.
 * The full person-to-person edge list is built only where the answer is the
   pairs themselves (edges, adjacency lists). Its self-join on the title is
   skew-prone; adaptive execution splits an oversized title's partition across
@@ -27,12 +28,14 @@ Scale notes:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quadrant.functions import approx_distinct, strip_c0
+from quadrant.operators.components import connected
 from quadrant.operators.ordering import global_top_k, number_in_order
 from quadrant.session import IntermediateTables
 
@@ -63,7 +66,7 @@ def load_memberships(records: DataFrame) -> DataFrame:
     """
     rec = _trimmed_record()
     named = records.select("record_id", rec.alias("_rec")).where(_has_name(F.col("_rec")))
-    body = F.substring(F.col("_rec"), F.instr(F.col("_rec"), "\t") + 1, 1 << 30)
+    body = F.get(F.split(F.col("_rec"), "\t", 2), 1)
     lines = named.select(
         "record_id",
         F.substring_index(F.col("_rec"), "\t", 1).alias("entity"),
@@ -130,38 +133,70 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
 # who share several titles have counted too often is taken off again. No pair is
 # formed of people who share only one title, however large that title is.
 
+class Credits(NamedTuple):
+    """Distinct memberships ``(entity, grp)``, twice: for joins by person and by title."""
+
+    by_entity: DataFrame
+    by_grp: DataFrame
+
+    @classmethod
+    def written(cls, memberships: DataFrame, tables: IntermediateTables) -> Credits:
+        by_entity = tables.cut_by(distinct_memberships(memberships), "entity")
+        return cls(by_entity, tables.cut_by(by_entity, "grp"))
+
+
 def shared_titles(memberships: DataFrame) -> DataFrame:
     """``(a, b, n_shared)`` for every ordered pair of people who share two or
     more of the distinct ``memberships (entity, grp)``.
 
-    Such people share a pair of titles. Of k shared titles there are
-    k * (k - 1) / 2 pairs, which gives k.
+    People who share two titles share a pair of titles, of which somebody with k
+    titles has k * (k - 1) / 2. So only people with up to the square root of all
+    memberships look for partners that way. The few with more meet everybody in
+    their titles directly.
     """
-    one, other = (memberships.select("entity", F.col("grp").alias(g)) for g in ("g", "h"))
+    size = memberships.agg(F.count(F.lit(1))).scalar()
+    n_titles = memberships.groupBy("entity").agg(F.count(F.lit(1)).alias("_n"))
+    busy = n_titles.where(F.col("_n") * F.col("_n") > size).select("entity")
+
+    one, other = (memberships.join(busy, "entity", "left_anti").select("entity", F.col("grp").alias(g)) for g in "gh")
     holders = one.join(other, "entity").where("g < h")
     shared = holders.groupBy("g", "h").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
     holders = holders.join(shared, ["g", "h"])
+    # Of k shared titles there are k * (k - 1) / 2 pairs, which gives k.
     pairs = (holders.withColumnRenamed("entity", "a").join(holders.withColumnRenamed("entity", "b"), ["g", "h"])
-             .where("a != b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("_n")))
-    return pairs.select("a", "b", F.round((1 + F.sqrt(1 + 8 * F.col("_n"))) / 2).cast("long").alias("n_shared"))
+             .where("a != b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("_n"))
+             .select("a", "b", F.round((1 + F.sqrt(1 + 8 * F.col("_n"))) / 2).cast("long").alias("n_shared")))
+
+    met = (memberships.join(busy, "entity").withColumnRenamed("entity", "a")
+           .join(memberships.withColumnRenamed("entity", "b"), "grp").where("a != b")
+           .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_shared")).where("n_shared > 1"))
+    back = met.join(busy.withColumnRenamed("entity", "b"), "b", "left_anti").select(
+        F.col("b").alias("a"), F.col("a").alias("b"), "n_shared")
+    return pairs.unionByName(met).unionByName(back)
 
 
-def collaborator_sums(values: DataFrame, memberships: DataFrame, shared: DataFrame) -> DataFrame:
-    """``(entity, total)``: for each person the sum of ``values (entity, y)``
-    over distinct collaborators. ``shared`` comes from ``shared_titles``."""
-    held = memberships.join(values, "entity")
+def collaborator_parts(values: DataFrame, credits: Credits, shared: DataFrame) -> DataFrame:
+    """``(entity, part)``, which add up to the sum of ``values (entity, y)`` over
+    each person's distinct collaborators. ``shared`` comes from ``shared_titles``."""
+    held = credits.by_entity.join(values, "entity")
     titles = held.groupBy("grp").agg(F.sum("y").alias("_title"))
-    through = held.join(titles, "grp").select("entity", (F.col("_title") - F.col("y")).alias("part"))
+    through = credits.by_grp.join(titles, "grp").select("entity", F.col("_title").alias("part"))
+    own = held.select("entity", (-F.col("y")).alias("part"))
     again = (shared.join(values.withColumnRenamed("entity", "b"), "b")
              .select(F.col("a").alias("entity"), ((1 - F.col("n_shared")) * F.col("y")).alias("part")))
-    return through.unionByName(again).groupBy("entity").agg(F.sum("part").alias("total"))
+    return through.unionByName(own).unionByName(again)
+
+
+def collaborator_sums(values: DataFrame, credits: Credits, shared: DataFrame) -> DataFrame:
+    """``(entity, total)`` of ``collaborator_parts``."""
+    return collaborator_parts(values, credits, shared).groupBy("entity").agg(F.sum("part").alias("total"))
 
 
 def collaborator_counts(memberships: DataFrame) -> DataFrame:
     """``(entity, n_collaborators)`` for every person, 0 included."""
     m = distinct_memberships(memberships)
     ones = m.select("entity").distinct().withColumn("y", F.lit(1).cast("long"))
-    return collaborator_sums(ones, m, shared_titles(m)).withColumnRenamed("total", "n_collaborators")
+    return collaborator_sums(ones, Credits(m, m), shared_titles(m)).withColumnRenamed("total", "n_collaborators")
 
 
 def collaborator_count_distribution(memberships: DataFrame) -> DataFrame:
@@ -226,7 +261,7 @@ def search(memberships: DataFrame, seeds: DataFrame, max_depth: int | None = Non
     intermediate tables of the search are removed.
     """
     with IntermediateTables(memberships.sparkSession) as scope:
-        m = scope.cut(distinct_memberships(memberships))
+        credits = Credits.written(memberships, scope)
         visited = scope.cut(seeds.select("origin", "entity").distinct()
                               .withColumn("distance", F.lit(0)))
         frontier = visited
@@ -236,8 +271,8 @@ def search(memberships: DataFrame, seeds: DataFrame, max_depth: int | None = Non
                 missing = targets.join(visited, ["origin", "entity"], "left_anti")
                 open_origins = missing.select("origin").distinct()
                 frontier = frontier.join(open_origins, "origin", "left_semi")
-            groups = frontier.join(m, "entity").select("origin", "grp").distinct()
-            reached = groups.join(m, "grp").select("origin", "entity").distinct()
+            groups = frontier.join(credits.by_entity, "entity").select("origin", "grp").distinct()
+            reached = groups.join(credits.by_grp, "grp").select("origin", "entity").distinct()
             new, n_new = scope.cut_counted(
                 reached.join(visited, ["origin", "entity"], "left_anti")
                 .withColumn("distance", F.lit(depth + 1)))
@@ -342,31 +377,20 @@ def entities_at_distance(distances: DataFrame, depth: int = 6) -> DataFrame:
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Label each person with the smallest name in their component.
 
-    Min-label propagation over the bipartite graph (a title takes the least
-    label of its members, a person the least label of their titles) combined
-    with pointer jumping (a person also takes the label of its label), which
-    shortens long chains geometrically. Stops when no label changes.
+    Everyone in a title is linked to its first person, and the graph of these
+    links is contracted round by round (``connected``).
     """
     with IntermediateTables(memberships.sparkSession) as scope:
         m = scope.cut(distinct_memberships(memberships))
-        labels = scope.cut(m.groupBy("grp").agg(F.min("entity").alias("g_label"))
-                             .join(m, "grp").groupBy("entity").agg(F.min("g_label").alias("label")))
-        while True:
-            g = labels.join(m, "entity").groupBy("grp").agg(F.min("label").alias("g_label"))
-            propagated = m.join(g, "grp").groupBy("entity").agg(F.min("g_label").alias("label"))
-            jumped = propagated.join(
-                propagated.select(F.col("entity").alias("label"), F.col("label").alias("label2")),
-                "label", "left",
-            ).select("entity", F.least("label", F.coalesce("label2", "label")).alias("label"))
-            new_labels = scope.cut(jumped)
-            changed = new_labels.join(labels.withColumnRenamed("label", "old"), "entity") \
-                .where(F.col("label") != F.col("old"))
-            labels = new_labels
-            if changed.isEmpty():
-                break
-        sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-        return scope.keep(labels.join(sizes, "label").select(
-            "entity", F.col("label").alias("component"), "component_size"))
+        first = m.groupBy("grp").agg(F.min("entity").alias("b"))
+        links = m.withColumnRenamed("entity", "a").join(first, "grp").where("a != b").select("a", "b").distinct()
+        roots = connected(links, scope)
+        components = scope.cut(roots.groupBy("root").agg(
+            F.min("node").alias("component"), F.count(F.lit(1)).alias("component_size")))
+        people = m.select("entity").distinct().join(roots.withColumnRenamed("node", "entity"), "entity", "left")
+        return scope.keep(people.join(components, "root", "left").select(
+            "entity", F.coalesce("component", "entity").alias("component"),
+            F.coalesce("component_size", F.lit(1).cast("long")).alias("component_size")))
 
 
 def pairwise_separation(memberships: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -380,54 +404,64 @@ def pairwise_separation(memberships: DataFrame, pairs: Sequence[tuple[str, str]]
     pair_schema = T.StructType([T.StructField("a", T.StringType(), False),
                                 T.StructField("b", T.StringType(), False)])
     wanted = spark.createDataFrame(list(pairs), pair_schema)
-    people = distinct_memberships(memberships).select("entity").distinct()
-    present = (wanted.join(people.withColumnRenamed("entity", "a"), "a", "left_semi")
-               .join(people.withColumnRenamed("entity", "b"), "b", "left_semi"))
-    seeds = present.select(F.col("a").alias("origin"), F.col("a").alias("entity")).distinct()
-    targets = present.select(F.col("a").alias("origin"), F.col("b").alias("entity")).distinct()
-    found = search(memberships, seeds, None, targets)
+    with IntermediateTables(spark) as scope:
+        m = scope.cut(distinct_memberships(memberships))
+        people = m.select("entity").distinct()
+        present = scope.cut(wanted.join(people.withColumnRenamed("entity", "a"), "a", "left_semi")
+                            .join(people.withColumnRenamed("entity", "b"), "b", "left_semi"))
+        seeds = present.select(F.col("a").alias("origin"), F.col("a").alias("entity")).distinct()
+        targets = present.select(F.col("a").alias("origin"), F.col("b").alias("entity")).distinct()
+        found = search(m, seeds, None, targets)
     dist = found.select(F.col("origin").alias("a"), F.col("entity").alias("b"), "distance")
-    present_dist = present.join(dist, ["a", "b"], "left")
-    return wanted.join(present_dist, ["a", "b"], "left").select(
-        "a", "b", F.col("distance").cast("int"))
+    return wanted.join(dist, ["a", "b"], "left").select("a", "b", F.col("distance").cast("int"))
 
 
 def pagerank(memberships: DataFrame, damping: float = 0.85, tol: float = 3e-3,
-             max_iter: int = 300, block: int = 3) -> DataFrame:
+             max_iter: int = 300) -> DataFrame:
     """PageRank on the collaboration graph (people with a collaborator).
 
     ``r(v) = (1 - d) / N + d * sum over collaborators u of r(u) / deg(u)``,
-    summed through titles (``collaborator_sums``). Power iteration starts from
-    degree-proportional ranks, the exact answer when ``d`` is 1. Ranks are
-    written out every ``block`` iterations, and the loop ends once no rank
-    moved by more than ``tol`` of itself over a block, which leaves a relative
-    error of about ``tol * d / (1 - d) / block``. Ranks sum to 1. Raises
+    summed through titles (``collaborator_sums``). The iteration starts from
+    degree-proportional ranks, the exact answer when ``d`` is 1. As links go both
+    ways, all its errors shrink without turning, and a step may go further than
+    the sum says (Chebyshev's semi-iteration): at 0.85 each leaves 0.56 of the
+    error instead of 0.85.
+
+    Each iteration's ranks are written out, and the loop ends once no rank moved
+    by more than ``tol`` of itself, which at 0.85 leaves a relative error of about
+    as much. Ranks sum to 1. Raises
     ``RuntimeError`` if ``max_iter`` iterations don't get there.
     """
     with IntermediateTables(memberships.sparkSession) as scope:
-        m = scope.cut(distinct_memberships(memberships))
-        shared = scope.cut(shared_titles(m))
-        ones = m.select("entity").distinct().withColumn("y", F.lit(1).cast("long"))
+        credits = Credits.written(memberships, scope)
+        shared = scope.cut_by(shared_titles(credits.by_entity), "b")
+        ones = credits.by_entity.select("entity").distinct().withColumn("y", F.lit(1).cast("long"))
         degrees, stats = scope.cut_observed(
-            collaborator_sums(ones, m, shared).where("total > 0"),
+            collaborator_sums(ones, credits, shared).where("total > 0"),
             {"n": F.count(F.lit(1)), "m": F.sum("total")})
         if not stats["n"]:
             return scope.keep(degrees.select("entity", F.lit(0.0).alias("rank")))
-        m = scope.cut(m.join(degrees.select("entity"), "entity", "left_semi"))
-        ranks = degrees.select("entity", "total", (F.col("total") / F.lit(float(stats["m"]))).alias("rank"))
-        for _ in range(0, max_iter, block):
-            new = ranks
-            for _ in range(block):
-                sums = collaborator_sums(new.select("entity", (F.col("rank") / F.col("total")).alias("y")), m, shared)
-                new = degrees.join(sums.withColumnRenamed("total", "_sum"), "entity").select(
-                    "entity", "total", (F.lit((1.0 - damping) / stats["n"]) + damping * F.col("_sum")).alias("rank"))
-            new = scope.cut(new)
-            change = new.join(ranks.select("entity", F.col("rank").alias("old")), "entity") \
-                .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
-            ranks = new
-            if change < tol:
-                return scope.keep(ranks.select("entity", "rank"))
-        raise RuntimeError(f"ranks still moved by {change:.2g} of themselves after {max_iter} iterations")
+        start = F.col("total") / F.lit(float(stats["m"]))
+        ranks = degrees.select("entity", "total", start.alias("rank"), start.alias("before"))
+        step = 1.0
+        for k in range(max_iter):
+            if k:
+                step = 1 / (1 - damping ** 2 * step / (2 if k == 1 else 4))
+            parts = collaborator_parts(
+                ranks.select("entity", (F.col("rank") / F.col("total")).alias("y")), credits, shared)
+            # Each person's own row goes through the sum, so it needn't be joined again.
+            sums = parts.unionByName(ranks, allowMissingColumns=True).groupBy("entity").agg(
+                F.sum("part").alias("_sum"), *[F.max(name).alias(name) for name in ("total", "rank", "before")])
+            following = F.lit((1.0 - damping) / stats["n"]) + damping * F.col("_sum")
+            new = sums.where("total IS NOT NULL").select(
+                "entity", "total", (F.col("before") + step * (following - F.col("before"))).alias("rank"),
+                F.col("rank").alias("before"))
+            change = F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank"))
+            ranks, moved = scope.cut_observed(new, {"by": change})
+            if moved["by"] < tol:
+                total = ranks.agg(F.sum("rank")).scalar()
+                return scope.keep(ranks.select("entity", (F.col("rank") / total).alias("rank")))
+        raise RuntimeError(f"ranks still moved by {moved['by']:.2g} of themselves after {max_iter} iterations")
 
 
 def sample_entities(memberships: DataFrame, n: int, seed: int = 7) -> DataFrame:

@@ -67,7 +67,7 @@ def run_pagecount_ingest(lines: DataFrame, out: str) -> dict:
     utc_hour = F.concat(F.date_from_unix_date(F.floor(seconds / 86400).cast("int")).cast("string"), F.lit("T"),
                         F.lpad(F.floor(F.pmod(seconds, F.lit(86400)) / 3600).cast("string"), 2, "0"))
     (pv.valid_records(parsed).drop("valid", "line").withColumn("utc_hour", utc_hour)
-     .write.mode("overwrite").partitionBy("utc_hour").parquet(f"{out}/records"))
+     .hint("rebalance", "utc_hour").write.mode("overwrite").partitionBy("utc_hour").parquet(f"{out}/records"))
     (parsed.where(~F.col("valid")).drop("valid")
      .write.mode("overwrite").parquet(f"{out}/quarantine"))
     records = (spark.read.schema(pv.RECORD_SCHEMA).parquet(f"{out}/records").drop("utc_hour")

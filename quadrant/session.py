@@ -97,6 +97,7 @@ class IntermediateTables:
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.created: list[str] = []
+        self.named: list[str] = []
 
     def __enter__(self) -> "IntermediateTables":
         return self
@@ -121,11 +122,24 @@ class IntermediateTables:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path), dict(seen.get) if metrics else {}
 
+    def cut_by(self, df: DataFrame, *keys: str) -> DataFrame:
+        """``cut`` into buckets of ``keys``. Joins on them don't move the table's
+        rows again, however often they are repeated."""
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        path, name = scratch_path(self.spark, "step"), f"step_{uuid.uuid4().hex}"
+        self.created.append(path)
+        self.named.append(name)
+        (df.repartition(n, *keys).write.bucketBy(n, *keys).sortBy(*keys).option("path", path)
+         .format("parquet").saveAsTable(name))
+        return self.spark.table(name)
+
     def keep(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as the job's result table, which outlives the block."""
         return cut_lineage(df)
 
     def __exit__(self, *exc) -> None:
+        for name in self.named:
+            self.spark.sql(f"DROP TABLE {name}")
         self.drop_oldest(0)
 
     def drop_oldest(self, keep: int) -> None:

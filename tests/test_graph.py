@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from quadrant.operators import graph as g
+from quadrant.session import IntermediateTables
 from quadrant.plans import graph as plans
 from quadrant.sources import read_records, read_table
 
@@ -320,3 +321,27 @@ def test_jobs_run_side_by_side(spark, memberships):
     alone = [job() for job in jobs]
     with ThreadPoolExecutor(4) as pool:
         assert [f.result() for f in [pool.submit(job) for job in jobs]] == alone
+
+
+def test_person_on_ten_thousand_titles(spark):
+    """Shared titles of somebody with very many of them, without all pairs of those."""
+    rows = [("Busy", f"t{k}") for k in range(10_000)] + [(f"p{k % 50}", f"t{k}") for k in range(0, 10_000, 100)]
+    rows += [("p1", "own"), ("p2", "own"), ("p1", "other"), ("p2", "other")]
+    m = spark.createDataFrame(rows, "entity string, grp string")
+    titles = {}
+    for entity, grp in rows:
+        titles.setdefault(entity, set()).add(grp)
+    wanted = {(a, b, len(titles[a] & titles[b])) for a in titles for b in titles if a != b and len(titles[a] & titles[b]) > 1}
+    assert {tuple(row) for row in g.shared_titles(m).collect()} == wanted
+
+
+def test_hops_move_only_the_frontier(spark):
+    """The memberships lie in buckets, so joins on a person or title don't shuffle them."""
+    m = spark.createDataFrame([(f"p{k % 97}", f"t{k % 89}") for k in range(500)], "entity string, grp string")
+    with IntermediateTables(spark) as tables:
+        credits = g.Credits.written(m, tables)
+        frontier = spark.range(5).selectExpr("concat('p', id) AS entity")
+        hop = frontier.hint("merge").join(credits.by_entity, "entity").select("grp").distinct()
+        plan = hop.hint("merge").join(credits.by_grp, "grp")._jdf.queryExecution().executedPlan().toString()
+    exchanged = [part for part in plan.split("Exchange hashpartitioning")[1:]]
+    assert len(exchanged) == 2 and plan.count("Bucketed: true") == 2

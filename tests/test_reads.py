@@ -3,9 +3,11 @@ depend on split size or compression."""
 
 from __future__ import annotations
 
+import glob
 import gzip
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from quadrant.operators import reads as rd
@@ -36,16 +38,24 @@ def test_records_by_position(spark):
     assert recs[("S_L1_R2.fastq", 1)]["pair"] == "S_L1" and recs[("S_L1_R2.fastq", 1)]["mate"] == 2
 
 
-def test_chunks_keep_mates_adjacent(spark):
-    lines = _lines(spark, {"S_L1_R1.fastq": R1, "S_L1_R2.fastq": R2})
-    chunks = rd.chunk_lines(rd.paired_records(lines), 2)
-    by_chunk: dict[int, list[str]] = {}
-    for r in chunks.orderBy("chunk", "line_pos").collect():
-        by_chunk.setdefault(r["chunk"], []).append(r["line"])
-    assert by_chunk[0] == R1[0:4] + R2[0:4] + R1[8:12]
-    assert by_chunk[1] == R1[4:8] + R2[4:8]
-    positions = [r["line_pos"] for r in chunks.where("chunk = 0").orderBy("line_pos").collect()]
-    assert positions == list(range(12))
+@pytest.mark.parametrize("reads_per_file", [1, 1000])
+def test_chunks_keep_mates_adjacent(spark, scratch, reads_per_file):
+    """Also where a chunk has several files."""
+    lines = _lines(spark, {"S_L1_R1.fastq": R1, "S_L1_R2.fastq": R2, "notes.txt": ["x"]})
+    rd.write_chunk_files(lines, scratch, 2, reads_per_file)
+    files = sorted(glob.glob(f"{scratch}/files/pair=S_L1/chunk=0/part=*/part-*"))
+    assert len(files) == (2 if reads_per_file == 1 else 1)
+    expected = {0: R1[0:4] + R2[0:4] + R1[8:12], 1: R1[4:8] + R2[4:8]}
+    assert "".join(open(name).read() for name in files) == "".join(f"{line}\n" for line in expected[0])
+    chunks = rd.read_chunk_lines(spark, scratch)
+    for chunk, wanted in expected.items():
+        rows = chunks.where(F.col("chunk") == chunk).orderBy("line_pos").collect()
+        assert [(r.line_pos, r.line) for r in rows] == list(enumerate(wanted))
+
+
+def test_chunk_lines_are_moved_once(spark):
+    plan = rd.chunk_records(_lines(spark, {"S_L1_R1.fastq": R1}))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
 
 
 def test_broken_records(spark):
