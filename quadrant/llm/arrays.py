@@ -23,7 +23,7 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-           max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+           max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that a slice holds about ``max_bytes`` of text at
     most, or a single longer row."""
     for batch in batches:
@@ -64,17 +64,27 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+#: Powers for slices of usual size are kept; those for a single long text aren't.
+KEPT_POWERS = 2 << 20
+_kept: list[np.ndarray] = []
 
 
 def powers(n: int) -> list[np.ndarray]:
-    """``BASE`` and its inverse to the powers 0 to ``n``, modulo 2**64."""
-    if len(_powers[0]) <= n:
-        for k, base in enumerate((BASE, INVERSE)):
-            steps = np.full(n + 1, base)
-            steps[0] = 1
-            _powers[k] = np.multiply.accumulate(steps)
-    return _powers
+    """``BASE`` and its inverse to the powers 0 to ``n`` or further, modulo 2**64."""
+    if n > KEPT_POWERS:
+        return _powers(n)
+    if not _kept:
+        _kept.extend(_powers(KEPT_POWERS))
+    return _kept
+
+
+def _powers(n: int) -> list[np.ndarray]:
+    found = []
+    for base in (BASE, INVERSE):
+        steps = np.full(n + 1, base)
+        steps[0] = 1
+        found.append(np.multiply.accumulate(steps, out=steps))
+    return found
 
 
 class Words(NamedTuple):

@@ -33,6 +33,8 @@ NOT_LETTER = np.ones(256, bool)
 NOT_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 
 BUCKETS = 1 << 15
+#: Letters times languages whose probabilities are looked up together.
+SCORED_AT_ONCE = 4 << 20
 UNKNOWN = "und"
 LABELS = "lang_pred string, score double, spans array<struct<first:int,past:int,lang:string>>"
 
@@ -49,12 +51,12 @@ def fit_languages(docs: DataFrame, sample_docs: int = 20_000) -> LanguageModel:
     """Learn letter triples and scripts from ``docs (doc_id, text, lang)``.
 
     About ``sample_docs`` rows with a text and a language are used, picked by a
-    hash of their id; all of them if there are fewer. Without any, the model
+    hash of their id and text; all of them if there are fewer. Without any, the model
     knows no language and labels everything ``und``.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     share = sample_docs / max(sample_docs, usable.count())
-    picked = usable.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
+    picked = usable.where(F.pmod(F.xxhash64("doc_id", "text", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
     counts = (picked.select("text", "lang").mapInArrow(_count, "lang string, feature int, n long")
               .groupBy("lang", "feature").agg(F.sum("n").alias("n")).toPandas())
     names = sorted(counts.lang.unique())
@@ -99,6 +101,8 @@ def label_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float
     letters as ``lang_pred``, its share of the letters as ``score``, and the
     labelled ``spans`` of words.
 
+    Of languages with equally many letters the first by name wins.
+
     A null text or one without letters is ``und`` with score 0 and no spans.
     Repeated rows are labelled each on its own. Columns that have the names of
     the new ones already are replaced.
@@ -110,7 +114,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = pa.array([*model.names, UNKNOWN], pa.string())
-        for batch in slices(batches, max_bytes=4 << 20):
+        for batch in slices(batches):
             rows = batch.select(range(batch.num_columns - 1))
             found = words(batch.column("text"), NOT_LETTER)
             n_rows, n_langs = batch.num_rows, len(model.names)
@@ -118,7 +122,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float
             labels = best_labels(_scores(found, model), found.rows, switch_penalty) if n_langs else \
                 np.zeros(len(found.starts), np.int64)
             row = found.row_of_word()
-            letters = np.bincount(row * max(1, n_langs) + labels, weights=found.ends - found.starts,
+            letters = np.bincount(row * max(1, n_langs) + labels, weights=_n_letters(found),
                                   minlength=n_rows * max(1, n_langs)).reshape(n_rows, -1)
             best = np.where(known, letters.argmax(1), n_langs)
             score = np.where(known, letters.max(1) / np.maximum(letters.sum(1), 1), 0.0)
@@ -146,14 +150,27 @@ def _scores(found: Words, model: LanguageModel) -> np.ndarray:
     if not len(found.starts):
         return np.zeros((0, len(model.names)), np.float32)
     letter = ~NOT_LETTER[found.data]
-    by_letter = model.triples[_triples(found)[letter]]
-    before = np.cumsum(letter) - letter
-    scores = np.add.reduceat(by_letter, before[found.starts], axis=0)
+    triples = _triples(found)[letter]
+    first = (np.cumsum(letter) - letter)[found.starts]
+    # Words are scored some at a time, since each letter takes a row of the table.
+    scores = np.empty((len(first), len(model.names)), np.float32)
+    at = 0
+    while at < len(first):
+        end = max(at + 1, int(np.searchsorted(first, first[at] + SCORED_AT_ONCE // len(model.names))))
+        past = first[end] if end < len(first) else len(triples)
+        scores[at:end] = np.add.reduceat(model.triples[triples[first[at]:past]], first[at:end] - first[at], axis=0)
+        at = end
     written = model.written[SCRIPT[found.data[found.starts]]]
     out = ~written & written.any(1, keepdims=True)
     return np.where(out, np.float32(-1e4), scores)
 
 
+def _n_letters(found: Words) -> np.ndarray:
+    """The characters of each word; one has up to four bytes."""
+    begun = np.append(0, np.cumsum((found.data & 0xC0) != 0x80))
+    return begun[found.ends] - begun[found.starts]
+
+
 def best_labels(scores: np.ndarray, rows: np.ndarray, penalty: float) -> np.ndarray:
     """The label of each word in the best sequence of its row, by Viterbi's
     algorithm on all rows side by side. ``rows`` holds where each row's words
@@ -163,8 +180,8 @@ def best_labels(scores: np.ndarray, rows: np.ndarray, penalty: float) -> np.ndar
     starts, lengths = rows[:-1][order], lengths[order]
     active = np.searchsorted(-lengths, -np.arange(lengths[0] if len(lengths) else 0), "left")
     best = np.zeros((len(order), scores.shape[1]), np.float32)
-    came = np.zeros(scores.shape, np.int8)
-    own = np.arange(scores.shape[1], dtype=np.int8)
+    came = np.zeros(scores.shape, np.int16)
+    own = np.arange(scores.shape[1], dtype=np.int16)
     for step, n in enumerate(active):
         now = best[:n]
         top = now.argmax(1)

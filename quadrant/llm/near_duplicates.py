@@ -6,6 +6,9 @@ are shuffled. All documents that have one in common meet in a block, under the
 name of one of them. Frequent shingles come last in the order, which keeps blocks
 small.
 
+Similar sets are also of similar size. So a large block, whose sets have a common
+passage but little else, is cut into classes of sizes.
+
 Blocks first compare parity sketches of the sets, two to four bits for each shingle. Two
 sets differ in at least as many shingles as their sketches differ in bits, so no
 similar pair is lost, and few others are left. Only the sets that are left fetch
@@ -17,6 +20,7 @@ that connect sets, not all pairs, so that large groups of copies stay cheap.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import groupby
 from typing import NamedTuple
@@ -27,12 +31,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrant.llm.arrays import LOWER, Words, mix, shingles, slices, words
-from quadrant.llm.components import connected
 from quadrant.llm.prefix_tree import PrefixTree
+from quadrant.operators.components import connected
 from quadrant.session import IntermediateTables
 
 #: Sets that meet in one task. Larger blocks are cut; see ``_strays``.
 BLOCK_SETS = 128
+SIZE_STEPS = 3
 SAMPLE_DOCS = 5_000
 FREQUENT = 200_000
 
@@ -86,7 +91,7 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
             "doc_id long, n_shingles long, set_id long, first array<long>, parity binary"))
         one = tables.cut(sets.where("doc_id IS NOT NULL").groupBy("set_id")
                          .agg(F.min("doc_id").alias("doc_id"), F.first("parity").alias("parity")))
-        maybe = _link_blocks(_blocks(sets), lambda blocks: _close_sketches(blocks.join(one, "set_id"), percent), tables)
+        maybe = _link_blocks(_blocks(sets, percent, tables), lambda blocks: _close_sketches(blocks.join(one, "set_id"), percent), tables)
         texts = tables.cut(one.join(maybe.select(F.col("node").alias("set_id")), "set_id").select("set_id", "doc_id")
                            .join(docs, "doc_id").select("set_id", "text"))
         labels = _link_blocks(maybe.select(F.col("root").alias("block"), F.col("node").alias("set_id")),
@@ -156,13 +161,28 @@ def _parity_sketches(sets: np.ndarray, of: np.ndarray, counts: np.ndarray) -> pa
                      for n, a, b in zip(counts, starts, bits)], pa.binary())
 
 
-def _blocks(sets: DataFrame) -> DataFrame:
+def _blocks(sets: DataFrame, percent: int, tables: IntermediateTables) -> DataFrame:
     """``(block, set_id)``: the sets that have a first shingle in common with the
-    set ``block``, which has the smallest id among those with that shingle."""
-    by_shingle = sets.where("doc_id IS NOT NULL").select(F.explode("first").alias("shingle"), "set_id")
+    set ``block``, which has the smallest id among those with that shingle.
+
+    A block of more than BLOCK_SETS is cut into classes of sizes, each a block
+    named by its own smallest set. A class spans SIZE_STEPS steps, a step being
+    the most by which similar sets' sizes can differ. Sets less than a step below
+    the next class are in that one too, so similar sets always meet.
+    """
+    by_shingle = sets.where("doc_id IS NOT NULL").select(F.explode("first").alias("shingle"), "set_id", "n_shingles")
     shared = (by_shingle.groupBy("shingle").agg(F.min("set_id").alias("block"), F.max("set_id").alias("other"))
               .where("block < other").drop("other"))
-    return by_shingle.join(shared, "shingle").select("block", "set_id").distinct()
+    members = tables.cut(by_shingle.join(shared, "shingle").select("block", "set_id", "n_shingles").distinct())
+    large = members.groupBy("block").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK_SETS).select("block")
+    # A little wider than exact, so that rounding can't part similar sets.
+    step = F.log("n_shingles") / (1.001 * math.log(100 / percent) + 1e-6)
+    classes = F.sequence(F.floor(step / SIZE_STEPS), F.floor((step + 1) / SIZE_STEPS))
+    sized = members.join(large, "block").select("block", "set_id", F.explode(classes).alias("sizes"))
+    names = sized.groupBy("block", "sizes").agg(F.min("set_id").alias("name"), F.max("set_id").alias("other"))
+    cut = (sized.join(names.where("name < other"), ["block", "sizes"]).select(F.col("name").alias("block"), "set_id")
+           .distinct())
+    return members.join(large, "block", "left_anti").select("block", "set_id").unionByName(cut)
 
 
 def _link_blocks(members: DataFrame, link: Callable[[DataFrame], DataFrame], tables: IntermediateTables) -> DataFrame:

@@ -158,3 +158,28 @@ def test_mixed_text_and_odd_rows(spark):
         assert (rows[k].lang_pred, rows[k].score, rows[k].spans) == ("und", 0.0, [])
     nothing = fit_languages(spark.createDataFrame([], DOCS))
     assert {r.lang_pred for r in label_languages(documents(spark, texts), nothing).collect()} == {"und"}
+
+
+def test_letters_are_counted_not_bytes(spark):
+    """34 English letters weigh more than 23 Russian ones of two bytes each."""
+    docs = spark.createDataFrame(
+        [(k, text, lang) for k in range(40) for text, lang in (
+            ("the quick brown fox jumps over the lazy dog and runs home", "en"),
+            ("съешь ещё этих мягких французских булок да выпей чаю", "ru"))], "doc_id long, text string, lang string")
+    mixed = "the brown fox jumps over the lazy dogs home съешь этих мягких булок чаю"
+    row, = label_languages(spark.createDataFrame([(mixed,)], "text string"), fit_languages(docs)).collect()
+    english = sum(c.isascii() and c.isalpha() for c in mixed)
+    assert row.lang_pred == "en"
+    assert row.score == pytest.approx(english / sum(map(str.isalpha, mixed)))
+
+
+def test_many_languages(spark, monkeypatch):
+    """More than a byte can number, scored a few words at a time."""
+    monkeypatch.setattr("quadrant.llm.languages.SCORED_AT_ONCE", 2_000)
+    random.seed(3)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    made_up = {f"l{k:03}": ["".join(random.choices(letters, k=6)) for _ in range(4)] for k in range(180)}
+    docs = spark.createDataFrame([(k, " ".join(some * 5), lang) for k, (lang, some) in enumerate(made_up.items())],
+                                 "doc_id long, text string, lang string")
+    rows = label_languages(docs, fit_languages(docs)).collect()
+    assert len(rows) == 180 and all(row.lang == row.lang_pred for row in rows)

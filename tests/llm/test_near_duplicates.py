@@ -55,7 +55,7 @@ def plain_components(texts, size, percent):
     return label
 
 
-@pytest.mark.parametrize("size,percent,block", [(3, 90, 128), (5, 80, 128), (3, 80, 3)])
+@pytest.mark.parametrize("size,percent,block", [(3, 90, 128), (5, 80, 128), (3, 80, 3), (3, 90, 2)])
 def test_groups_match_all_pairs(spark, monkeypatch, size, percent, block):
     monkeypatch.setattr(nd, "BLOCK_SETS", block)
     random.seed(10)
