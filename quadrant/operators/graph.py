@@ -294,6 +294,33 @@ def shortest_distances(memberships: DataFrame, source: str, max_depth: int = 6)
         "entity", F.col("distance").cast("int"))
 
 
+def collaboration_paths(memberships: DataFrame, source: str, max_depth: int = 6) -> DataFrame:
+    """How everyone within ``max_depth`` hops is linked to ``source``:
+    ``(entity, step, from_entity, grp, to_entity)``, steps 1 to the distance.
+
+    Everybody is reached from the smallest name among their collaborators one hop
+    nearer, through the smallest title both share. In a title only its smallest
+    name at each distance can be that, so no pairs of collaborators are formed.
+    """
+    with IntermediateTables(memberships.sparkSession) as scope:
+        m = scope.cut(distinct_memberships(memberships))
+        placed = m.join(shortest_distances(m, source, max_depth), "entity")
+        nearest = placed.groupBy("grp", (F.col("distance") + 1).alias("distance")).agg(F.min("entity").alias("from_entity"))
+        links = scope.cut(placed.join(nearest, ["grp", "distance"]).groupBy("entity", "distance")
+                          .agg(F.min(F.struct("from_entity", "grp")).alias("link"))
+                          .select("entity", "distance", "link.*"))
+        steps = links.select("entity", F.col("distance").alias("step"), "from_entity", "grp",
+                             F.col("entity").alias("to_entity"))
+        paths = steps
+        back = links.select(F.col("entity").alias("to_entity"), "from_entity", "grp")
+        for _ in range(1, max_depth):
+            steps = (steps.where("step > 1").select("entity", (F.col("step") - 1).alias("step"),
+                                                    F.col("from_entity").alias("to_entity"))
+                     .join(back, "to_entity").select(paths.columns))
+            paths = paths.unionByName(steps)
+        return scope.keep(paths)
+
+
 def nearest_source_distances(memberships: DataFrame, sources: Sequence[str],
                              max_depth: int = 6) -> DataFrame:
     """Distance from each person to the nearest of ``sources``.

@@ -135,6 +135,31 @@ def shortest_distances(spark: SparkSession, folder: str, source: str = SOURCE,
     return g.shortest_distances(_memberships(spark, folder), source, max_depth)
 
 
+def collaboration_paths(spark: SparkSession, folder: str, source: str = SOURCE, max_depth: int = 6) -> DataFrame:
+    """The chain of people and titles that links everyone within six hops to the source."""
+    return g.collaboration_paths(_memberships(spark, folder), source, max_depth)
+
+
+COLLABORATION_PATHS_SQL = DISTANCES_SQL + """
+, nearer AS (
+  SELECT w.entity, w.distance, min(e.src) AS from_entity
+  FROM walk w JOIN edges e ON e.dst = w.entity JOIN walk v ON v.entity = e.src AND v.distance = w.distance - 1
+  GROUP BY ALL
+), links AS (
+  SELECT n.entity, n.distance, n.from_entity, min(a.grp) AS grp
+  FROM nearer n JOIN dm a ON a.entity = n.entity JOIN dm b ON b.entity = n.from_entity AND b.grp = a.grp
+  GROUP BY ALL
+), paths AS (
+  WITH RECURSIVE p(entity, step, from_entity, grp, to_entity) AS (
+    SELECT entity, distance, from_entity, grp, entity FROM links
+    UNION ALL
+    SELECT p.entity, p.step - 1, l.from_entity, l.grp, l.entity FROM p JOIN links l ON l.entity = p.from_entity
+  ) SELECT * FROM p
+)
+SELECT entity, step, from_entity, grp, to_entity FROM paths
+"""
+
+
 SHORTEST_DISTANCES_SQL = DISTANCES_SQL + "SELECT entity, distance FROM walk"
 
 
