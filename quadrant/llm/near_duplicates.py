@@ -36,8 +36,7 @@ from quadrant.operators.components import connected
 from quadrant.session import IntermediateTables
 
 #: Sets that meet in one task. Larger blocks are cut; see ``_strays``.
-BLOCK_SETS = 128
-SIZE_STEPS = 3
+BLOCK_SETS = 256
 SAMPLE_DOCS = 5_000
 FREQUENT = 200_000
 
@@ -166,9 +165,8 @@ def _blocks(sets: DataFrame, percent: int, tables: IntermediateTables) -> DataFr
     set ``block``, which has the smallest id among those with that shingle.
 
     A block of more than BLOCK_SETS is cut into classes of sizes, each a block
-    named by its own smallest set. A class spans SIZE_STEPS steps, a step being
-    the most by which similar sets' sizes can differ. Sets less than a step below
-    the next class are in that one too, so similar sets always meet.
+    named by its own smallest set. A class is as wide as the sizes of similar sets
+    can differ, and every set is in the next class too, so similar sets always meet.
     """
     by_shingle = sets.where("doc_id IS NOT NULL").select(F.explode("first").alias("shingle"), "set_id", "n_shingles")
     shared = (by_shingle.groupBy("shingle").agg(F.min("set_id").alias("block"), F.max("set_id").alias("other"))
@@ -176,8 +174,8 @@ def _blocks(sets: DataFrame, percent: int, tables: IntermediateTables) -> DataFr
     members = tables.cut(by_shingle.join(shared, "shingle").select("block", "set_id", "n_shingles").distinct())
     large = members.groupBy("block").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK_SETS).select("block")
     # A little wider than exact, so that rounding can't part similar sets.
-    step = F.log("n_shingles") / (1.001 * math.log(100 / percent) + 1e-6)
-    classes = F.sequence(F.floor(step / SIZE_STEPS), F.floor((step + 1) / SIZE_STEPS))
+    size = F.floor(F.log("n_shingles") / (1.001 * math.log(100 / percent) + 1e-6))
+    classes = F.array(size, size + 1)
     sized = members.join(large, "block").select("block", "set_id", F.explode(classes).alias("sizes"))
     names = sized.groupBy("block", "sizes").agg(F.min("set_id").alias("name"), F.max("set_id").alias("other"))
     cut = (sized.join(names.where("name < other"), ["block", "sizes"]).select(F.col("name").alias("block"), "set_id")
