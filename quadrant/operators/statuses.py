@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from quadrant.functions import approx_distinct, floor_to_seconds, minute_start
 from quadrant.operators.heavy_hitters import heavy_hitters
 from quadrant.operators.ordering import first_by, global_top_k, top_k
+from quadrant.session import IntermediateTables
 
 FLAT_COLUMNS = ["status_id", "created_at", "received_at", "user_id", "lang", "text",
                 "is_retweet", "original_id", "original_text", "retweet_count",
@@ -315,24 +316,46 @@ def coordinated_retweeters(rts: DataFrame, window_s: int = 10, min_originals: in
     """Pairs of users who retweeted at least ``min_originals`` same posts within
     ``window_s`` seconds of each other.
 
-    Only users who retweeted that many posts can be in a pair. Retweets meet by
-    post and time slot, so a popular post is spread over many tasks.
+    Users who act together on two posts share that pair of posts, at about the same
+    two times. So they meet by pairs of posts and time slots, and the many who meet
+    on one popular post only are never paired. A user with k retweets has up to
+    k * (k - 1) / 2 such pairs. The few with more than the square root of all
+    retweets meet everybody on each post directly.
     """
-    size = window_s * 1_000_000
-    retweets = rts.where("original_id IS NOT NULL AND user_id IS NOT NULL").select(
-        "original_id", "user_id", F.unix_micros("created_at").alias("t")).distinct()
-    active = (retweets.groupBy("user_id").agg(F.count_distinct("original_id").alias("n"))
-              .where(F.col("n") >= min_originals).select("user_id"))
-    slot = F.floor(F.col("t") / size)
-    later = retweets.join(active, "user_id", "left_semi").withColumn("slot", slot)
-    earlier = later.select("original_id", F.explode(F.array(F.col("slot"), F.col("slot") + 1)).alias("slot"),
-                           F.col("user_id").alias("other"), F.col("t").alias("since"))
-    together = (later.join(earlier, ["original_id", "slot"])
-                .where((F.col("user_id") != F.col("other")) & F.col("t").between(F.col("since"), F.col("since") + size))
-                .select(F.least("user_id", "other").alias("user_a"), F.greatest("user_id", "other").alias("user_b"),
-                        "original_id").distinct())
-    return (together.groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("n_originals"))
-            .where(F.col("n_originals") >= min_originals))
+    size, slot_size = window_s * 1_000_000, 4 * window_s * 1_000_000
+    slot = lambda t: F.floor(F.col(t) / slot_size)
+    slots = lambda t: F.explode(F.sequence(F.floor((F.col(t) - size) / slot_size), F.floor((F.col(t) + size) / slot_size)))
+    near = lambda t, u: F.abs(F.col(t) - F.col(u)) <= size
+    with IntermediateTables(rts.sparkSession) as tables:
+        retweets = tables.cut(rts.where("original_id IS NOT NULL AND user_id IS NOT NULL").select(
+            "original_id", "user_id", F.unix_micros("created_at").alias("t")).distinct())
+        total = retweets.agg(F.count(F.lit(1))).scalar()
+        users = tables.cut(
+            retweets.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("original_id").alias("n_originals"))
+            .where(F.col("n_originals") >= min_originals)
+            .select("user_id", ((F.col("n") * F.col("n") > total) | F.lit(min_originals < 2)).alias("busy")))
+        active = tables.cut(retweets.join(users, "user_id"))
+
+        one = active.where("NOT busy").select("user_id", F.col("original_id").alias("g"), F.col("t").alias("t_g"))
+        both = one.join(one.toDF("user_id", "h", "t_h"), "user_id").where("g < h")
+        here = both.withColumn("slot_g", slot("t_g")).withColumn("slot_h", slot("t_h"))
+        there = (both.toDF("other", "g", "s_g", "h", "s_h").withColumn("slot_g", slots("s_g"))
+                 .withColumn("slot_h", slots("s_h")))
+        shared = (here.join(there, ["g", "h", "slot_g", "slot_h"])
+                  .where((F.col("user_id") < F.col("other")) & near("t_g", "s_g") & near("t_h", "s_h"))
+                  .select(F.col("user_id").alias("user_a"), F.col("other").alias("user_b"), "g", "h")
+                  .repartition("user_a", "user_b").distinct())
+        # Of k shared posts there are k * (k - 1) / 2 pairs, which gives k.
+        pairs = shared.groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("n")).select(
+            "user_a", "user_b", F.round((1 + F.sqrt(1 + 8 * F.col("n"))) / 2).cast("long").alias("n_originals"))
+
+        met = (active.where("busy").select("original_id", "user_id", "t", slot("t").alias("slot"))
+               .join(active.select("original_id", F.col("user_id").alias("other"), F.col("t").alias("s"), slots("t").alias("slot")),
+                     ["original_id", "slot"])
+               .where((F.col("user_id") != F.col("other")) & near("t", "s"))
+               .select(F.least("user_id", "other").alias("user_a"), F.greatest("user_id", "other").alias("user_b"), "original_id")
+               .distinct().groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("n_originals")))
+        return tables.keep(pairs.unionByName(met).where(F.col("n_originals") >= min_originals))
 
 
 def _counter_lines(rts: DataFrame) -> DataFrame:

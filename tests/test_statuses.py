@@ -306,3 +306,12 @@ def test_coordinated_retweeters_on_made_up_rows(spark):
         "original_id", "user_id", "timestamp_micros(bigint(round(s * 1000000))) AS created_at")
     assert sorted(map(tuple, st.coordinated_retweeters(rts).collect())) == [(7, 8, 2), (7, 9, 2)]
     assert st.coordinated_retweeters(rts.limit(0)).count() == 0
+
+
+def test_one_popular_post_makes_no_pairs(spark):
+    """Everybody retweets one post in the same second, and one more that nobody else does."""
+    rts = spark.range(40_000).selectExpr("explode(array(-1, id)) AS original_id", "id AS user_id",
+                                         "timestamp_seconds(id % 2) AS created_at")
+    pair = spark.sql("SELECT o AS original_id, u AS user_id, timestamp_seconds(1) AS created_at "
+                     "FROM VALUES (-1L), (-2L) AS a(o), VALUES (50000L), (50001L) AS b(u)")
+    assert list(map(tuple, st.coordinated_retweeters(rts.unionByName(pair)).collect())) == [(50000, 50001, 2)]
