@@ -152,6 +152,45 @@ def leaderboard(scores: DataFrame, score: str, k: int = 5) -> DataFrame:
                          *score_keys(score), F.col("score").cast("long"))
 
 
+def slide_leaderboards(slides: DataFrame, score: str, k: int = 5, length_s: int = 60, slide_s: int = 1,
+                       after: int | None = None, until: int | None = None) -> DataFrame:
+    """``leaderboard`` straight from slides, for large streams. ``after`` and
+    ``until`` limit the windows by the time of their last slide, in microseconds.
+
+    A key's score changes only where one of its slides enters or leaves the window.
+    Of keys whose score stays the same over the same stretch of windows, only the
+    first ``k`` can be on a leaderboard. So only they are repeated for each window,
+    and a block of windows has a bounded number of stretches, however many keys.
+    """
+    n, slide = length_s // slide_s, slide_s * 1_000_000
+    values = [name for name in ("_hi", "_lo", "_n") if name in slides.columns]
+    blocks = F.sequence(F.expr(f"floor((_last - {n - 1}) / {n})"), F.expr(f"floor(_last / {n})"))
+    first = f"window_block * {n}" if after is None else f"greatest(window_block * {n}, {after // slide - n + 2})"
+    past = f"window_block * {n} + {n}" if until is None else f"least(window_block * {n} + {n}, {until // slide - n + 2})"
+    held = f"filter(_slides, s -> s._last BETWEEN f AND f + {n - 1})"
+    if score == "counter_spread":
+        total = f"array_max(transform({held}, s -> s._hi)) - array_min(transform({held}, s -> s._lo))"
+    else:
+        total = f"nullif(aggregate({held}, 0L, (sum, s) -> sum + s._n), 0L)"
+    stretches = (
+        slides.withColumn("_last", F.expr(f"unix_micros(bucket) div {slide}"))
+        .withColumn("window_block", F.explode(blocks))
+        .groupBy("window_block", *score_keys(score)).agg(F.collect_list(F.struct("_last", *values)).alias("_slides"))
+        .withColumn("_first", F.expr(first)).withColumn("_past", F.expr(past))
+        .withColumn("_from", F.expr(
+            f"array_sort(array_distinct(filter(flatten(transform(_slides, s -> array("
+            f"greatest(s._last - {n - 1}, _first), greatest(s._last + 1, _first)))), f -> f < _past)))"))
+        .select("window_block", *score_keys(score), F.expr(
+            f"inline(transform(_from, (f, i) -> struct(f AS _start, coalesce(get(_from, i + 1), _past) - 1 AS _end, "
+            f"{total} AS score)))"))
+        .where("score IS NOT NULL"))
+    kept = top_k(stretches, ["window_block", "_start", "_end"], score_order(score), k)
+    windows = kept.withColumn("_start", F.explode(F.sequence("_start", "_end"))).select(
+        "window_block", F.timestamp_micros(F.col("_start") * slide).alias("window_start"),
+        F.timestamp_micros(F.col("_start") * slide + length_s * 1_000_000).alias("window_end"), *score_keys(score), "score")
+    return leaderboard(windows, score, k)
+
+
 # ------------------------------------------------------------ summaries
 
 def status_texts(statuses: DataFrame) -> DataFrame:

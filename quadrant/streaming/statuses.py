@@ -204,10 +204,9 @@ def start_trending(stream: DataFrame, score: str, out: str, checkpoint: str, k:
         slides = spark.read.schema(batch.schema).parquet(path)
         last = slides.agg(F.max(micros)).first()[0]
         # A window is complete with its last slide.
-        last_slide = F.unix_micros("window_end") - slide_s * 1_000_000
-        windows = st.combine_slides(slides.where("original_text IS NOT NULL"), score, length_s, slide_s).where(
-            (last_slide > (-1 << 62 if published is None else published)) & (last_slide <= last))
-        st.leaderboard(windows, score, k).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        boards = st.slide_leaderboards(slides.where("original_text IS NOT NULL"), score, k, length_s, slide_s,
+                                       after=published, until=last)
+        boards.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
         recent.created.append(path)
         recent.drop_oldest(2)
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from quadrant.functions import floor_to_seconds
 from quadrant.operators import statuses as st
 from quadrant.plans import statuses as plans
 from quadrant.plans import streams
@@ -315,3 +316,19 @@ def test_one_popular_post_makes_no_pairs(spark):
     pair = spark.sql("SELECT o AS original_id, u AS user_id, timestamp_seconds(1) AS created_at "
                      "FROM VALUES (-1L), (-2L) AS a(o), VALUES (50000L), (50001L) AS b(u)")
     assert list(map(tuple, st.coordinated_retweeters(rts.unionByName(pair)).collect())) == [(50000, 50001, 2)]
+
+
+@pytest.mark.parametrize("score", st.SCORES)
+def test_leaderboards_from_slides_equal_those_of_each_window(spark, score):
+    """Made-up retweets with many ties, also for other lengths and a part of the windows."""
+    rts = spark.range(3_000).selectExpr(
+        "timestamp_millis(pmod(xxhash64(id, 1), 200000)) AS created_at", "concat('t', pmod(xxhash64(id, 2), 40)) AS original_text",
+        "pmod(xxhash64(id, 3), 4) AS retweet_count")
+    for length_s, slide_s in ((60, 1), (20, 5)):
+        slides = st.slide_scores(rts, score, floor_to_seconds(F.col("created_at"), slide_s)).cache()
+        want = st.leaderboard(st.window_scores(rts, score, length_s, slide_s), score)
+        last = F.unix_micros("window_end") - slide_s * 1_000_000
+        for after, until in ((None, None), (50_000_000, 100_000_000)):
+            got = st.slide_leaderboards(slides, score, 5, length_s, slide_s, after, until)
+            some = want if after is None else want.where((last > after) & (last <= until))
+            assert sorted(map(tuple, got.collect())) == sorted(map(tuple, some.collect()))
