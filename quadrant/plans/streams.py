@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quadrant.session import scratch_path
 from quadrant.sources import read_table_stream
+from quadrant.sources.tables import table_path
 from quadrant.streaming import pagecounts as pcs
 from quadrant.streaming import statuses as sts
 
@@ -15,18 +16,28 @@ INGEST_COLUMNS = ["status_id", "created_at", "received_at", "user_id", "lang", "
                   "original_id", "original_text", "retweet_count", "is_broken_retweet"]
 
 
-def _stream_session(spark: SparkSession) -> SparkSession:
-    """A session for replays. A stream's state is cut into as many parts as its
-    session has shuffle partitions, for good, and each costs time in every batch."""
+#: Bytes of a replayed table for each part of its stream's state.
+STATE_PART_BYTES = 8 << 20
+
+
+def _stream_session(spark: SparkSession, folder: str) -> SparkSession:
+    """A session for replays of the statuses in ``folder``. A stream's state is cut
+    into as many parts as its session has shuffle partitions, for good. Each costs
+    time in every batch, so there are only as many as the table needs. The state
+    lies on disk, since a large replay's doesn't fit in memory."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, "statuses"))
+    size = path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
     session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "8")
+    session.conf.set("spark.sql.shuffle.partitions", str(max(8, size // STATE_PART_BYTES)))
+    session.conf.set("spark.sql.streaming.stateStore.providerClass",
+                     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     return session
 
 
 def _ingested(spark: SparkSession, folder: str) -> str:
     """Ingest the status stream into a fresh folder."""
     out = scratch_path(spark, "status-ingest")
-    statuses = read_table_stream(_stream_session(spark), folder, "statuses")
+    statuses = read_table_stream(_stream_session(spark, folder), folder, "statuses")
     sts.start_status_ingest(statuses, out, f"{out}/_checkpoint").awaitTermination()
     return out
 
@@ -86,7 +97,7 @@ def status_text_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFr
 def _trending(spark: SparkSession, folder: str, score: str) -> DataFrame:
     """Replay the status stream through the ingest job and the leaderboard job,
     tell the latter that the stream has ended, and return all it published."""
-    ingested, out, session = _ingested(spark, folder), scratch_path(spark, "trending"), _stream_session(spark)
+    ingested, out, session = _ingested(spark, folder), scratch_path(spark, "trending"), _stream_session(spark, folder)
     # All of a replay is read in one batch, so the end can be marked from the start.
     sts.end_stream(session, f"{out}/marks")
     sts.start_trending(sts.read_ingested_stream(session, ingested), score, f"{out}/boards", f"{out}/_checkpoint",
