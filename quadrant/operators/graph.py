@@ -160,12 +160,12 @@ def shared_titles(memberships: DataFrame) -> DataFrame:
 
     one, other = (memberships.join(busy, "entity", "left_anti").select("entity", F.col("grp").alias(g)) for g in "gh")
     holders = one.join(other, "entity").where("g < h")
-    shared = holders.groupBy("g", "h").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
-    holders = holders.join(shared, ["g", "h"])
     # Of k shared titles there are k * (k - 1) / 2 pairs, which gives k.
-    pairs = (holders.withColumnRenamed("entity", "a").join(holders.withColumnRenamed("entity", "b"), ["g", "h"])
-             .where("a != b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("_n"))
-             .select("a", "b", F.round((1 + F.sqrt(1 + 8 * F.col("_n"))) / 2).cast("long").alias("n_shared")))
+    once = (holders.withColumnRenamed("entity", "a").join(holders.withColumnRenamed("entity", "b"), ["g", "h"])
+            .where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("_n"))
+            .select("a", "b", F.round((1 + F.sqrt(1 + 8 * F.col("_n"))) / 2).cast("long").alias("n_shared")))
+    both = F.inline(F.array(F.struct("a", "b", "n_shared"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "n_shared")))
+    pairs = once.select(both)
 
     met = (memberships.join(busy, "entity").withColumnRenamed("entity", "a")
            .join(memberships.withColumnRenamed("entity", "b"), "grp").where("a != b")
