@@ -91,7 +91,8 @@ def test_parts_in_different_earlier_documents(spark):
     # Every short run of the passage is in some document before the first that has it all.
     texts |= {10 + k: fresh(20) + other[at:at + 20] + fresh(20) for k, at in enumerate(range(0, 40, 10))}
     texts |= {20: fresh(30) + other + fresh(30), 21: other[:25] + fresh(9) + other[25:], 22: fresh(7) + other + fresh(7)}
-    assert reported(spark, texts) == {4: [(20, 80, 3)], 7: [(0, 60, 3)], 22: [(7, 57, 20)]}
+    # Document 21 has it with 9 words put in, so 50 of 59 words agree.
+    assert reported(spark, texts) == {4: [(20, 80, 3)], 7: [(0, 60, 3)], 21: [(0, 59, 20)], 22: [(7, 57, 20)]}
 
 
 def test_passages_with_many_changed_words(spark):
@@ -124,3 +125,30 @@ def test_each_copy_in_a_document_is_found(spark):
     found = reported(spark, texts)
     assert {(a, b) for a, b, _ in found[2]} == {(0, 60), (160, 220)}
     assert {(a, b) for a, b, _ in found[3]} == {(140, 200)}
+
+
+def test_changed_copies_of_a_passage_whose_halves_come_first(spark):
+    rng = np.random.default_rng(4)
+    fresh = lambda n: made_up_words(rng, n)
+    texts, changed = {}, {}
+    for k in range(0, 400, 10):
+        whole = fresh(60)
+        copy = list(whole)
+        for at in rng.choice(60, 3, replace=False):
+            copy[at] = fresh(1)[0]
+        texts |= {k: fresh(20) + whole[:30] + fresh(20), k + 1: fresh(20) + whole[30:] + fresh(20),
+                  k + 2: fresh(30) + whole + fresh(30), k + 3: fresh(25) + copy + fresh(25)}
+        changed[k + 3] = k + 2
+    found = reported(spark, texts)
+    assert {doc_id: {other for _, _, other in spans} for doc_id, spans in found.items()} == {
+        doc_id: {other} for doc_id, other in changed.items()}
+
+
+def test_passage_whose_parts_are_paired_in_earlier_documents(spark):
+    rng = np.random.default_rng(5)
+    fresh = lambda n: made_up_words(rng, n)
+    a, b, c = fresh(20), fresh(20), fresh(20)
+    changed = a[:10] + fresh(1) + a[11:] + b[:10] + fresh(1) + b[11:] + c
+    texts = {1: fresh(50) + a + b + fresh(50), 2: fresh(50) + b + c + fresh(50), 3: fresh(50) + a + c + fresh(50),
+             4: fresh(50) + a + b + c + fresh(50), 5: fresh(50) + changed + fresh(50)}
+    assert reported(spark, texts) == {5: [(50, 110, 4)]}
