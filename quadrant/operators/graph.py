@@ -145,34 +145,80 @@ class Credits(NamedTuple):
         return cls(by_entity, tables.cut_by(by_entity, "grp"))
 
 
-def shared_titles(memberships: DataFrame) -> DataFrame:
-    """``(a, b, n_shared)`` for every ordered pair of people who share two or
-    more of the distinct ``memberships (entity, grp)``.
+class Numbered(NamedTuple):
+    """Distinct memberships with numbers for people and titles, which are shorter
+    than names wherever rows are moved."""
 
-    People who share two titles share a pair of titles, of which somebody with k
-    titles has k * (k - 1) / 2. So only people with up to the square root of all
-    memberships look for partners that way. The few with more meet everybody in
-    their titles directly.
+    m: DataFrame       #: ``(entity, grp)``, both numbers
+    people: DataFrame  #: ``(entity, name)``
+
+    @classmethod
+    def written(cls, memberships: DataFrame, tables: IntermediateTables) -> Numbered:
+        named = tables.cut(distinct_memberships(memberships))
+        number = F.monotonically_increasing_id()
+        people = tables.cut(named.select(F.col("entity").alias("name")).distinct().withColumn("entity", number))
+        titles = tables.cut(named.select(F.col("grp").alias("title")).distinct().withColumn("grp", number))
+        m = (named.toDF("name", "title").join(people, "name").join(titles, "title").select("entity", "grp"))
+        return cls(tables.cut(m), people)
+
+    def named(self, rows: DataFrame, column: str = "entity") -> DataFrame:
+        """``rows`` with names for the numbers in ``column``."""
+        names = self.people.select(F.col("entity").alias(column), "name")
+        return rows.join(names, column).drop(column).withColumnRenamed("name", column)
+
+
+def shared_pairs(m: DataFrame, tables: IntermediateTables) -> DataFrame:
+    """``(a, b, n_shared)`` for every pair of people, once, who share two or more of
+    the distinct memberships ``m (entity, grp)``, both numbers.
+
+    Whole casts go to where a person's titles are put together, and pairs are
+    counted there. That would be too much for a title whose cast is larger than the
+    square root of all memberships. There are few of these, at most that root again.
+    Who shares one of them counts only with another title in common: a smaller one,
+    where the pair is met anyway, or a second large one. So people meet on pairs of
+    large titles, and what they share of those is looked up in the end.
     """
-    size = memberships.agg(F.count(F.lit(1))).scalar()
-    n_titles = memberships.groupBy("entity").agg(F.count(F.lit(1)).alias("_n"))
-    busy = n_titles.where(F.col("_n") * F.col("_n") > size).select("entity")
-
-    one, other = (memberships.join(busy, "entity", "left_anti").select("entity", F.col("grp").alias(g)) for g in "gh")
-    holders = one.join(other, "entity").where("g < h")
-    # Of k shared titles there are k * (k - 1) / 2 pairs, which gives k.
-    once = (holders.withColumnRenamed("entity", "a").join(holders.withColumnRenamed("entity", "b"), ["g", "h"])
-            .where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("_n"))
-            .select("a", "b", F.round((1 + F.sqrt(1 + 8 * F.col("_n"))) / 2).cast("long").alias("n_shared")))
-    both = F.inline(F.array(F.struct("a", "b", "n_shared"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "n_shared")))
-    pairs = once.select(both)
-
-    met = (memberships.join(busy, "entity").withColumnRenamed("entity", "a")
-           .join(memberships.withColumnRenamed("entity", "b"), "grp").where("a != b")
-           .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_shared")).where("n_shared > 1"))
-    back = met.join(busy.withColumnRenamed("entity", "b"), "b", "left_anti").select(
-        F.col("b").alias("a"), F.col("a").alias("b"), "n_shared")
-    return pairs.unionByName(met).unionByName(back)
+    casts = m.groupBy("grp").agg(F.count(F.lit(1)).alias("_n"))
+    size = m.agg(F.count(F.lit(1))).scalar()
+    large = tables.cut(m.join(casts.where(F.col("_n") * F.col("_n") > size).select("grp"), "grp")
+                       .groupBy("entity").agg(F.sort_array(F.collect_list("grp")).alias("large")))
+    small = m.join(casts.where((F.col("_n") > 1) & (F.col("_n") * F.col("_n") <= size)).select("grp"), "grp")
+    # The last bit of a member tells whether they are in a large title.
+    member = (2 * F.col("entity") + F.col("in_large").isNotNull().cast("long")).alias("member")
+    cast = F.sort_array(F.collect_list("member")).alias("cast")
+    in_small = (small.join(large.select("entity", F.lit(1).alias("in_large")), "entity", "left")
+                .select("grp", member).groupBy("grp").agg(cast).select("cast", F.lit(1).alias("small")))
+    two = F.explode(F.flatten(F.transform("large", lambda g: F.transform(
+        F.filter("large", lambda h: h > g), lambda h: F.struct(g.alias("g"), h.alias("h"))))))
+    in_two = (large.where(F.size("large") > 1).select((2 * F.col("entity") + 1).alias("member"), two.alias("two"))
+              .groupBy("two").agg(cast).select("cast", F.lit(0).alias("small")))
+    after = (in_small.unionByName(in_two).select("small", "cast", F.posexplode("cast").alias("at", "a"))
+             .where(F.col("at") + 1 < F.size("cast"))
+             .select("a", "small", F.slice("cast", F.col("at") + 2, F.size("cast")).alias("after")))
+    pairs = (after.repartition("a").select("a", "small", F.explode("after").alias("b"))
+             .groupBy("a", "b").agg(F.sum("small").alias("n_shared")))
+    both_large = (F.col("a") % 2 == 1) & (F.col("b") % 2 == 1)
+    pairs = tables.cut(pairs.where((F.col("n_shared") > 1) | both_large).select(
+        F.shiftright("a", 1).alias("a"), F.shiftright("b", 1).alias("b"), "n_shared", both_large.alias("look")))
+    looked = (pairs.where("look").join(large.toDF("a", "_a"), "a").join(large.toDF("b", "_b"), "b")
+              .withColumn("n_shared", F.col("n_shared") + F.size(F.array_intersect("_a", "_b"))))
+    columns = ["a", "b", "n_shared"]
+    return pairs.where("NOT look").select(columns).unionByName(looked.where("n_shared > 1").select(columns))
+
+
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each of ``pairs (a, b, n_shared)`` as (a, b) and as (b, a)."""
+    return pairs.select(F.inline(F.array(
+        F.struct("a", "b", "n_shared"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "n_shared"))))
+
+
+def shared_titles(memberships: DataFrame) -> DataFrame:
+    """``(a, b, n_shared)`` for every ordered pair of people who share two or
+    more of the distinct ``memberships (entity, grp)``."""
+    with IntermediateTables(memberships.sparkSession) as tables:
+        numbered = Numbered.written(memberships, tables)
+        named = numbered.named(numbered.named(shared_pairs(numbered.m, tables), "a"), "b")
+        return both_ways(tables.keep(named))
 
 
 def collaborator_parts(values: DataFrame, credits: Credits, shared: DataFrame) -> DataFrame:
@@ -192,16 +238,25 @@ def collaborator_sums(values: DataFrame, credits: Credits, shared: DataFrame) ->
     return collaborator_parts(values, credits, shared).groupBy("entity").agg(F.sum("part").alias("total"))
 
 
+def _counts(m: DataFrame, tables: IntermediateTables) -> DataFrame:
+    """``(entity, n_collaborators)`` of numbered memberships."""
+    ones = m.select("entity").distinct().withColumn("y", F.lit(1).cast("long"))
+    shared = both_ways(shared_pairs(m, tables))
+    return collaborator_sums(ones, Credits(m, m), shared).withColumnRenamed("total", "n_collaborators")
+
+
 def collaborator_counts(memberships: DataFrame) -> DataFrame:
     """``(entity, n_collaborators)`` for every person, 0 included."""
-    m = distinct_memberships(memberships)
-    ones = m.select("entity").distinct().withColumn("y", F.lit(1).cast("long"))
-    return collaborator_sums(ones, Credits(m, m), shared_titles(m)).withColumnRenamed("total", "n_collaborators")
+    with IntermediateTables(memberships.sparkSession) as tables:
+        numbered = Numbered.written(memberships, tables)
+        return tables.keep(numbered.named(_counts(numbered.m, tables)).select("entity", "n_collaborators"))
 
 
 def collaborator_count_distribution(memberships: DataFrame) -> DataFrame:
     """How many people have each number of distinct collaborators (0 included)."""
-    return collaborator_counts(memberships).groupBy("n_collaborators").agg(F.count(F.lit(1)).alias("n_entities"))
+    with IntermediateTables(memberships.sparkSession) as tables:
+        counts = _counts(Numbered.written(memberships, tables).m, tables)
+        return tables.keep(counts.groupBy("n_collaborators").agg(F.count(F.lit(1)).alias("n_entities")))
 
 
 def most_connected(memberships: DataFrame, k: int = 20) -> DataFrame:
@@ -460,14 +515,15 @@ def pagerank(memberships: DataFrame, damping: float = 0.85, tol: float = 3e-3,
     ``RuntimeError`` if ``max_iter`` iterations don't get there.
     """
     with IntermediateTables(memberships.sparkSession) as scope:
-        credits = Credits.written(memberships, scope)
-        shared = scope.cut_by(shared_titles(credits.by_entity), "b")
+        numbered = Numbered.written(memberships, scope)
+        credits = Credits.written(numbered.m, scope)
+        shared = scope.cut_by(both_ways(shared_pairs(numbered.m, scope)), "b")
         ones = credits.by_entity.select("entity").distinct().withColumn("y", F.lit(1).cast("long"))
         degrees, stats = scope.cut_observed(
             collaborator_sums(ones, credits, shared).where("total > 0"),
             {"n": F.count(F.lit(1)), "m": F.sum("total")})
         if not stats["n"]:
-            return scope.keep(degrees.select("entity", F.lit(0.0).alias("rank")))
+            return scope.keep(numbered.named(degrees).select("entity", F.lit(0.0).alias("rank")))
         start = F.col("total") / F.lit(float(stats["m"]))
         ranks = degrees.select("entity", "total", start.alias("rank"), start.alias("before"))
         step = 1.0
@@ -487,7 +543,7 @@ def pagerank(memberships: DataFrame, damping: float = 0.85, tol: float = 3e-3,
             ranks, moved = scope.cut_observed(new, {"by": change})
             if moved["by"] < tol:
                 total = ranks.agg(F.sum("rank")).scalar()
-                return scope.keep(ranks.select("entity", (F.col("rank") / total).alias("rank")))
+                return scope.keep(numbered.named(ranks).select("entity", (F.col("rank") / total).alias("rank")))
         raise RuntimeError(f"ranks still moved by {moved['by']:.2g} of themselves after {max_iter} iterations")
 
 

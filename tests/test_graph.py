@@ -345,3 +345,15 @@ def test_hops_move_only_the_frontier(spark):
         plan = hop.hint("merge").join(credits.by_grp, "grp")._jdf.queryExecution().executedPlan().toString()
     exchanged = [part for part in plan.split("Exchange hashpartitioning")[1:]]
     assert len(exchanged) == 2 and plan.count("Bucketed: true") == 2
+
+
+def test_shared_titles_among_large_casts(spark):
+    """Made-up credits: pairs that share two large titles, or a large and a small one."""
+    rows = [(f"p{k}", title) for k in range(60) for title, holds in (
+        ("large", k < 40), ("larger", k >= 20), ("largest", k % 3 > 0), (f"small{k % 25}", True), (f"own{k}", True)) if holds]
+    m = spark.createDataFrame(rows, "entity string, grp string")
+    titles = defaultdict(set)
+    for entity, grp in rows:
+        titles[entity].add(grp)
+    wanted = {(a, b, len(titles[a] & titles[b])) for a in titles for b in titles if a != b and len(titles[a] & titles[b]) > 1}
+    assert {tuple(row) for row in g.shared_titles(m).collect()} == wanted
