@@ -281,8 +281,11 @@ def largest_casts(memberships: DataFrame, k: int = 20) -> DataFrame:
 def repeat_collaborations(memberships: DataFrame, min_shared: int = 2) -> DataFrame:
     """Unordered pairs (a < b) sharing at least ``min_shared`` distinct titles,
     of which there must be two or more."""
-    shared = shared_titles(distinct_memberships(memberships))
-    return shared.where((F.col("a") < F.col("b")) & (F.col("n_shared") >= min_shared))
+    with IntermediateTables(memberships.sparkSession) as tables:
+        numbered = Numbered.written(memberships, tables)
+        shared = shared_pairs(numbered.m, tables).where(F.col("n_shared") >= min_shared)
+        named = numbered.named(numbered.named(shared, "a"), "b")
+        return tables.keep(named.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "n_shared"))
 
 
 # ---------------------------------------------------------------- searches
