@@ -1,13 +1,11 @@
 """Group documents whose word shingles are nearly the same.
 
-Two sets of shingles that are similar enough must have one in common among the
-few that come first in any fixed order of all shingles. So only these first ones
-are shuffled. All documents that have one in common meet in a block, under the
-name of one of them. Frequent shingles come last in the order, which keeps blocks
-small.
-
-Similar sets are also of similar size. So a large block, whose sets have a common
-passage but little else, is cut into classes of sizes.
+The shingles of a set are dealt into parts by their hashes. Similar sets differ in
+few shingles, so if there are more parts than these, some parts are the same in
+both. A set is known by its largest parts, just as many as it takes for similar sets
+to have one in common. All sets that share one meet in a block, under the name of one
+of them. A part has several shingles, so that sets with a common passage or common
+phrases, but little else, seldom meet.
 
 Blocks first compare parity sketches of the sets, two to four bits for each shingle. Two
 sets differ in at least as many shingles as their sketches differ in bits, so no
@@ -20,25 +18,22 @@ that connect sets, not all pairs, so that large groups of copies stay cheap.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadrant.llm.arrays import LOWER, Words, mix, shingles, slices, words
+from quadrant.llm.arrays import Words, mix, ranges, shingles, slices, words
 from quadrant.llm.prefix_tree import PrefixTree
 from quadrant.operators.components import connected
 from quadrant.session import IntermediateTables
 
 #: Sets that meet in one task. Larger blocks are cut; see ``_strays``.
 BLOCK_SETS = 256
-SAMPLE_DOCS = 5_000
-FREQUENT = 200_000
 
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,13 +79,11 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     """
     with IntermediateTables(docs.sparkSession) as tables:
         docs = docs.select(F.col("doc_id").cast("long"), "text")
-        first = docs.sparkSession.sparkContext.broadcast(_frequent(docs, size))
         sets = tables.cut(docs.mapInArrow(
-            _first_shingles(size, percent, first),
-            "doc_id long, n_shingles long, set_id long, first array<long>, parity binary"))
+            _described(size, percent), "doc_id long, n_shingles long, set_id long, parts array<long>, parity binary"))
         one = tables.cut(sets.where("doc_id IS NOT NULL").groupBy("set_id")
                          .agg(F.min("doc_id").alias("doc_id"), F.first("parity").alias("parity")))
-        maybe = _link_blocks(_blocks(sets, percent, tables), lambda blocks: _close_sketches(blocks.join(one, "set_id"), percent), tables)
+        maybe = _link_blocks(_blocks(sets, tables), lambda blocks: _close_sketches(blocks.join(one, "set_id"), percent), tables)
         texts = tables.cut(one.join(maybe.select(F.col("node").alias("set_id")), "set_id").select("set_id", "doc_id")
                            .join(docs, "doc_id").select("set_id", "text"))
         labels = _link_blocks(maybe.select(F.col("root").alias("block"), F.col("node").alias("set_id")),
@@ -103,48 +96,59 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
             F.when(F.col("doc_id").isNotNull(), F.coalesce("smallest", "doc_id")).alias("component_id")))
 
 
-def _frequent(docs: DataFrame, size: int) -> np.ndarray:
-    """Shingles that several documents of a sample have, the most frequent last.
-    The sample is about SAMPLE_DOCS rows; it decides only the order of shingles,
-    on which speed depends but no result."""
-    share = SAMPLE_DOCS / max(SAMPLE_DOCS, docs.count())
-    sample = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("order")), F.lit(1_000_000)) < int(share * 1_000_000))
-
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            yield pa.RecordBatch.from_pydict({"shingle": shingle_sets(batch.column("text"), size)[0].view(np.int64)})
-
-    top = (sample.mapInArrow(members, "shingle long").groupBy("shingle").agg(F.count("*").alias("n"))
-           .where("n > 2").orderBy(F.desc("n"), "shingle").limit(FREQUENT).select("shingle").toPandas())
-    return top.shingle.to_numpy(np.int64).view(np.uint64)[::-1]
-
-
-def _first_shingles(size: int, percent: int, frequent):
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_hash = np.argsort(frequent.value)
-        known = frequent.value[by_hash]
+def _described(size: int, percent: int):
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets, rows = shingle_sets(batch.column("text"), size)
             counts = np.diff(rows)
-            rank = np.zeros(len(sets), np.int64)
-            if len(known):
-                place = np.minimum(np.searchsorted(known, sets), len(known) - 1)
-                rank = np.where(known[place] == sets, by_hash[place] + 1, 0)
-            of = np.repeat(np.arange(batch.num_rows), counts)
-            order = np.lexsort((rank, of))  # stable, so by hash where ranks are equal
-            # A similar set lacks at most n - ceil(n * percent / 100) of these n.
-            needed = counts - -(-counts * percent // 100) + (counts > 0)
-            within = np.arange(len(sets)) - rows[:-1][of]
-            kept = sets[order][within < needed[of]]
-            hashes = pa.array(set_hashes(sets, rows).view(np.int64), mask=counts == 0)
-            parity = _parity_sketches(sets, of, counts)
-            offsets = np.append(0, np.cumsum(needed)).astype(np.int32)
+            parts, of = largest_parts(sets, rows, percent)
+            offsets = np.searchsorted(of, np.arange(batch.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts), hashes,
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(kept.view(np.int64))), parity],
-                names=["doc_id", "n_shingles", "set_id", "first", "parity"])
+                [batch.column("doc_id"), pa.array(counts),
+                 pa.array(set_hashes(sets, rows).view(np.int64), mask=counts == 0),
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(parts.view(np.int64))),
+                 _parity_sketches(sets, np.repeat(np.arange(batch.num_rows), counts), counts)],
+                names=["doc_id", "n_shingles", "set_id", "parts", "parity"])
 
-    return first
+    return described
+
+
+def largest_parts(sets: np.ndarray, rows: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the parts by which each set is known, and the row of each. Any two
+    different sets with a similarity of ``percent`` or more have one in common.
+
+    Sets of 2**k shingles, up to twice as many, have the same number of parts. A
+    smaller set that may be similar to some of these is dealt into that number too.
+    If two sets differ in d shingles, at most d parts differ. So the largest part that
+    is the same in both is among the d + 1 largest of either.
+    """
+    counts = np.diff(rows)
+    total = np.append(np.uint64(0), np.cumsum(mix(sets)))
+    found, of = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    least = 1 << np.floor(np.log2(np.maximum(counts, 1))).astype(np.int64)
+    while len(mine := np.flatnonzero((counts > 0) & (percent * least <= 100 * counts))):
+        n = counts[mine]
+        most = 2 * (100 - percent) * (2 * least[mine] - 1) // (100 + percent)
+        differ = np.minimum(most, n * (100 - percent) // percent)
+        # A few more than needed, so that empty and small parts can be left out.
+        parts = most + most // 8 + 2
+        before = np.cumsum(parts) - parts
+        members = ranges(rows[:-1][mine], n)
+        # Sets are sorted, and so are the parts of their members.
+        part = (sets[members] >> np.uint64(32)) * np.repeat(parts, n).astype(np.uint64) >> np.uint64(32)
+        sizes = np.bincount(np.repeat(before, n) + part.astype(np.int64), minlength=int(parts.sum()))
+        row = np.repeat(np.arange(len(mine)), parts)
+        number = np.arange(len(row)) - before[row]
+        end = np.cumsum(sizes) - (np.cumsum(n) - n)[row] + rows[:-1][mine][row]
+        hashes = mix((total[end] - total[end - sizes]) ^ mix((parts[row] << 32 | number).astype(np.uint64)))
+        order = np.lexsort((-sizes, row))
+        kept = order[number < np.where(differ > 0, differ + 1, 0)[row]]
+        found.append(hashes[kept])
+        of.append(mine[row[kept]])
+        least = 2 * least
+    found, of = np.concatenate(found), np.concatenate(of)
+    order = np.argsort(of, kind="stable")
+    return found[order], of[order]
 
 
 def _parity_sketches(sets: np.ndarray, of: np.ndarray, counts: np.ndarray) -> pa.Array:
@@ -160,27 +164,14 @@ def _parity_sketches(sets: np.ndarray, of: np.ndarray, counts: np.ndarray) -> pa
                      for n, a, b in zip(counts, starts, bits)], pa.binary())
 
 
-def _blocks(sets: DataFrame, percent: int, tables: IntermediateTables) -> DataFrame:
-    """``(block, set_id)``: the sets that have a first shingle in common with the
-    set ``block``, which has the smallest id among those with that shingle.
-
-    A block of more than BLOCK_SETS is cut into classes of sizes, each a block
-    named by its own smallest set. A class is as wide as the sizes of similar sets
-    can differ, and every set is in the next class too, so similar sets always meet.
-    """
-    by_shingle = sets.where("doc_id IS NOT NULL").select(F.explode("first").alias("shingle"), "set_id", "n_shingles")
-    shared = (by_shingle.groupBy("shingle").agg(F.min("set_id").alias("block"), F.max("set_id").alias("other"))
-              .where("block < other").drop("other"))
-    members = tables.cut(by_shingle.join(shared, "shingle").select("block", "set_id", "n_shingles").distinct())
-    large = members.groupBy("block").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK_SETS).select("block")
-    # A little wider than exact, so that rounding can't part similar sets.
-    size = F.floor(F.log("n_shingles") / (1.001 * math.log(100 / percent) + 1e-6))
-    classes = F.array(size, size + 1)
-    sized = members.join(large, "block").select("block", "set_id", F.explode(classes).alias("sizes"))
-    names = sized.groupBy("block", "sizes").agg(F.min("set_id").alias("name"), F.max("set_id").alias("other"))
-    cut = (sized.join(names.where("name < other"), ["block", "sizes"]).select(F.col("name").alias("block"), "set_id")
-           .distinct())
-    return members.join(large, "block", "left_anti").select("block", "set_id").unionByName(cut)
+def _blocks(sets: DataFrame, tables: IntermediateTables) -> DataFrame:
+    """``(block, set_id)``: the sets that have a part in common with the set
+    ``block``, which has the smallest id among those with that part."""
+    by_part = sets.where("doc_id IS NOT NULL").select(F.explode("parts").alias("part"), "set_id")
+    smallest = F.first("set_id").over(Window.partitionBy("part").orderBy("set_id"))
+    others = tables.cut(by_part.select("set_id", smallest.alias("block")).where("block < set_id")
+                        .select("block", "set_id").distinct())
+    return others.unionByName(others.select("block", F.col("block").alias("set_id")).distinct())
 
 
 def _link_blocks(members: DataFrame, link: Callable[[DataFrame], DataFrame], tables: IntermediateTables) -> DataFrame:

@@ -79,3 +79,25 @@ def test_repeated_rows_and_empty_table(spark):
     rows = nd.group_near_duplicates(documents(spark, [(7, "same text"), (7, "same text"), (9, "other words")])).collect()
     assert sorted((r.doc_id, r.component_id) for r in rows) == [(7, 7), (7, 7), (9, 9)]
     assert nd.group_near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
+
+
+@pytest.mark.parametrize("percent,share", [(80, 0.1), (90, 0.005)])
+def test_similar_sets_share_a_part_and_others_seldom_do(percent, share):
+    rng = np.random.default_rng(11)
+    passage = rng.integers(0, 1 << 64, 50, np.uint64)
+    sets = []
+    for n in rng.integers(150, 400, 300):
+        mine = np.append(rng.integers(0, 1 << 64, n, np.uint64), passage)
+        differ = len(mine) * (100 - percent) // (100 + percent)
+        other = np.append(mine[differ:], rng.integers(0, 1 << 64, differ, np.uint64))
+        sets += [np.sort(mine), np.sort(other)]
+    rows = np.append(0, np.cumsum([len(s) for s in sets]))
+    parts, of = nd.largest_parts(np.concatenate(sets), rows, percent)
+    known = [set(parts[of == k].tolist()) for k in range(len(sets))]
+    for k in range(0, len(sets), 2):
+        both = len(np.intersect1d(sets[k], sets[k + 1]))
+        assert 100 * both >= percent * (len(sets[k]) + len(sets[k + 1]) - both)
+        assert known[k] & known[k + 1]
+    # All have the passage in common.
+    met = sum(bool(known[a] & known[b]) for a in range(0, len(sets), 2) for b in range(a + 2, len(sets), 2))
+    assert met < share * 300 * 299 / 2
