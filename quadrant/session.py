kmer_top: count k-mers in as many parts as they need

Symptom: counting k-mers spilled to disk on large read sets, first where reads are cut into k-mers and again where counts are merged.
Evidence: tasks were sized by the bytes of their reads, but a read has over a hundred k-mers, which mostly occur once. On 8 million FASTQ lines (367 MB, local[6], 5 GB heap, 25 shuffle partitions) a task held up to 891 MB and 5365 MB were spilled to disk.
Fix: the k-mers are added up while the valid reads are written once, without their other fields. They are then counted in parts of 1.5 million each, so the number of parts grows with the data.
Effect: at 1 GB of input CPU 1338 -> 879 s, shuffle 3.34 -> 4.22 GB, spill 2.71 -> 0.00 GB, read 0.24 -> 0.36 GB, longest task 92 -> 8 s, peak JVM execution memory of a task 957 -> 201 MB; at 6 GB of input CPU 8175 -> 4286 s, shuffle 19.69 -> 25.59 GB, spill 17.52 -> 0.00 GB, read 1.43 -> 2.15 GB, longest task 205 -> 12 s, peak JVM execution memory of a task 1028 -> 369 MB; with hot keys, at 1 GB of input CPU 1168 -> 819 s, shuffle 3.34 -> 4.22 GB, spill 2.71 -> 0.00 GB, read 0.24 -> 0.36 GB, longest task 81 -> 7 s, peak JVM execution memory of a task 957 -> 201 MB.

@@ -72,6 +72,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/quadrant-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def session_of_parts(spark: SparkSession, parts: int) -> SparkSession:
+    """A session whose shuffles have ``parts`` parts, neither more nor fewer. It is for
+    jobs that know how much their tasks will hold, where Spark sees only bytes."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(parts))
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared checkpoint folder and
     return it read back, which cuts its lineage. The table stays there; a job's

@@ -6,11 +6,13 @@ from __future__ import annotations
 import glob
 import gzip
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from quadrant.operators import reads as rd
+from quadrant.session import session_of_parts
 from quadrant.sources import read_indexed_lines
 
 # Invented reads: three R1 records and two R2 records; a quality line starts
@@ -89,6 +91,23 @@ def test_cycles_and_kmers(spark):
     assert got == sorted(["ACGT", "CGTA", "GTAC", "TACG", "ACGT"])
 
 
+def test_kmer_top_counts_in_as_many_parts_as_the_kmers_need(spark, monkeypatch):
+    # Invented reads: repeated, in lower case, with N, too short, empty, broken, and one of a single repeated base.
+    reads = ["ACGTTGCAAC", "ACGTTGCAAC", "acgttg", "TTNTTACGTN", "ACG", "", "AC-TTGCA", "A" * 40]
+    lines = [line for i, bases in enumerate(reads) for line in (f"@r{i}", bases, "+", "I" * len(bases))]
+    records = rd.fastq_records(_lines(spark, {"K_R1.fastq": lines}))
+    counts = Counter(kmer for bases in reads if set(bases.upper()) <= set("ACGTN") for i in range(len(bases) - 3)
+                     if "N" not in (kmer := bases[i:i + 4].upper()))
+    best = sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:6]
+    sessions = []
+    monkeypatch.setattr(rd, "session_of_parts", lambda s, n: sessions.append(session_of_parts(s, n)) or sessions[-1])
+    got = rd.kmer_top(records, 4, 6, kmers_per_task=5).collect()
+    assert sorted(map(tuple, got)) == [(i, *c) for i, c in enumerate(best, 1)]
+    n_places = sum(max(len(bases) - 3, 0) for bases in reads if bases != "AC-TTGCA")
+    assert sessions[0].range(9).groupBy(F.col("id") % 2).count().rdd.getNumPartitions() == n_places // 5 + 1
+    assert rd.kmer_top(records.where("false"), 4).collect() == []
+
+
 def _write_files(folder: str, texts: dict[str, str], compress: bool) -> None:
     os.makedirs(folder, exist_ok=True)
     for name, text in texts.items():
