@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -200,12 +200,13 @@ def start_trending(stream: DataFrame, score: str, out: str, checkpoint: str, k:
             published = earlier.agg(F.max(micros)).first()[0]
             if published is not None:
                 batch = batch.unionByName(earlier.where(micros > published - (length_s - slide_s) * 1_000_000))
-        batch.write.mode("overwrite").parquet(path)
-        slides = spark.read.schema(batch.schema).parquet(path)
-        last = slides.agg(F.max(micros)).first()[0]
-        # A window is complete with its last slide.
-        boards = st.slide_leaderboards(slides.where("original_text IS NOT NULL"), score, k, length_s, slide_s,
-                                       after=published, until=last)
+        written = Observation()
+        batch.observe(written, F.max(micros).alias("last")).write.mode("overwrite").parquet(path)
+        last = written.get.get("last")
+        # A window is complete with its last slide. If no slide has closed since, nothing is read.
+        slides = spark.read.schema(batch.schema).parquet(path).where(
+            F.col("original_text").isNotNull() & F.lit(last != published))
+        boards = st.slide_leaderboards(slides, score, k, length_s, slide_s, after=published, until=last)
         boards.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
         recent.created.append(path)
         recent.drop_oldest(2)

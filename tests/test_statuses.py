@@ -133,6 +133,20 @@ def test_stream_leaderboards_equal_batch(spark, sf_small, scratch, score):
     assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_slides_are_read_only_once_some_have_closed(spark, scratch, monkeypatch):
+    incoming, marks, out = (os.path.join(scratch, name) for name in ("in", "marks", "boards"))
+    add_piece(_status(spark, FIXTURE), os.path.join(incoming, "statuses.parquet"), "piece-001")
+    sts.end_stream(spark, marks)
+    ranked, rank = [], st.slide_leaderboards
+    monkeypatch.setattr(st, "slide_leaderboards", lambda slides, *args, **limits: (
+        ranked.append("parquet" in slides._jdf.queryExecution().optimizedPlan().toString())
+        or rank(slides, *args, **limits)))
+    sts.start_trending(read_table_stream(spark, incoming, "statuses"), "counter_spread", out,
+                       os.path.join(scratch, "ckpt"), marks=sts.read_marks(spark, marks)).awaitTermination()
+    assert ranked == [False, True]  # the first batch fills the state, the second closes all slides
+    assert _board(sts.read_leaderboards(spark, out), 0) == [("B", 100), ("A", 4), ("C", 0)]
+
+
 def test_clock_closes_windows_of_a_quiet_stream(spark, scratch):
     """One retweet arrives and nothing after it. Its windows are published all the same."""
     now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
